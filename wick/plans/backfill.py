@@ -85,3 +85,57 @@ def backfill_candles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     candles = dedupe_candles(decode_candles(classified, classified=True))
     upsert_into_store(spark, store, candles, f"{work}/staging")
     return read_candles(spark, store).select(*_C)
+
+
+# Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
+_WJ = "WITH " + common.RESOLVED_JOBS_SQL.strip()
+
+CHECKED_COMMANDS_SQL = _WJ + """
+SELECT job_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN sym END AS symbol,
+       CASE WHEN reason IS NULL THEN gran END::INT AS granularity,
+       CASE WHEN reason IS NULL THEN s END AS start_time,
+       CASE WHEN reason IS NULL THEN e END AS end_time
+FROM checked"""
+
+RESOLVED_RANGES_SQL = _WJ + """
+SELECT job_id, symbol, granularity, start_time, end_time FROM ranges"""
+
+_PLANNED = """,
+firsts AS (
+  SELECT *, start_time + ((granularity - start_time % granularity) % granularity) AS first
+  FROM ranges),
+planned AS (
+  SELECT job_id, symbol, granularity, first + k * 300 * granularity AS start_time,
+         least(first + k * 300 * granularity + 299 * granularity, end_time) AS end_time
+  FROM firsts, unnest(range(0, CASE WHEN first <= end_time
+                                     THEN (end_time - first) // (300 * granularity) + 1
+                                     ELSE 0 END)) AS t(k))"""
+
+PLANNED_REQUESTS_SQL = _WJ + _PLANNED + """
+SELECT job_id, symbol, granularity, start_time, end_time,
+       ((end_time - start_time) // granularity + 1)::INT AS slots FROM planned"""
+
+UNLANDED_REQUESTS_SQL = _WJ + _PLANNED + """
+SELECT job_id, symbol, granularity, start_time, end_time FROM planned p
+WHERE NOT EXISTS (SELECT 1 FROM candle_pages c WHERE c.job_id = p.job_id
+                  AND c.start_time = p.start_time AND c.end_time = p.end_time)"""
+
+STORE_AFTER_BACKFILL_SQL = ("WITH " + common.RESOLVED_JOBS_SQL.strip() + ",\n"
+                            + common.LATEST_CANDLES_SQL.strip().replace(
+                                "FROM candle_pages p",
+                                "FROM candle_pages p WHERE p.job_id IN (SELECT job_id FROM ranges)")
+                            + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c""")
+
+DEFAULT_PLAN_SQL = """
+WITH s AS (
+  SELECT DISTINCT regexp_replace(line, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS symbol
+  FROM pair_lines),
+l AS (SELECT symbol FROM s WHERE symbol <> '' AND NOT starts_with(symbol, '//'))
+SELECT symbol, 3600 AS granularity, 1717200000 + k * 1080000 AS start_time,
+       least(1717200000 + k * 1080000 + 299 * 3600, 1719792000) AS end_time,
+       ((least(1717200000 + k * 1080000 + 299 * 3600, 1719792000) - (1717200000 + k * 1080000))
+        // 3600 + 1)::INT AS slots
+FROM l, unnest(range(0, 3)) AS t(k)"""

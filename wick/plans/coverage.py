@@ -74,3 +74,70 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                .filter(F.col("lo") <= F.col("hi")))
     runs = subtract_and_merge(wanted, covered, keys)
     return cut_runs(runs, keys)
+
+
+# Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
+_WJC = ("WITH " + common.RESOLVED_JOBS_SQL.strip() + ",\n" + common.CANDLE_COPIES_SQL.strip()
+        + ",\nheld AS (SELECT DISTINCT symbol, granularity, time FROM copies)")
+
+FIRST_TIME_IN_RANGE_SQL = _WJC + """
+SELECT r.job_id, min(h.time) AS first_time FROM ranges r JOIN held h
+  ON h.symbol = r.symbol AND h.granularity = r.granularity
+ AND h.time BETWEEN r.start_time AND r.end_time
+GROUP BY r.job_id"""
+
+RANGES_WITHOUT_CANDLES_SQL = _WJC + """
+SELECT r.job_id, r.symbol, r.granularity FROM ranges r
+WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.symbol = r.symbol
+                  AND h.granularity = r.granularity
+                  AND h.time BETWEEN r.start_time AND r.end_time)"""
+
+SERIES_RESUME_POINTS_SQL = "WITH " + common.CANDLE_COPIES_SQL.strip() + """
+SELECT symbol, granularity, max(time) AS last_time, max(time) + granularity AS next_start,
+       count(DISTINCT time) AS candles
+FROM copies GROUP BY symbol, granularity"""
+
+SERIES_GAPS_SQL = "WITH " + common.CANDLE_COPIES_SQL.strip() + """,
+t AS (SELECT DISTINCT symbol, granularity, time FROM copies),
+p AS (SELECT *, lead(time) OVER (PARTITION BY symbol, granularity ORDER BY time) AS t2 FROM t)
+SELECT symbol, granularity, time + granularity AS gap_start, t2 - granularity AS gap_end,
+       ((t2 - time) // granularity - 1)::BIGINT AS slots
+FROM p WHERE t2 - time > granularity"""
+
+RANGE_EMPTY_RUNS_SQL = _WJC + """,
+slots AS (
+  SELECT r.job_id, r.symbol, r.granularity, s AS slot
+  FROM ranges r, unnest(range(
+      r.start_time + ((r.granularity - r.start_time % r.granularity) % r.granularity),
+      r.end_time + 1, r.granularity)) AS t(s)),
+empty AS (
+  SELECT s.* FROM slots s LEFT JOIN held h
+    ON h.symbol = s.symbol AND h.granularity = s.granularity AND h.time = s.slot
+  WHERE h.time IS NULL),
+runs AS (
+  SELECT *, slot // granularity - row_number() OVER (PARTITION BY job_id ORDER BY slot) AS grp
+  FROM empty)
+SELECT job_id, min(slot) AS gap_start, max(slot) AS gap_end, count(*) AS slots
+FROM runs GROUP BY job_id, grp"""
+
+REFILL_REQUESTS_SQL = "WITH " + common.CANDLE_COPIES_SQL.strip() + """,
+t AS (SELECT DISTINCT symbol, granularity, time FROM copies),
+p AS (SELECT *, lead(time) OVER (PARTITION BY symbol, granularity ORDER BY time) AS t2 FROM t),
+missing AS (
+  SELECT symbol, granularity, s AS slot FROM p,
+    unnest(range((time // granularity + 1) * granularity,
+                 ((t2 + granularity - 1) // granularity) * granularity, granularity)) AS u(s)
+  WHERE t2 IS NOT NULL),
+left_over AS (
+  SELECT m.* FROM missing m WHERE NOT EXISTS (
+    SELECT 1 FROM page_outcomes o WHERE o.outcome IN ('ok', 'no_data')
+      AND o.symbol = m.symbol AND o.granularity = m.granularity
+      AND m.slot BETWEEN o.start_time AND o.end_time)),
+runs AS (
+  SELECT *, slot // granularity - row_number() OVER (PARTITION BY symbol, granularity
+                                                     ORDER BY slot) AS grp FROM left_over),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY symbol, granularity, grp ORDER BY slot) - 1) // 300 AS page
+  FROM runs)
+SELECT symbol, granularity, min(slot) AS start_time, max(slot) AS end_time, count(*)::INT AS slots
+FROM numbered GROUP BY symbol, granularity, grp, page"""

@@ -105,3 +105,93 @@ def trade_candles_all_granularities(spark: SparkSession, data_dir: str) -> DataF
 def trade_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last traded price by trade time, not arrival."""
     return tr.latest_trade_prices(tr.priced_trades(_prints(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) for the jobs above, independent of the Spark code.
+_LISTED = """
+listed AS (
+  SELECT s AS symbol, min(line_no) AS first_line FROM (
+    SELECT regexp_replace(line, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS s, line_no
+    FROM pair_lines)
+  WHERE s <> '' AND NOT starts_with(s, '//') GROUP BY s)"""
+
+_TICKS = """
+frames AS (
+  SELECT seq, ts, value::JSON AS j FROM ticker_frames
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.channel') = 'VARCHAR'
+    AND json_extract_string(value, '$.channel') = 'ticker'),
+events AS (
+  SELECT seq, ts, e AS event_pos, json_extract(j, '$.events[' || e || ']') AS ev
+  FROM frames, unnest(range(coalesce(json_array_length(j, '$.events'), 0)::BIGINT)) AS u(e)),
+tickers AS (
+  SELECT seq, ts, event_pos, k AS ticker_pos, json_extract(ev, '$.tickers[' || k || ']') AS t
+  FROM events, unnest(range(coalesce(json_array_length(ev, '$.tickers'), 0)::BIGINT)) AS u(k)),
+ticks AS (
+  SELECT json_extract_string(t, '$.product_id') AS symbol, ts, seq, event_pos::INT AS event_pos,
+         ticker_pos::INT AS ticker_pos,
+         CASE WHEN json_extract_string(t, '$.price') = 'NaN' THEN 'NaN'::DOUBLE
+              WHEN regexp_full_match(json_extract_string(t, '$.price'),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN json_extract_string(t, '$.price')::DOUBLE END AS price,
+         NULL::DOUBLE AS size
+  FROM tickers WHERE json_type(t) = 'OBJECT' AND json_type(t, '$.product_id') = 'VARCHAR')"""
+
+SYMBOL_LIST_SQL = "WITH " + _LISTED.strip() + "\nSELECT symbol, first_line FROM listed"
+
+LISTED_TRADES_SQL = "WITH " + _LISTED.strip() + """
+SELECT t.* FROM trade_prints t WHERE t.symbol IN (SELECT symbol FROM listed)"""
+
+TICKS_SQL = "WITH " + _TICKS.strip() + "\nSELECT * FROM ticks"
+
+_BOARD = """
+SELECT symbol, arg_max(price, (ts, seq, event_pos, ticker_pos)) AS price,
+       arg_max(ts, (ts, seq, event_pos, ticker_pos)) AS ts,
+       arg_max(seq, (ts, seq, event_pos, ticker_pos)) AS seq
+FROM ticks WHERE price IS NOT NULL AND NOT isnan(price) {extra} GROUP BY symbol"""
+
+PRICE_BOARD_SQL = "WITH " + _TICKS.strip() + _BOARD.format(extra="")
+
+PRICE_BOARD_AS_OF_SQL = "WITH " + _TICKS.strip() + _BOARD.format(
+    extra="AND epoch_us(ts) < 1711929600000000")
+
+UNLISTED_PRODUCTS_SQL = "WITH " + _LISTED.strip() + "," + _TICKS + """
+SELECT symbol, count(*) AS ticks, min(ts) AS first_ts, max(ts) AS last_ts FROM ticks
+WHERE symbol NOT IN (SELECT symbol FROM listed) GROUP BY symbol"""
+
+TICKER_MINUTE_CANDLES_SQL = "WITH " + _TICKS.strip() + """
+, m AS (SELECT *, epoch_us(ts) // 1000000 AS t FROM ticks WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT symbol, 60 AS granularity, t - t % 60 AS time, min(price) AS low, max(price) AS high,
+       arg_min(price, (ts, seq, event_pos, ticker_pos)) AS open,
+       arg_max(price, (ts, seq, event_pos, ticker_pos)) AS close, NULL::DOUBLE AS volume,
+       count(*) AS ticks
+FROM m GROUP BY symbol, t - t % 60"""
+
+FIRST_DELIVERIES_SQL = """
+SELECT trade_id, symbol, ts, price, size, side, received_at, deliveries FROM (
+  SELECT *, count(*) OVER (PARTITION BY trade_id) AS deliveries,
+         row_number() OVER (PARTITION BY trade_id ORDER BY received_at) AS n
+  FROM trade_prints) WHERE n = 1"""
+
+_TRADES = """
+trades AS (
+  SELECT * FROM trade_prints
+  QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY received_at) = 1),
+priced AS (SELECT *, epoch_us(ts) // 1000000 AS t FROM trades
+            WHERE lower(price::VARCHAR) NOT LIKE '%nan%')"""
+
+_TRADE_CANDLES = """
+SELECT symbol, {g}::INT AS granularity, t - t % {g} AS time, min(price) AS low,
+       max(price) AS high, arg_min(price, (ts, trade_id)) AS open,
+       arg_max(price, (ts, trade_id)) AS close, sum(size) AS volume, count(*) AS trades
+FROM priced GROUP BY symbol, t - t % {g}"""
+
+TRADE_MINUTE_CANDLES_SQL = "WITH " + _TRADES.strip() + _TRADE_CANDLES.format(g=60)
+
+TRADE_CANDLES_EVERY_GRANULARITY_SQL = "WITH " + _TRADES.strip() + "\nUNION ALL".join(
+    _TRADE_CANDLES.format(g=g) for g in (60, 300, 900, 3600, 21600, 86400))
+
+LAST_TRADE_PRICES_SQL = "WITH " + _TRADES.strip() + """
+SELECT symbol, arg_max(price, (ts, trade_id)) AS price, max(ts) AS ts,
+       arg_max(trade_id, (ts, trade_id)) AS trade_id
+FROM priced GROUP BY symbol"""

@@ -137,3 +137,86 @@ def rebuild_store_month(spark: SparkSession, data_dir: str, symbol: str = "KRN-U
             .filter((F.col("symbol") == symbol) & (F.col("granularity") == granularity)
                     & (F.col("year") == year) & (F.col("month") == mon))
             .select(*_C))
+
+
+# Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
+_W = "WITH " + common.PAGE_OUTCOMES_SQL.strip()
+_WC = "WITH " + common.CANDLE_COPIES_SQL.strip()
+_WL = "WITH " + common.LATEST_CANDLES_SQL.strip()
+
+OUTCOME_PER_RESPONSE_SQL = _W + """
+SELECT response_id, outcome,
+       CASE WHEN outcome = 'ok' THEN json_array_length(body::JSON) ELSE 0 END::INT AS candles
+FROM page_outcomes"""
+
+CANDLE_COPIES_SQL = _WC + """
+SELECT response_id, symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp, fetched_at FROM copies"""
+
+LATEST_CANDLE_COPIES_SQL = _WL + """
+SELECT symbol, granularity, time, low, high, open, close, volume, response_id, fetched_at FROM c"""
+
+OUTCOMES_PER_SYMBOL_SQL = _W + """
+SELECT symbol, outcome, count(*) AS responses,
+       sum(CASE WHEN outcome = 'ok' THEN json_array_length(body::JSON) ELSE 0 END)::BIGINT AS candles,
+       min(start_time) AS first_start, max(end_time) AS last_end
+FROM page_outcomes GROUP BY symbol, outcome"""
+
+ALL_404_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS responses, max(fetched_at) AS last_fetched_at
+FROM candle_pages GROUP BY symbol
+HAVING bool_and(coalesce(status = 404, false))"""
+
+RETRYABLE_REQUESTS_SQL = _W + """
+SELECT job_id, symbol, granularity, start_time, end_time, count(*) AS attempts,
+       arg_max(outcome, (fetched_at, response_id)) AS last_outcome,
+       max(fetched_at) AS last_fetched_at
+FROM page_outcomes GROUP BY job_id, symbol, granularity, start_time, end_time
+HAVING arg_max(outcome, (fetched_at, response_id))
+       IN ('timeout_error', 'api_failure', 'rate_limited', 'server_error')"""
+
+MONTH_KEYS_SQL = _WL + """
+SELECT symbol, granularity, time,
+       year(make_timestamp(time * 1000000))::INT AS year,
+       month(make_timestamp(time * 1000000))::INT AS month FROM c"""
+
+CLOSED_MONTH_CANDLES_SQL = _WL + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c WHERE time < 1717200000"""
+
+DUPLICATE_KEYS_SQL = _WC + """
+SELECT symbol, granularity, time, count(*) AS copies,
+       count(DISTINCT (low, high, open, close, volume)) AS versions,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM copies GROUP BY symbol, granularity, time HAVING count(*) >= 2"""
+
+BROKEN_CANDLES_SQL = _WL + """
+SELECT * FROM (
+  SELECT symbol, granularity, time, CASE
+      WHEN time % granularity <> 0 THEN 'off_grid'
+      WHEN low > high THEN 'low_above_high'
+      WHEN open < low OR open > high OR close < low OR close > high THEN 'outside_range'
+      WHEN volume < 0 THEN 'negative_volume'
+      WHEN low < 0 THEN 'negative_price' END AS reason
+  FROM c) WHERE reason IS NOT NULL"""
+
+MONTHLY_COVERAGE_SQL = _WL + """
+, m AS (
+  SELECT *, year(make_timestamp(time * 1000000))::INT AS year,
+         month(make_timestamp(time * 1000000))::INT AS month FROM c)
+SELECT symbol, granularity, year, month, count(*) AS candles, min(time) AS first_time,
+       max(time) AS last_time,
+       ((epoch_us(make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH)
+         - epoch_us(make_timestamp(year, month, 1, 0, 0, 0))) // 1000000 // granularity)::BIGINT AS slots,
+       count(*) / (((epoch_us(make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH)
+         - epoch_us(make_timestamp(year, month, 1, 0, 0, 0))) // 1000000 // granularity))::DOUBLE AS coverage
+FROM m GROUP BY symbol, granularity, year, month"""
+
+STORE_AFTER_INGEST_SQL = _WL + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c"""
+
+REBUILT_MONTH_SQL = _WL + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c
+WHERE symbol = 'KRN-USD' AND granularity = 60 AND time >= 1709251200 AND time < 1711929600"""

@@ -52,3 +52,38 @@ def resample_candles(spark: SparkSession, data_dir: str, granularity: int = 3600
 def resample_all_granularities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coarser standard granularity from stored one-minute candles."""
     return resample_all(common.candle_set(spark, data_dir, granularity=60))
+
+
+# Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
+_WL = "WITH " + common.LATEST_CANDLES_SQL.strip()
+_WJL = "WITH " + common.RESOLVED_JOBS_SQL.strip() + ",\n" + common.LATEST_CANDLES_SQL.strip()
+
+SERIES_RANGE_SQL = _WL + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c
+WHERE symbol = 'KRN-USD' AND granularity = 60 AND time BETWEEN 1710028800 AND 1710892800
+ORDER BY time"""
+
+CANDLES_PER_RANGE_SQL = _WJL + """
+SELECT r.job_id, c.time, c.low, c.high, c.open, c.close, c.volume FROM ranges r JOIN c
+  ON c.symbol = r.symbol AND c.granularity = r.granularity
+ AND c.time BETWEEN r.start_time AND r.end_time"""
+
+NEWEST_CANDLES_PER_RANGE_SQL = _WJL + """
+SELECT * FROM (
+  SELECT r.job_id, c.time,
+         row_number() OVER (PARTITION BY r.job_id ORDER BY c.time DESC)::INT AS rank,
+         c.low, c.high, c.open, c.close, c.volume
+  FROM ranges r JOIN c ON c.symbol = r.symbol AND c.granularity = r.granularity
+   AND c.time BETWEEN r.start_time AND r.end_time) WHERE rank <= 300"""
+
+_RESAMPLE = """
+SELECT symbol, {g}::INT AS granularity, time - time % {g} AS time, min(low) AS low,
+       max(high) AS high, arg_min(open, time) AS open, arg_max(close, time) AS close,
+       sum(volume) AS volume, count(*) AS candles
+FROM c WHERE granularity = 60 GROUP BY symbol, time - time % {g}"""
+
+HOURLY_FROM_MINUTES_SQL = _WL + _RESAMPLE.format(g=3600)
+
+COARSER_FROM_MINUTES_SQL = _WL + "\nUNION ALL".join(
+    _RESAMPLE.format(g=g) for g in (300, 900, 3600, 21600, 86400))

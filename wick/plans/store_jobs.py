@@ -101,3 +101,59 @@ def legacy_range_query(spark: SparkSession, data_dir: str, root: str = "data",
                               for c in ("low", "high", "open", "close", "volume")],
                     "timestamp")
             .orderBy("timestamp"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
+_WL = "WITH " + common.LATEST_CANDLES_SQL.strip()
+
+STORED_ROWS_SQL = _WL + """
+SELECT symbol, granularity, year(make_timestamp(time * 1000000))::INT AS year,
+       month(make_timestamp(time * 1000000))::INT AS month, time, low, high, open, close,
+       volume, make_timestamp(time * 1000000) AS timestamp FROM c"""
+
+LEGACY_AND_PAGE_COPIES_SQL = "WITH " + common.CANDLE_COPIES_SQL.strip() + """
+SELECT split_part(path, '/', 2) AS symbol, 60 AS granularity, time, low::DOUBLE AS low,
+       high::DOUBLE AS high, open::DOUBLE AS open, close::DOUBLE AS close,
+       volume::DOUBLE AS volume, 'legacy' AS source
+FROM candle_store WHERE starts_with(path, 'data/')
+UNION ALL
+SELECT symbol, granularity, time, low, high, open, close, volume, 'pages' FROM copies"""
+
+_MIGRATED = """
+migrated AS (
+  SELECT split_part(path, '/', 2) AS symbol, 60 AS granularity, time,
+         arg_max(low::DOUBLE, (path, volume, close)) AS low,
+         arg_max(high::DOUBLE, (path, volume, close)) AS high,
+         arg_max(open::DOUBLE, (path, volume, close)) AS open,
+         arg_max(close::DOUBLE, (path, volume, close)) AS close,
+         arg_max(volume::DOUBLE, (path, volume, close)) AS volume
+  FROM candle_store WHERE starts_with(path, 'data/')
+  GROUP BY split_part(path, '/', 2), time)"""
+
+MIGRATED_LEGACY_SQL = "WITH " + _MIGRATED.strip() + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM migrated"""
+
+UPSERTED_STORE_SQL = _WL + "," + _MIGRATED + """
+SELECT symbol, granularity, time, low, high, open, close, volume,
+       make_timestamp(time * 1000000) AS timestamp FROM c
+UNION ALL
+SELECT m.symbol, m.granularity, m.time, m.low, m.high, m.open, m.close, m.volume,
+       make_timestamp(m.time * 1000000) FROM migrated m
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.symbol = m.symbol AND c.granularity = m.granularity
+                  AND c.time = m.time)"""
+
+MISFILED_ROWS_SQL = """
+SELECT path, time, split_part(path, '/', 3) || '-' || left(split_part(path, '/', 4), 2) AS path_month,
+       strftime(make_timestamp(time * 1000000), '%Y-%m') AS time_month
+FROM candle_store
+WHERE split_part(path, '/', 3) || '-' || left(split_part(path, '/', 4), 2)
+      <> strftime(make_timestamp(time * 1000000), '%Y-%m')"""
+
+LEGACY_SERIES_RANGE_SQL = """
+SELECT time, low::DOUBLE AS low, high::DOUBLE AS high, open::DOUBLE AS open,
+       close::DOUBLE AS close, volume::DOUBLE AS volume, timestamp
+FROM candle_store
+WHERE starts_with(path, 'data/KRN-USD/')
+  AND epoch_us(timestamp) BETWEEN 1709164800000000 AND 1709251200000000
+ORDER BY timestamp"""
