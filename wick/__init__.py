@@ -15,4 +15,13 @@ Subpackages:
     streaming  Structured Streaming variants of ingest, ticks, boards and candles
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code of the package that runs inside tasks (page fetching, footer
+# reading) is shipped to the workers by value, so executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -195,3 +195,28 @@ LAST_TRADE_PRICES_SQL = "WITH " + _TRADES.strip() + """
 SELECT symbol, arg_max(price, (ts, trade_id)) AS price, max(ts) AS ts,
        arg_max(trade_id, (ts, trade_id)) AS trade_id
 FROM priced GROUP BY symbol"""
+
+FRAME_QUARANTINE_SQL = """
+WITH f AS (
+  SELECT seq, value,
+    CASE WHEN value IS NULL OR NOT json_valid(value) THEN 'not_json'
+         WHEN json_type(value) <> 'OBJECT' THEN 'not_json'
+         WHEN coalesce(json_type(value, '$.channel'), '') <> 'VARCHAR' THEN 'no_channel'
+    END AS first_reason
+  FROM ticker_frames),
+tick_frames AS (
+  SELECT seq, value::JSON AS j FROM f
+  WHERE first_reason IS NULL AND json_extract_string(value, '$.channel') = 'ticker'),
+evs AS (
+  SELECT seq, json_extract(j, '$.events[' || e || ']') AS ev FROM tick_frames,
+    unnest(range(coalesce(json_array_length(j, '$.events'), 0)::BIGINT)) AS u(e)),
+prices AS (
+  SELECT seq, json_extract_string(ev, '$.tickers[' || k || '].price') AS p FROM evs,
+    unnest(range(coalesce(json_array_length(ev, '$.tickers'), 0)::BIGINT)) AS u(k)),
+bad AS (
+  SELECT DISTINCT seq FROM prices
+  WHERE p IS NULL
+     OR NOT regexp_full_match(p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT seq, first_reason AS reason FROM f WHERE first_reason IS NOT NULL
+UNION ALL
+SELECT seq, 'bad_price' FROM bad"""

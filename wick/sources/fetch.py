@@ -10,7 +10,6 @@ the exchange's allowance by the number of concurrent tasks.
 from __future__ import annotations
 
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -21,14 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
-
 from wick.schemas import CANDLE_PAGES_SCHEMA
 
-# The task function and transports of this module are shipped to the Python
-# workers by value, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: A transport takes one request (symbol, granularity, start_time, end_time)
 #: and returns (status, error, body): status NULL when no reply came, error
 #: 'timeout' or 'network' then, body the raw reply text.

@@ -65,31 +65,55 @@ _FILE_SCHEMA_DOUBLE = T.StructType([
 ])
 
 
+def _footer_types(paths):
+    """Per file, the Parquet types of the candle columns (footers only)."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for batch in paths:
+        sigs = []
+        for path in batch["path"]:
+            fs, inner = pafs.FileSystem.from_uri(path)
+            schema = pq.read_schema(inner, filesystem=fs)
+            sigs.append(",".join(f"{n}:{schema.field(n).type}" for n in schema.names
+                                 if n in ("time", *_VALUES)))
+        yield batch.assign(types=sigs)
+
+
+def file_schema_groups(spark: SparkSession, folder: str) -> list[tuple[str, list[str]]]:
+    """Group the Parquet files below ``folder`` by the types of their columns.
+
+    Files are listed without reading their contents, and footers are read
+    by the executors, so only one row per file reaches the driver, as in
+    any file listing. Folders starting with ``_`` or ``.`` are skipped.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").load(folder).select("path")
+               .filter(~F.col("path").rlike(r"/[_.][^/]*/")))
+    typed = listing.mapInPandas(_footer_types, "path string, types string")
+    groups = typed.groupBy("types").agg(F.sort_array(F.collect_list("path")).alias("files"))
+    return [(r["types"], list(r["files"])) for r in groups.collect()]
+
+
 def read_monthly_store(spark: SparkSession, store_dir: str, root: str) -> DataFrame:
     """Read the files of one root folder into rows with a store-relative path.
 
-    Every month folder below ``store_dir/root`` is read recursively; folders
-    whose names start with ``_`` or ``.`` (transaction logs) are skipped.
-    Files may store the numeric columns as integers or doubles: each file is
-    read with its own types (schema merging across files is off), then cast
-    to double, so no file's type decides for the others.
+    Every month folder below ``store_dir/root`` is read; folders whose names
+    start with ``_`` or ``.`` (transaction logs) are skipped. Files may store
+    the numeric columns as integers or doubles, and Spark cannot read both
+    under one schema, so each group of files with the same types is read on
+    its own, cast to double, and the groups are unioned.
     """
     base = f"{store_dir.rstrip('/')}/{root}"
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.parquet")
-           .parquet(base))
-    files = raw.select(F.col("_metadata.file_path").alias("_file")).distinct()
-    frames = []
-    for (file_path,) in files.collect():
-        frames.append(spark.read.parquet(file_path)
-                      .withColumn("_file", F.col("_metadata.file_path")))
-    if not frames:
-        return spark.createDataFrame([], "path string").select(
-            "path", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _FILE_SCHEMA_DOUBLE])
     out = None
-    for f in frames:
-        part = f.select("_file", *[F.col(x.name).cast(x.dataType).alias(x.name)
-                                   for x in _FILE_SCHEMA_DOUBLE])
+    for _, files in file_schema_groups(spark, base):
+        part = (spark.read.parquet(*files)
+                .select(F.col("_metadata.file_path").alias("_file"),
+                        *[F.col(x.name).cast(x.dataType).alias(x.name)
+                          for x in _FILE_SCHEMA_DOUBLE]))
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField("path", T.StringType()), *_FILE_SCHEMA_DOUBLE.fields]))
     rel = F.regexp_extract(F.col("_file"), r"(" + root + r"/[^/]+/\d{4}/\d{2}\.parquet/[^/]+)$", 1)
     return out.select(rel.alias("path"), *[x.name for x in _FILE_SCHEMA_DOUBLE])
