@@ -87,20 +87,23 @@ def _finish(df: DataFrame, count_name: str, keep_keys: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def combine_candles(candles: DataFrame, granularity: int, count_name: str = "trades",
+def combine_candles(candles: DataFrame, granularities, count_name: str = "trades",
                     keep_keys: bool = False) -> DataFrame:
-    """Roll candles built with ``keep_keys`` up to a coarser ``granularity``.
+    """Roll candles built with ``keep_keys`` up to coarser ``granularities``.
 
-    The target must be a multiple of the source granularity; the result equals
-    building the coarser candles from the underlying prices directly.
+    Every source candle is sent to its bucket at each target granularity and
+    all targets are combined in one aggregation, so one shuffle serves them
+    all. Each target must be a multiple of the source granularity; the result
+    equals building the coarser candles from the underlying prices directly.
     """
-    df = candles.withColumn("_bucket", bucket_start(F.col("time"), F.lit(granularity)))
-    out = (df.groupBy("symbol", "_bucket")
+    targets = F.explode(F.array(*[F.lit(int(g)) for g in granularities]))
+    df = (candles.withColumn("granularity", targets)
+          .withColumn("_bucket", bucket_start(F.col("time"), F.col("granularity"))))
+    out = (df.groupBy("symbol", "granularity", "_bucket")
            .agg(F.min("low").alias("low"), F.max("high").alias("high"),
                 F.min("_open").alias("_open"), F.max("_close").alias("_close"),
                 F.sum("volume").alias("volume"), F.sum(count_name).alias(count_name))
-           .withColumnRenamed("_bucket", "time")
-           .withColumn("granularity", F.lit(granularity)))
+           .withColumnRenamed("_bucket", "time"))
     return _finish(out, count_name, keep_keys)
 
 
@@ -108,23 +111,30 @@ def candles_all_granularities(prices: DataFrame, time_col: str = "ts", price: st
                               order: tuple[str, ...] = ("ts",), size: str | None = "size",
                               count_name: str = "trades",
                               granularities=GRANULARITIES) -> DataFrame:
-    """Candles at every granularity, the finest built once and rolled up."""
+    """Candles at every granularity: the finest built once, the rest rolled up
+    from it in a single aggregation."""
     base_g = min(granularities)
+    coarser = sorted(g for g in granularities if g != base_g)
+    bad = [g for g in coarser if g % base_g]
+    if bad:
+        raise ValueError(f"{bad} are not multiples of {base_g}")
     base = build_candles(prices, base_g, time_col, price, order, size, count_name,
                          keep_keys=True)
-    parts = [base.drop("_open", "_close")]
-    for g in sorted(granularities):
-        if g == base_g:
-            continue
-        if g % base_g:
-            raise ValueError(f"{g} is not a multiple of {base_g}")
-        parts.append(combine_candles(base, g, count_name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = base.drop("_open", "_close")
+    if coarser:
+        out = out.unionByName(combine_candles(base, coarser, count_name))
     return out
 
 
+def _keyed(candles: DataFrame) -> DataFrame:
+    """Stored candles with open/close keys, each counting as one source row."""
+    return candles.select(
+        "symbol", "time", "low", "high",
+        F.struct("time", F.col("open").alias("p")).alias("_open"),
+        F.struct("time", F.col("close").alias("p")).alias("_close"),
+        "volume", F.lit(1).cast("bigint").alias("candles"))
+
+
 def resample_candles(candles: DataFrame, granularity: int) -> DataFrame:
     """Coarser candles from stored candles of one finer granularity.
 
@@ -132,24 +142,12 @@ def resample_candles(candles: DataFrame, granularity: int) -> DataFrame:
     the least time of the bucket, close from the greatest; ``candles`` counts
     source rows.
     """
-    df = candles.withColumn("_bucket", bucket_start(F.col("time"), F.lit(granularity)))
-    out = (df.groupBy("symbol", "_bucket")
-           .agg(F.min("low").alias("low"), F.max("high").alias("high"),
-                F.min(F.struct("time", F.col("open").alias("p"))).alias("_open"),
-                F.max(F.struct("time", F.col("close").alias("p"))).alias("_close"),
-                F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("candles"))
-           .withColumnRenamed("_bucket", "time")
-           .withColumn("granularity", F.lit(granularity)))
-    return _finish(out, "candles", False)
+    return combine_candles(_keyed(candles), [granularity], "candles")
 
 
 def resample_all(candles: DataFrame, granularities=(300, 900, 3600, 21600, 86400)) -> DataFrame:
-    """:func:`resample_candles` at several targets in one plan."""
-    out = None
-    for g in granularities:
-        part = resample_candles(candles, g)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """:func:`resample_candles` at several targets in one aggregation."""
+    return combine_candles(_keyed(candles), list(granularities), "candles")
 
 
 def candle_violations(candles: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wick.functions.timeparse import iso_epoch_seconds
-from wick.operators.candles import dedupe_candles
-from wick.operators.jobs import DEFAULT_AS_OF, validate_jobs
+from wick.operators.jobs import DEFAULT_AS_OF
 from wick.operators.planning import plan_requests as plan_op
 from wick.operators.responses import classify_responses, decode_candles, ingest_report
 from wick.plans import common
@@ -80,10 +80,11 @@ def backfill_candles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     responses = common.pages(spark, data_dir).join(valid.select("job_id"), "job_id", "left_semi")
     responses.write.mode("overwrite").parquet(f"{work}/responses")
     landed = spark.read.parquet(f"{work}/responses")
-    classified = classify_responses(landed)
+    classified = classify_responses(landed).persist(StorageLevel.MEMORY_AND_DISK)
     ingest_report(classified).write.mode("overwrite").parquet(f"{work}/ingest_report")
-    candles = dedupe_candles(decode_candles(classified, classified=True))
-    upsert_into_store(spark, store, candles, f"{work}/staging")
+    upsert_into_store(spark, store, decode_candles(classified, classified=True),
+                      f"{work}/staging")
+    classified.unpersist()
     return read_candles(spark, store).select(*_C)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wick.operators.candles import dedupe_candles
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.operators.planning import plan_requests as plan_op
 from wick.operators.responses import classify_responses, decode_candles, retry_requests
@@ -63,8 +62,7 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
     planned = plan_op(ranges)
     keys = ["job_id", "symbol", "granularity", "start_time", "end_time"]
     landed = spark.read.parquet(landed_path)
-    upsert_into_store(spark, store,
-                      dedupe_candles(decode_candles(classify_responses(landed))),
+    upsert_into_store(spark, store, decode_candles(classify_responses(landed)),
                       f"{work}/staging-0")
     for n in range(1, max_rounds + 1):
         landed = spark.read.parquet(landed_path)
@@ -83,7 +81,7 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
         fetched.write.mode("overwrite").parquet(round_path)
         new = spark.read.parquet(round_path)
         new.write.mode("append").parquet(landed_path)
-        upsert_into_store(spark, store, dedupe_candles(decode_candles(classify_responses(new))),
+        upsert_into_store(spark, store, decode_candles(classify_responses(new)),
                           f"{work}/staging-{n}")
     return read_candles(spark, store).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp")

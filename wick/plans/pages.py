@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from wick.operators.responses import not_found_symbols as not_found_op
 from wick.operators.responses import retry_requests
 from wick.plans import common
 from wick.session import new_work_dir
-from wick.sources.store import read_candles, upsert_into_store, with_month_keys, write_candles
+from wick.sources.store import read_candles, upsert_into_store, with_month_keys
 
 _C = ["symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp"]
 
@@ -100,7 +101,8 @@ def ingest_landed_pages(spark: SparkSession, data_dir: str, store: str | None =
     The store is upserted: each (symbol, granularity, time) keeps the copy
     with the latest fetch, whatever order pages are ingested in.
     """
-    classified = common.classified_pages(spark, data_dir)
+    # Both outputs below use the parsed bodies; keep them rather than parse twice.
+    classified = common.classified_pages(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     work = new_work_dir(spark, "ingest")
     store = store or f"{work}/store"
     (classified.filter(~F.col("outcome").isin("ok", "no_data"))
@@ -108,8 +110,8 @@ def ingest_landed_pages(spark: SparkSession, data_dir: str, store: str | None =
              "fetched_at", "status", "error", "body", "outcome")
      .write.mode("append").parquet(f"{work}/quarantine"))
     from wick.operators.responses import decode_candles as decode_op
-    candles = dedupe_op(decode_op(classified, classified=True))
-    upsert_into_store(spark, store, candles, f"{work}/staging")
+    upsert_into_store(spark, store, decode_op(classified, classified=True), f"{work}/staging")
+    classified.unpersist()
     return read_candles(spark, store).select(*_C)
 
 
@@ -128,11 +130,10 @@ def rebuild_store_month(spark: SparkSession, data_dir: str, symbol: str = "KRN-U
                         .cast("timestamp"))
     d = common.decoded_pages(spark, data_dir, symbol, granularity)
     d = d.filter((F.col("time") >= lo) & (F.col("time") < hi))
-    rows = dedupe_op(d)
     work = new_work_dir(spark, "rebuild")
     store = store or f"{work}/store"
     from wick.sources.store import rewrite_partitions
-    rewrite_partitions(spark, store, rows, f"{work}/staging")
+    rewrite_partitions(spark, store, d, f"{work}/staging")
     return (read_candles(spark, store)
             .filter((F.col("symbol") == symbol) & (F.col("granularity") == granularity)
                     & (F.col("year") == year) & (F.col("month") == mon))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wick.plans import common
 from wick.session import new_work_dir
 from wick.sources import legacy
-from wick.sources.store import (materialize, read_candles, rewrite_partitions,
-                                upsert_into_store, write_candles)
+from wick.sources.store import (read_candles, rewrite_partitions, upsert_into_store,
+                                write_candles, write_latest)
 from wick.sources.tables import read_table
 
 _STORE_COLS = ["symbol", "granularity", "year", "month", "time", "low", "high", "open",
@@ -18,10 +18,14 @@ _C = ["symbol", "granularity", "time", "low", "high", "open", "close", "volume",
 
 
 def write_candle_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Write the deduplicated candles to a fresh partitioned store and read it back."""
-    c = common.candle_set(spark, data_dir)
+    """Write the deduplicated candles to a fresh partitioned store and read it back.
+
+    The copies of each key are resolved in the same shuffle that lays out
+    the store partitions.
+    """
+    copies = common.decoded_pages(spark, data_dir)
     store = store or f"{new_work_dir(spark, 'write')}/store"
-    write_candles(c, store, mode="append")
+    write_latest(copies, store, mode="append")
     return read_candles(spark, store).select(*_STORE_COLS)
 
 
@@ -78,7 +82,7 @@ def upsert_candles(spark: SparkSession, data_dir: str, store: str | None = None)
     store = store or f"{work}/store"
     existing = legacy.migrate(_legacy(spark, data_dir), "data", 60)
     write_candles(existing, store, mode="append")
-    incoming = common.candle_set(spark, data_dir)
+    incoming = common.decoded_pages(spark, data_dir)
     upsert_into_store(spark, store, incoming, f"{work}/staging")
     return read_candles(spark, store).select(*_C)
 

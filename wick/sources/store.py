@@ -88,37 +88,59 @@ def materialize(df: DataFrame, spark: SparkSession, work_root: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def write_latest(copies: DataFrame, path: str, mode: str = "append") -> None:
+    """Write the latest version of every key among ``copies`` to the store.
+
+    All copies of a (symbol, granularity, time) key fall in one store
+    partition, so rows are hash-partitioned once on the partition keys and
+    deduplicated inside that partitioning: one shuffle both resolves copies
+    and lays out the files.
+    """
+    from wick.operators.candles import latest_version
+
+    spark = copies.sparkSession
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    if mode == "overwrite":
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    frame = _store_frame(copies).repartition(*STORE_PARTITIONS)
+    latest = latest_version(frame, keys=(*STORE_PARTITIONS, "time"))
+    (latest.sortWithinPartitions(*STORE_PARTITIONS, "time")
+     .write.mode(mode).partitionBy(*STORE_PARTITIONS).parquet(path))
+
+
 def rewrite_partitions(spark: SparkSession, store: str, rows: DataFrame,
                        work_root: str) -> None:
     """Replace exactly the store partitions present in ``rows`` with ``rows``.
 
     ``rows`` is staged first; Spark's dynamic partition overwrite then writes
     every new partition to a staging folder and swaps it in at job commit, so
-    readers see either the old or the new files of a partition.
+    readers see either the old or the new files of a partition. Copies of a
+    key in ``rows`` are resolved to the latest version.
     """
     staged = materialize(_store_frame(rows), spark, work_root)
-    write_candles(staged, store, mode="overwrite")
+    write_latest(staged, store, mode="overwrite")
 
 
 def upsert_into_store(spark: SparkSession, store: str, incoming: DataFrame,
                       work_root: str) -> None:
     """Merge ``incoming`` candles into the store, newest version winning.
 
-    Only partitions that receive incoming rows are read and rewritten. Each
-    key keeps the row with the greatest (fetched_at, response_id); stored
-    rows without a version lose to any incoming row. Running it again with the
-    same rows changes nothing.
+    ``incoming`` may hold several copies of a key. Only partitions that
+    receive incoming rows are read and rewritten. Each key keeps the row
+    with the greatest (fetched_at, response_id); stored rows without a
+    version lose to any incoming row. Running it again with the same rows
+    changes nothing.
     """
-    from wick.operators.candles import latest_version
-
     inc = _store_frame(incoming)
-    touched = inc.select(*STORE_PARTITIONS).distinct()
     try:
-        existing = (read_candles(spark, store, with_versions=True)
-                    .join(touched, list(STORE_PARTITIONS), "left_semi"))
-        merged = existing.unionByName(inc.select(*existing.columns))
+        existing = read_candles(spark, store, with_versions=True)
     except AnalysisException as exc:  # no store at the path yet
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        merged = inc
-    rewrite_partitions(spark, store, latest_version(merged), work_root)
+        # Nothing is read from the store, so the rows go straight in.
+        write_latest(inc, store, mode="overwrite")
+        return
+    touched = inc.select(*STORE_PARTITIONS).distinct()
+    existing = existing.join(touched, list(STORE_PARTITIONS), "left_semi")
+    merged = existing.unionByName(inc.select(*existing.columns))
+    rewrite_partitions(spark, store, merged, work_root)

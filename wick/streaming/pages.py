@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wick.operators.candles import dedupe_candles
 from wick.operators.responses import classify_responses, decode_candles
 from wick.schemas import CANDLE_PAGES_SCHEMA
 from wick.sources.store import read_candles, upsert_into_store
@@ -27,8 +26,8 @@ def ingest_batch(pages: DataFrame, batch_id: int, store: str, quarantine: str,
     classified = classify_responses(pages)
     (classified.filter(~F.col("outcome").isin("ok", "no_data")).select(*_QUARANTINE_COLS)
      .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-    candles = dedupe_candles(decode_candles(classified, classified=True))
-    upsert_into_store(spark, store, candles, f"{work_root}/batch-{batch_id}")
+    upsert_into_store(spark, store, decode_candles(classified, classified=True),
+                      f"{work_root}/batch-{batch_id}")
 
 
 def stream_ingest_pages(spark: SparkSession, pages_path: str, store: str, quarantine: str,
