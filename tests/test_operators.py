@@ -250,3 +250,24 @@ def test_monthly_store_with_mixed_types(spark, scratch):
 
 if __name__ == "__main__":
     sys.exit(pytest.main([__file__]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6000), st.integers(0, 400)), min_size=1, max_size=25))
+def test_free_runs_match_brute_force(spark, spans):
+    from wick.operators.intervals import free_runs
+    blockers = [(lo, lo + w) for lo, w in spans]
+    df = spark.createDataFrame([("A", lo, hi) for lo, hi in blockers], "k string, lo bigint, hi bigint")
+    got = sorted((r.lo, r.hi) for r in free_runs(df, ["k"]).collect())
+    blocked = {x for lo, hi in blockers for x in range(lo, hi + 1)}
+    first_end = min(hi for _, hi in blockers)
+    last_start = max(lo for lo, _ in blockers)
+    free = [x for x in range(first_end + 1, last_start) if x not in blocked]
+    want = []
+    for x in free:
+        if want and want[-1][1] == x - 1:
+            want[-1] = (want[-1][0], x)
+        else:
+            want.append((x, x))
+    # Only stretches after some blocker's end and before a later start count.
+    assert got == want

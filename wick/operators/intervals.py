@@ -55,33 +55,28 @@ def series_gaps(times: DataFrame, keys=("symbol", "granularity")) -> DataFrame:
                     (F.floor((F.col("t2") - F.col("t1")) / g) - 1).cast("bigint").alias("slots")))
 
 
-def subtract_and_merge(wanted: DataFrame, removed: DataFrame, keys: list[str]) -> DataFrame:
-    """Slot-index intervals of ``wanted`` minus ``removed``, merged into runs.
-
-    Both inputs have columns keys, lo, hi (closed integer intervals). Output:
-    keys, lo, hi of the maximal runs of integers covered by some ``wanted``
-    interval and by no ``removed`` interval. The sweep runs per key over
-    interval end points, not over slots.
+def free_runs(blockers: DataFrame, keys: list[str]) -> DataFrame:
+    """Maximal runs of slot indices lying between blockers and inside none.
+
+    ``blockers`` has keys, lo, hi: closed integer intervals (points or
+    windows, possibly overlapping). A run lies after the end of every
+    earlier blocker and before the start of the next one. The running
+    maximum of blocker ends is computed in two levels, inside bins of
+    ``BIN_SLOTS`` indices and then across one row per bin, so no window
+    partition holds a whole series. Output: keys, lo, hi.
     """
-    ev = (wanted.select(*keys, F.col("lo").alias("pos"), F.lit(1).alias("dw"), F.lit(0).alias("dr"))
-          .unionByName(wanted.select(*keys, (F.col("hi") + 1).alias("pos"), F.lit(-1).alias("dw"),
-                                     F.lit(0).alias("dr")))
-          .unionByName(removed.select(*keys, F.col("lo").alias("pos"), F.lit(0).alias("dw"),
-                                      F.lit(1).alias("dr")))
-          .unionByName(removed.select(*keys, (F.col("hi") + 1).alias("pos"), F.lit(0).alias("dw"),
-                                      F.lit(-1).alias("dr"))))
-    points = ev.groupBy(*keys, "pos").agg(F.sum("dw").alias("dw"), F.sum("dr").alias("dr"))
-    w = Window.partitionBy(*keys).orderBy("pos")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = (points.withColumn("cw", F.sum("dw").over(running))
-           .withColumn("cr", F.sum("dr").over(running))
-           .withColumn("next", F.lead("pos").over(w))
-           .withColumn("keep", (F.col("cw") > 0) & (F.col("cr") == 0) & F.col("next").isNotNull()))
-    seg = (seg.withColumn("_start", F.col("keep") & ~F.coalesce(F.lag("keep").over(w), F.lit(False)))
-           .withColumn("_run", F.sum(F.col("_start").cast("int")).over(running)))
-    return (seg.filter("keep").groupBy(*keys, "_run")
-            .agg(F.min("pos").alias("lo"), (F.max("next") - 1).alias("hi"))
-            .drop("_run"))
+    b = blockers.withColumn("_bin", F.floor(F.col("lo") / BIN_SLOTS))
+    earlier = (Window.partitionBy(*keys, "_bin").orderBy("lo", "hi")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    b = b.withColumn("_prev_in", F.max("hi").over(earlier))
+    bins = b.groupBy(*keys, "_bin").agg(F.max("hi").alias("_bin_max"))
+    before = (Window.partitionBy(*keys).orderBy("_bin")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    bins = bins.withColumn("_prev_bins", F.max("_bin_max").over(before)).drop("_bin_max")
+    prev = F.greatest(F.col("_prev_in"), F.col("_prev_bins"))
+    runs = (b.join(bins, [*keys, "_bin"])
+            .select(*keys, (prev + 1).alias("lo"), (F.col("lo") - 1).alias("hi")))
+    return runs.filter(F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi")))
 
 
 def cut_runs(runs: DataFrame, keys: list[str], page_slots: int = 300) -> DataFrame:

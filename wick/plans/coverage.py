@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wick.operators import ranges as R
-from wick.operators.intervals import cut_runs, series_gaps, subtract_and_merge
+from wick.operators.intervals import cut_runs, free_runs, series_gaps
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.plans import common
 
@@ -56,23 +56,37 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing slots lie strictly between consecutive held times of a series.
     Slots inside the window of a page that answered ``ok`` or ``no_data``
-    are known to be empty and are skipped. What remains is merged into
-    maximal runs and cut into requests of at most 300 slots.
+    are known to be empty and are skipped. What remains forms maximal runs,
+    each cut into requests of at most 300 slots from its start.
+
+    In slot-index space (time / g) the held slots and the covered windows
+    block; the free runs between blockers, clipped to lie strictly between
+    the first and the last held time, are the runs to refetch.
     """
     keys = ["symbol", "granularity"]
     classified = common.classified_pages(spark, data_dir)
     times = common.candle_times(spark, data_dir)
     g = F.col("granularity").cast("bigint")
-    from wick.operators.intervals import consecutive_pairs
-    pairs = consecutive_pairs(times, keys)
-    wanted = (pairs.select(*keys, (F.floor(F.col("t1") / g) + 1).alias("lo"),
-                           (F.ceil(F.col("t2") / g) - 1).alias("hi"))
-              .filter(F.col("lo") <= F.col("hi")))
+    held = (times.filter(F.pmod("time", g) == 0)
+            .select(*keys, (F.col("time") / g).cast("bigint").alias("lo"))
+            .withColumn("hi", F.col("lo")))
     covered = (classified.filter(F.col("outcome").isin("ok", "no_data"))
                .select(*keys, F.ceil(F.col("start_time") / g).alias("lo"),
                        F.floor(F.col("end_time") / g).alias("hi"))
                .filter(F.col("lo") <= F.col("hi")))
-    runs = subtract_and_merge(wanted, covered, keys)
+    extent = times.groupBy(*keys).agg(
+        (F.floor(F.min("time") / g) + 1).alias("_first"),
+        (F.ceil(F.max("time") / g) - 1).alias("_last"))
+    # Sentinels one slot outside the held extent close the first and last runs.
+    sentinels = (extent.select(*keys, (F.col("_first") - 1).alias("lo"))
+                 .withColumn("hi", F.col("lo"))
+                 .unionByName(extent.select(*keys, (F.col("_last") + 1).alias("lo"))
+                              .withColumn("hi", F.col("lo"))))
+    blockers = held.unionByName(covered.join(extent.select(*keys), keys, "left_semi"))
+    runs = free_runs(blockers.unionByName(sentinels), keys).join(extent, keys)
+    runs = (runs.select(*keys, F.greatest("lo", "_first").alias("lo"),
+                        F.least("hi", "_last").alias("hi"))
+            .filter(F.col("lo") <= F.col("hi")))
     return cut_runs(runs, keys)
 
 
