@@ -91,21 +91,15 @@ def materialize(df: DataFrame, spark: SparkSession, work_root: str) -> DataFrame
 def write_latest(copies: DataFrame, path: str, mode: str = "append") -> None:
     """Write the latest version of every key among ``copies`` to the store.
 
-    All copies of a (symbol, granularity, time) key fall in one store
-    partition, so rows are hash-partitioned once on the partition keys and
-    deduplicated inside that partitioning: one shuffle both resolves copies
-    and lays out the files.
+    Copies are combined first (partially on the map side, then by key), so a
+    page landed many times never sends all its copies to one task. The
+    deduplicated rows, at most one per grid slot, are then hash-partitioned
+    on the store partition keys and written one sorted file per partition.
     """
     from wick.operators.candles import latest_version
 
-    spark = copies.sparkSession
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    if mode == "overwrite":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    frame = _store_frame(copies).repartition(*STORE_PARTITIONS)
-    latest = latest_version(frame, keys=(*STORE_PARTITIONS, "time"))
-    (latest.sortWithinPartitions(*STORE_PARTITIONS, "time")
-     .write.mode(mode).partitionBy(*STORE_PARTITIONS).parquet(path))
+    latest = latest_version(_store_frame(copies), keys=(*STORE_PARTITIONS, "time"))
+    write_candles(latest, path, mode)
 
 
 def rewrite_partitions(spark: SparkSession, store: str, rows: DataFrame,
