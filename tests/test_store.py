@@ -104,3 +104,23 @@ def test_first_data_estimate_is_never_late_and_within_one_window(spark):
                    | (F.col("estimate_time") < F.col("first_time") - 18000)
                    | (F.col("estimate_time") < F.col("start_time")))
     assert bad.count() == 0
+
+
+def test_backfill_rerun_leaves_the_store_unchanged(spark, scratch):
+    from wick.plans import backfill
+    store = f"{scratch}/store"
+    first = backfill.backfill_candles(spark, SF, store=store)
+    first.write.parquet(f"{scratch}/first")
+    again = backfill.backfill_candles(spark, SF, store=store)
+    before = spark.read.parquet(f"{scratch}/first")
+    assert again.count() == before.count()
+    assert again.exceptAll(before).count() == 0
+
+
+def test_ingesting_twice_equals_once(spark, scratch):
+    store = f"{scratch}/store"
+    once = pages.ingest_landed_pages(spark, SF, store=store)
+    once.write.parquet(f"{scratch}/once")
+    twice = pages.ingest_landed_pages(spark, SF, store=store)
+    before = spark.read.parquet(f"{scratch}/once")
+    assert twice.count() == before.count() and twice.exceptAll(before).count() == 0

@@ -43,11 +43,6 @@ def decode_candles(responses: DataFrame, classified: bool = False) -> DataFrame:
         "fetched_at")
 
 
-def candle_copies(responses: DataFrame) -> DataFrame:
-    """Decoded candles restricted to the columns later operators use."""
-    return decode_candles(responses)
-
-
 def ingest_report(classified: DataFrame) -> DataFrame:
     """Per symbol and outcome: responses, candles, first start and last end."""
     return (classified.groupBy("symbol", "outcome")

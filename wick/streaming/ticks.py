@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wick.operators.candles import build_candles
 from wick.operators.ticker import TICK_ORDER, parse_tickers, priced_ticks
 from wick.schemas import TICKER_FRAMES_SCHEMA
 from wick.streaming.sources import landed_stream, run_to_end
@@ -111,6 +110,3 @@ def stream_live_candles(spark: SparkSession, frames_path: str, table: str, check
     run_to_end(q)
     return read_live_candles(spark, table)
 
-
-__all__ = ["stream_ticks", "live_price_board", "stream_live_candles", "read_board",
-           "read_live_candles", "build_candles"]
