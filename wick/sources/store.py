@@ -77,15 +77,24 @@ def read_candles(spark: SparkSession, path: str, with_versions: bool = False) ->
     return df.select(*cols)
 
 
-def materialize(df: DataFrame, spark: SparkSession, work_root: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under ``work_root`` and read it back.
+class Staged:
+    """Rows written to a fresh folder and read back, removable afterwards.
 
-    Used before rewriting partitions that ``df`` was read from, so the new
-    files never depend on the files they replace.
+    Used before rewriting partitions that the rows were read from, so the new
+    files never depend on the files they replace. ``remove`` deletes only
+    the folder this object created.
     """
-    path = f"{work_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, df: DataFrame, spark: SparkSession, work_root: str):
+        self.spark = spark
+        self.path = f"{work_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(self.path)
+        self.df = spark.read.parquet(self.path)
+
+    def remove(self) -> None:
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_latest(copies: DataFrame, path: str, mode: str = "append") -> None:
@@ -111,8 +120,9 @@ def rewrite_partitions(spark: SparkSession, store: str, rows: DataFrame,
     readers see either the old or the new files of a partition. Copies of a
     key in ``rows`` are resolved to the latest version.
     """
-    staged = materialize(_store_frame(rows), spark, work_root)
-    write_latest(staged, store, mode="overwrite")
+    staged = Staged(_store_frame(rows), spark, work_root)
+    write_latest(staged.df, store, mode="overwrite")
+    staged.remove()
 
 
 def upsert_into_store(spark: SparkSession, store: str, incoming: DataFrame,

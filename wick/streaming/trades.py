@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wick.operators.trades import dedupe_trades
 from wick.schemas import TRADE_PRINTS_SCHEMA
-from wick.sources.store import materialize
+from wick.sources.store import Staged
 from wick.streaming.sources import landed_stream, run_to_end
 
 _ROW = ["symbol", "time", "day", "low", "high", "_open", "_close", "volume", "trades", "batch"]
@@ -71,7 +71,8 @@ def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_roo
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     trades = new_trades(deliveries, batch_id, f"{work_root}/seen_trades")
     partial = _partial_candles(trades.filter(~F.isnan("price")), granularity, batch_id)
-    partial = materialize(partial, spark, f"{work_root}/partial-{batch_id}")
+    partial_staged = Staged(partial, spark, f"{work_root}/partial-{batch_id}")
+    partial = partial_staged.df
     try:
         existing = spark.read.parquet(table).join(partial.select("day").distinct(), "day",
                                                   "left_semi")
@@ -85,8 +86,10 @@ def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_roo
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         merged = partial.select(*_ROW)
-    staged = materialize(merged, spark, f"{work_root}/merged-{batch_id}")
-    staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table)
+    staged = Staged(merged, spark, f"{work_root}/merged-{batch_id}")
+    staged.df.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table)
+    staged.remove()
+    partial_staged.remove()
 
 
 def read_trade_candles(spark: SparkSession, table: str, granularity: int = 60) -> DataFrame:
