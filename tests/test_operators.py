@@ -243,7 +243,7 @@ def test_monthly_store_with_mixed_types(spark, scratch):
     spark.range(2).write.parquet(f"{root}/data/AAA-USD/2024/02.parquet/_delta_log")
     rows = legacy.read_monthly_store(spark, root, "data")
     assert dict(rows.dtypes)["low"] == "double"
-    got = legacy.migrate(rows, "data").orderBy("time").collect()
+    got = legacy.import_monthly_store(spark, root, "data").orderBy("time").collect()
     assert [(r.symbol, r.time, r.low) for r in got] == [("AAA-USD", 1706745540, 99.0),
                                                        ("AAA-USD", 1706745600, 100.0)]
 
@@ -271,3 +271,15 @@ def test_free_runs_match_brute_force(spark, spans):
             want.append((x, x))
     # Only stretches after some blocker's end and before a later start count.
     assert got == want
+
+
+def test_upsert_candles_replaces_and_is_idempotent(spark):
+    from wick.operators.candles import upsert_candles
+    cols = "symbol string, granularity int, time bigint, close double"
+    existing = spark.createDataFrame([("A", 60, 0, 1.0), ("A", 60, 60, 1.0), ("B", 60, 0, 1.0)], cols)
+    incoming = spark.createDataFrame([("A", 60, 60, 2.0), ("A", 60, 120, 2.0)], cols)
+    once = upsert_candles(existing, incoming)
+    twice = upsert_candles(once, incoming)
+    want = {("A", 60, 0, 1.0), ("A", 60, 60, 2.0), ("A", 60, 120, 2.0), ("B", 60, 0, 1.0)}
+    assert {tuple(r) for r in once.collect()} == want
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(want)

@@ -161,3 +161,43 @@ def candle_violations(candles: DataFrame) -> DataFrame:
               .when(F.col("volume") < 0, "negative_volume")
               .when(F.col("low") < 0, "negative_price"))
     return candles.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def append_candles(*frames: DataFrame) -> DataFrame:
+    """Concatenate candle sets by column name, keeping every copy."""
+    if not frames:
+        raise ValueError("no candle sets given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def upsert_candles(existing: DataFrame, incoming: DataFrame,
+                   keys=("symbol", "granularity", "time")) -> DataFrame:
+    """Every incoming row, plus the existing rows whose key is not incoming.
+
+    ``incoming`` must hold one row per key. Upserting the same rows again
+    gives the same result.
+    """
+    keys = list(keys)
+    kept = existing.join(incoming.select(*keys), keys, "left_anti")
+    return kept.unionByName(incoming.select(*existing.columns))
+
+
+def closed_months(candles: DataFrame, as_of) -> DataFrame:
+    """Candles of months that ended by ``as_of`` (text or Column, UTC).
+
+    Rows of the month holding ``as_of`` are held back until it closes.
+    """
+    t = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else as_of
+    month_start = F.unix_seconds(F.date_trunc("month", t))
+    return candles.filter(F.col("time") < month_start)
+
+
+def resume_points(candles: DataFrame) -> DataFrame:
+    """Per series: the last time held, the next fetch start and distinct times."""
+    return (candles.groupBy("symbol", "granularity")
+            .agg(F.max("time").alias("last_time"), F.count_distinct("time").alias("candles"))
+            .select("symbol", "granularity", "last_time",
+                    (F.col("last_time") + F.col("granularity")).alias("next_start"), "candles"))

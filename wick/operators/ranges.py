@@ -73,8 +73,14 @@ def latest_in_range(ranges: DataFrame, candles: DataFrame, n: int = 300) -> Data
             .select("job_id", "time", "rank", "low", "high", "open", "close", "volume"))
 
 
-def first_available(ranges: DataFrame, times: DataFrame) -> DataFrame:
-    """Least candle time of each range's series inside the range."""
+def first_available(ranges: DataFrame, times: DataFrame, predicate=None) -> DataFrame:
+    """Least candle time of each range's series inside the range.
+
+    ``predicate``, a Column over the candle columns, restricts which candles
+    count as data (for example a minimum volume).
+    """
+    if predicate is not None:
+        times = times.filter(predicate)
     return (range_join(ranges, times).groupBy("job_id")
             .agg(F.min("time").alias("first_time")))
 

@@ -12,6 +12,7 @@ from wick.plans import common
 from wick.session import new_work_dir
 from wick.sources.fetch import HttpTransport, Transport, fetch_pages as fetch_op
 from wick.sources.store import read_candles, upsert_into_store
+from wick.sources.symbols import select_symbols
 
 #: Session setting naming the exchange's REST base URL.
 EXCHANGE_URL_SETTING = "spark.wick.exchange.url"
@@ -57,8 +58,7 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
     landed_path, store = f"{work}/responses", f"{work}/store"
     common.pages(spark, data_dir).write.mode("overwrite").parquet(landed_path)
     listed = common.pair_symbols(spark, data_dir).select("symbol")
-    ranges = common.job_ranges(spark, data_dir, as_of).join(F.broadcast(listed), "symbol",
-                                                            "left_semi")
+    ranges = select_symbols(common.job_ranges(spark, data_dir, as_of), listed)
     planned = plan_op(ranges)
     keys = ["job_id", "symbol", "granularity", "start_time", "end_time"]
     landed = spark.read.parquet(landed_path)
@@ -85,3 +85,34 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
                           f"{work}/staging-{n}")
     return read_candles(spark, store).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp")
+
+
+def backfill(spark: SparkSession, symbols: DataFrame, start: str, end: str | None,
+             granularity: int, transport: Transport, store: str, work: str,
+             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Backfill every symbol of ``symbols`` from ``start`` to ``end`` into ``store``.
+
+    One job: ranges are resolved (a missing or future end is ``as_of``),
+    planned into page requests, fetched on the executors and landed once in
+    ``work``; the landed responses are classified, reported per symbol and
+    outcome, and their candles upserted into the store. Returns the ingest
+    report. Failed pages stay in the landed table for a later retry.
+    """
+    from wick.functions.timeparse import iso_epoch_seconds
+    from wick.operators.responses import ingest_report
+
+    common.session(spark)
+    as_of_s = iso_epoch_seconds(F.lit(as_of))
+    end_s = as_of_s if end is None else F.least(iso_epoch_seconds(F.lit(end)), as_of_s)
+    ranges = symbols.select(
+        F.xxhash64("symbol").alias("job_id"), "symbol",
+        F.lit(granularity).cast("int").alias("granularity"),
+        iso_epoch_seconds(F.lit(start)).alias("start_time"), end_s.alias("end_time"))
+    landed_path = f"{work}/responses"
+    fetch_op(plan_op(ranges), transport).write.mode("append").parquet(landed_path)
+    landed = spark.read.parquet(landed_path)
+    classified = classify_responses(landed)
+    ingest_report(classified).write.mode("overwrite").parquet(f"{work}/ingest_report")
+    upsert_into_store(spark, store, decode_candles(classified, classified=True),
+                      f"{work}/staging")
+    return spark.read.parquet(f"{work}/ingest_report")

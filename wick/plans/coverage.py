@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wick.operators import ranges as R
 from wick.operators.intervals import cut_runs, free_runs, series_gaps
+from wick.operators.candles import resume_points as resume_op
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.plans import common
 
@@ -32,12 +33,7 @@ def missing_symbols(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last held time per series and the start of the next fetch."""
-    d = common.decoded_pages(spark, data_dir)
-    return (d.groupBy("symbol", "granularity")
-            .agg(F.max("time").alias("last_time"),
-                 F.count_distinct("time").alias("candles"))
-            .select("symbol", "granularity", "last_time",
-                    (F.col("last_time") + F.col("granularity")).alias("next_start"), "candles"))
+    return resume_op(common.decoded_pages(spark, data_dir))
 
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

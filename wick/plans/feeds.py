@@ -10,6 +10,7 @@ from wick.operators import trades as tr
 from wick.operators.candles import build_candles as build_op, candles_all_granularities
 from wick.plans import common
 from wick.session import new_work_dir
+from wick.sources.symbols import select_symbols as select_op
 from wick.sources.tables import read_table
 
 
@@ -25,8 +26,7 @@ def select_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     is broadcast and the prints are filtered without a shuffle.
     """
     prints = read_table(common.session(spark), data_dir, "trade_prints")
-    symbols = common.pair_symbols(spark, data_dir).select("symbol")
-    return prints.join(F.broadcast(symbols), "symbol", "left_semi").select(*prints.columns)
+    return select_op(prints, common.pair_symbols(spark, data_dir))
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:

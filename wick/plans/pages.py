@@ -6,7 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wick.operators.candles import candle_violations, dedupe_candles as dedupe_op
+from wick.operators.candles import candle_violations, closed_months as closed_op
+from wick.operators.candles import dedupe_candles as dedupe_op
 from wick.operators.responses import ingest_report as report_op
 from wick.operators.responses import not_found_symbols as not_found_op
 from wick.operators.responses import retry_requests
@@ -56,9 +57,7 @@ def candle_month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_months(spark: SparkSession, data_dir: str,
                   as_of: str = "2024-06-15T00:00:00Z") -> DataFrame:
     """Candles of months that ended by ``as_of``; the open month is held back."""
-    c = common.candle_set(spark, data_dir)
-    month_start = F.unix_seconds(F.date_trunc("month", F.to_timestamp(F.lit(as_of))))
-    return c.filter(F.col("time") < month_start).select(*_C)
+    return closed_op(common.candle_set(spark, data_dir), as_of).select(*_C)
 
 
 def duplicate_candle_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wick.operators.candles import append_candles as append_op
 from wick.plans import common
 from wick.session import new_work_dir
 from wick.sources import legacy
@@ -60,7 +61,7 @@ def append_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     new = common.decoded_pages(spark, data_dir).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume",
         F.lit("pages").alias("source"))
-    return old.unionByName(new)
+    return append_op(old, new)
 
 
 def migrate_legacy_store(spark: SparkSession, data_dir: str, root: str = "data",

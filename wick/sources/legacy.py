@@ -117,3 +117,9 @@ def read_monthly_store(spark: SparkSession, store_dir: str, root: str) -> DataFr
             [T.StructField("path", T.StringType()), *_FILE_SCHEMA_DOUBLE.fields]))
     rel = F.regexp_extract(F.col("_file"), r"(" + root + r"/[^/]+/\d{4}/\d{2}\.parquet/[^/]+)$", 1)
     return out.select(rel.alias("path"), *[x.name for x in _FILE_SCHEMA_DOUBLE])
+
+
+def import_monthly_store(spark: SparkSession, store_dir: str, root: str,
+                         granularity: int | None = None) -> DataFrame:
+    """Read one root of a legacy store folder into the candle schema."""
+    return migrate(read_monthly_store(spark, store_dir, root), root, granularity)

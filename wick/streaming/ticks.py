@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from wick.operators.ticker import TICK_ORDER, parse_tickers, priced_ticks
 from wick.schemas import TICKER_FRAMES_SCHEMA
+from wick.sources.symbols import select_symbols
 from wick.streaming.sources import landed_stream, run_to_end
 
 
 def listed_ticks(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """Ticks of listed symbols. The pair list is small and bounded, so it is
     broadcast into a stream-static semi join."""
-    return parse_tickers(frames).join(F.broadcast(symbols.select("symbol")), "symbol",
-                                      "left_semi")
+    return select_symbols(parse_tickers(frames), symbols)
 
 
 def stream_ticks(spark: SparkSession, frames_path: str, symbols: DataFrame, out: str,
