@@ -9,7 +9,7 @@ bin holds a bounded number of candles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wick.functions.grid import align_up
@@ -18,18 +18,19 @@ from wick.operators.intervals import BIN_SLOTS, consecutive_pairs
 _SERIES = ["symbol", "granularity"]
 
 
-def query_range(candles: DataFrame, symbol: str, granularity: int, start: int,
-                end: int) -> DataFrame:
+def query_range(candles: DataFrame, symbol: str, granularity: int, start, end) -> DataFrame:
     """One series' candles with ``start <= time <= end``, oldest first.
 
+    ``start`` and ``end`` are epoch seconds, as ints or literal Columns.
+
     When the input carries the store's ``year``/``month`` columns the month
     bounds are added as a predicate, so Spark skips other month folders.
     """
     cond = ((F.col("symbol") == symbol) & (F.col("granularity") == granularity)
             & F.col("time").between(start, end))
     if "year" in candles.columns and "month" in candles.columns:
-        lo = F.timestamp_seconds(F.lit(start))
-        hi = F.timestamp_seconds(F.lit(end))
+        lo = F.timestamp_seconds(start if isinstance(start, Column) else F.lit(start))
+        hi = F.timestamp_seconds(end if isinstance(end, Column) else F.lit(end))
         ym = F.col("year") * 100 + F.col("month")
         cond = cond & ym.between(F.year(lo) * 100 + F.month(lo), F.year(hi) * 100 + F.month(hi))
     return candles.filter(cond).orderBy("time")

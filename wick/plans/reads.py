@@ -14,19 +14,12 @@ from wick.plans import common
 _C = ["symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp"]
 
 
-def _epoch(spark: SparkSession, iso: str) -> int:
-    # Parsed with the same expression as commands, on a one-row frame.
-    return spark.range(1).select(iso_epoch_seconds(F.lit(iso))).first()[0]
-
-
 def candle_range_query(spark: SparkSession, data_dir: str, symbol: str = "KRN-USD",
                        granularity: int = 60, start: str = "2024-03-10",
                        end: str = "2024-03-20") -> DataFrame:
     """One series' candles between two dates, both inclusive, oldest first."""
-    common.session(spark)
-    lo, hi = _epoch(spark, start), _epoch(spark, end)
-    if lo is None or hi is None:
-        raise ValueError("start and end must be ISO 8601 dates")
+    # Literal bounds, parsed like command dates; Catalyst folds them.
+    lo, hi = iso_epoch_seconds(F.lit(start)), iso_epoch_seconds(F.lit(end))
     c = common.candle_set(spark, data_dir, symbol, granularity)
     return R.query_range(c, symbol, granularity, lo, hi).select(*_C)
 
