@@ -124,3 +124,14 @@ def test_ingesting_twice_equals_once(spark, scratch):
     twice = pages.ingest_landed_pages(spark, SF, store=store)
     before = spark.read.parquet(f"{scratch}/once")
     assert twice.count() == before.count() and twice.exceptAll(before).count() == 0
+
+
+def test_compacting_a_compact_store_touches_no_file(spark, scratch):
+    c = common.candle_set(spark, SF)
+    store = f"{scratch}/s"
+    (_store_frame(c).repartition(20).write.partitionBy("granularity", "symbol", "year", "month")
+     .parquet(store))
+    compact_store(spark, store, f"{scratch}/w0")
+    before = snapshot(store)
+    compact_store(spark, store, f"{scratch}/w1")
+    assert snapshot(store) == before

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wick.operators.candles import append_candles as append_op
 from wick.plans import common
+from wick.schemas import CANDLE_STORE_SCHEMA
 from wick.session import new_work_dir
 from wick.sources import legacy
 from wick.sources.store import (read_candles, rewrite_partitions, upsert_into_store,
@@ -37,16 +38,23 @@ def read_candle_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, store: str, work_root: str | None = None) -> None:
-    """Rewrite every partition of the store as one time-sorted file.
+    """Rewrite every fragmented partition of the store as one time-sorted file.
 
-    The rows are staged outside the store first; dynamic partition overwrite
-    then swaps each partition's files at job commit. Rows are unchanged, so
-    running it twice changes nothing.
+    Partitions already held in one file (as the store writers leave them)
+    are not touched, so repeated compaction costs only a footer scan. The rows
+    of fragmented partitions are staged outside the store first; dynamic
+    partition overwrite then swaps each partition's files at job commit.
+    Rows are unchanged, so running it twice changes nothing.
     """
     common.session(spark)
     work_root = work_root or new_work_dir(spark, "compact")
+    keys = ["granularity", "symbol", "year", "month"]
     rows = read_candles(spark, store, with_versions=True)
-    rewrite_partitions(spark, store, rows, work_root)
+    files = (spark.read.schema(CANDLE_STORE_SCHEMA).option("basePath", store).parquet(store)
+             .select(*keys, F.col("_metadata.file_path").alias("_file")))
+    fragmented = (files.groupBy(*keys).agg(F.count_distinct("_file").alias("_files"))
+                  .filter(F.col("_files") > 1).select(*keys))
+    rewrite_partitions(spark, store, rows.join(fragmented, keys, "left_semi"), work_root)
 
 
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:
