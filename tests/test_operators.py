@@ -283,3 +283,24 @@ def test_upsert_candles_replaces_and_is_idempotent(spark):
     want = {("A", 60, 0, 1.0), ("A", 60, 60, 2.0), ("A", 60, 120, 2.0), ("B", 60, 0, 1.0)}
     assert {tuple(r) for r in once.collect()} == want
     assert sorted(tuple(r) for r in twice.collect()) == sorted(want)
+
+
+@settings(max_examples=15, deadline=None)
+@given(times=st.lists(st.integers(0, 5 * 1440), min_size=0, max_size=40, unique=True),
+       spans=st.lists(st.tuples(st.integers(0, 5 * 1440), st.integers(0, 3 * 1440)),
+                      min_size=1, max_size=6))
+def test_first_available_matches_brute_force(spark, times, spans):
+    from wick.operators.ranges import first_available, missing_ranges
+    ranges = spark.createDataFrame(
+        [(i, "A-USD", 60, lo * 60 + 7, (lo + w) * 60) for i, (lo, w) in enumerate(spans)],
+        "job_id bigint, symbol string, granularity int, start_time bigint, end_time bigint")
+    cand = spark.createDataFrame([("A-USD", 60, t * 60) for t in times],
+                                 "symbol string, granularity int, time bigint")
+    got = dict(first_available(ranges, cand).collect())
+    want = {}
+    for i, (lo, w) in enumerate(spans):
+        inside = [t * 60 for t in times if lo * 60 + 7 <= t * 60 <= (lo + w) * 60]
+        if inside:
+            want[i] = min(inside)
+    assert got == want
+    assert {r.job_id for r in missing_ranges(ranges, cand).collect()} == set(range(len(spans))) - set(want)

@@ -74,6 +74,37 @@ def latest_in_range(ranges: DataFrame, candles: DataFrame, n: int = 300) -> Data
             .select("job_id", "time", "rank", "low", "high", "open", "close", "volume"))
 
 
+def _first_in_bins(ranges: DataFrame, times: DataFrame) -> DataFrame:
+    """Per range and bin, the least candle time inside the range.
+
+    Bins are summarised first (least and greatest time). A bin whose times
+    all lie inside the range answers from its summary; only the bins cut by
+    a range end, at most two per range, are checked candle by candle. The
+    work is thus proportional to the bins a range covers, not its candles.
+    """
+    width = F.col("granularity").cast("bigint") * BIN_SLOTS
+    binned_times = times.select(*_SERIES, "time", F.floor(F.col("time") / width).alias("_bin"))
+    summary = binned_times.groupBy(*_SERIES, "_bin").agg(F.min("time").alias("_bmin"),
+                                                         F.max("time").alias("_bmax"))
+    extents = summary.groupBy(*_SERIES).agg(F.min("_bmin").alias("_min"),
+                                            F.max("_bmax").alias("_max"))
+    clipped = (ranges.select("job_id", *_SERIES, "start_time", "end_time")
+               .join(extents, _SERIES)
+               .withColumn("_lo", F.greatest("start_time", "_min"))
+               .withColumn("_hi", F.least("end_time", "_max"))
+               .filter(F.col("_lo") <= F.col("_hi")))
+    binned = clipped.select("job_id", *_SERIES, "start_time", "end_time", F.explode(F.sequence(
+        F.floor(F.col("_lo") / width), F.floor(F.col("_hi") / width))).alias("_bin"))
+    hit = binned.join(summary, [*_SERIES, "_bin"])
+    inside = (F.col("_bmin") >= F.col("start_time")) & (F.col("_bmax") <= F.col("end_time"))
+    whole = hit.filter(inside).select("job_id", F.col("_bmin").alias("time"))
+    cut = hit.filter(~inside).select("job_id", *_SERIES, "_bin", "start_time", "end_time")
+    edge = (cut.join(binned_times, [*_SERIES, "_bin"])
+            .filter(F.col("time").between(F.col("start_time"), F.col("end_time")))
+            .groupBy("job_id").agg(F.min("time").alias("time")))
+    return whole.unionByName(edge)
+
+
 def first_available(ranges: DataFrame, times: DataFrame, predicate=None) -> DataFrame:
     """Least candle time of each range's series inside the range.
 
@@ -82,7 +113,7 @@ def first_available(ranges: DataFrame, times: DataFrame, predicate=None) -> Data
     """
     if predicate is not None:
         times = times.filter(predicate)
-    return (range_join(ranges, times).groupBy("job_id")
+    return (_first_in_bins(ranges, times).groupBy("job_id")
             .agg(F.min("time").alias("first_time")))
 
 
@@ -104,7 +135,7 @@ def first_data_estimate(ranges: DataFrame, times: DataFrame,
 
 def missing_ranges(ranges: DataFrame, times: DataFrame) -> DataFrame:
     """Ranges whose series has no candle time inside them."""
-    hit = range_join(ranges, times).select("job_id").distinct()
+    hit = _first_in_bins(ranges, times).select("job_id")
     return ranges.join(hit, "job_id", "left_anti").select("job_id", "symbol", "granularity")
 
 
