@@ -304,3 +304,24 @@ def test_first_available_matches_brute_force(spark, times, spans):
             want[i] = min(inside)
     assert got == want
     assert {r.job_id for r in missing_ranges(ranges, cand).collect()} == set(range(len(spans))) - set(want)
+
+
+@settings(max_examples=15, deadline=None)
+@given(times=st.lists(st.integers(0, 4 * 1440), min_size=0, max_size=60, unique=True),
+       spans=st.lists(st.tuples(st.integers(0, 4 * 1440), st.integers(0, 3 * 1440)),
+                      min_size=1, max_size=5),
+       n=st.integers(1, 12))
+def test_latest_in_range_matches_brute_force(spark, times, spans, n):
+    ranges = spark.createDataFrame(
+        [(i, "A-USD", 60, lo * 60 + 7, (lo + w) * 60) for i, (lo, w) in enumerate(spans)],
+        "job_id bigint, symbol string, granularity int, start_time bigint, end_time bigint")
+    cand = spark.createDataFrame([("A-USD", 60, t * 60, 1.0, 1.0, 1.0, 1.0, 1.0) for t in times],
+                                 "symbol string, granularity int, time bigint, low double, "
+                                 "high double, open double, close double, volume double")
+    got = sorted((r.job_id, r.time, r.rank) for r in latest_in_range(ranges, cand, n).collect())
+    want = []
+    for i, (lo, w) in enumerate(spans):
+        inside = sorted((t * 60 for t in times if lo * 60 + 7 <= t * 60 <= (lo + w) * 60),
+                        reverse=True)[:n]
+        want += [(i, t, k + 1) for k, t in enumerate(inside)]
+    assert got == sorted(want)

@@ -65,10 +65,36 @@ def lookup_ranges(ranges: DataFrame, candles: DataFrame) -> DataFrame:
 def latest_in_range(ranges: DataFrame, candles: DataFrame, n: int = 300) -> DataFrame:
     """The newest ``n`` candles of each range, ranked 1 for the newest.
 
+    Only the newest bins of a range that can hold its top ``n`` are joined at
+    candle level: bins are counted first, and a bin is kept while the bins
+    newer than it hold fewer than ``n`` candles for certain (bins cut by a
+    range end count as empty, so the kept set always suffices). The final
     ``rank <= n`` over a row_number lets Spark insert a partial group limit
-    before the shuffle, so each range ships at most ``n`` rows per task.
+    before the shuffle.
     """
-    j = lookup_ranges(ranges, candles)
+    width = F.col("granularity").cast("bigint") * BIN_SLOTS
+    cbin = candles.withColumn("_bin", F.floor(F.col("time") / width))
+    summary = cbin.groupBy(*_SERIES, "_bin").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("time").alias("_bmin"), F.max("time").alias("_bmax"))
+    extents = summary.groupBy(*_SERIES).agg(F.min("_bmin").alias("_min"),
+                                            F.max("_bmax").alias("_max"))
+    clipped = (ranges.select("job_id", *_SERIES, "start_time", "end_time")
+               .join(extents, _SERIES)
+               .withColumn("_lo", F.greatest("start_time", "_min"))
+               .withColumn("_hi", F.least("end_time", "_max"))
+               .filter(F.col("_lo") <= F.col("_hi")))
+    binned = clipped.select("job_id", *_SERIES, "start_time", "end_time", F.explode(F.sequence(
+        F.floor(F.col("_lo") / width), F.floor(F.col("_hi") / width))).alias("_bin"))
+    counted = binned.join(summary, [*_SERIES, "_bin"])
+    surely = F.when((F.col("_bmin") >= F.col("start_time")) & (F.col("_bmax") <= F.col("end_time")),
+                    F.col("_n")).otherwise(F.lit(0))
+    newer = (Window.partitionBy("job_id").orderBy(F.col("_bin").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    kept = (counted.withColumn("_newer", F.coalesce(F.sum(surely).over(newer), F.lit(0)))
+            .filter(F.col("_newer") < n)
+            .select("job_id", *_SERIES, "_bin", "start_time", "end_time"))
+    j = (kept.join(cbin, [*_SERIES, "_bin"])
+         .filter(F.col("time").between(F.col("start_time"), F.col("end_time"))))
     w = Window.partitionBy("job_id").orderBy(F.col("time").desc())
     return (j.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("job_id", "time", "rank", "low", "high", "open", "close", "volume"))
