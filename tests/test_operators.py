@@ -325,3 +325,15 @@ def test_latest_in_range_matches_brute_force(spark, times, spans, n):
                         reverse=True)[:n]
         want += [(i, t, k + 1) for k, t in enumerate(inside)]
     assert got == sorted(want)
+
+
+def test_read_symbols_from_a_file_or_one_pair(spark, scratch):
+    from wick.sources.symbols import read_symbols
+    path = f"{scratch}/pairs.txt"
+    with open(path, "w") as f:
+        f.write("BTC-USD\n\n// ETH-USD\n  SOL-USD\t\r\n  //XRP-USD\ncbETH-USD\n00-USD\nBTC-USD\n")
+    assert {r.symbol for r in read_symbols(spark, path).collect()} == {
+        "BTC-USD", "SOL-USD", "cbETH-USD", "00-USD"}
+    assert [r.symbol for r in read_symbols(spark, "BTC-USDT").collect()] == ["BTC-USDT"]
+    with pytest.raises(ValueError):
+        read_symbols(spark, "BTC-EUR")

@@ -37,8 +37,9 @@ def read_symbols(spark: SparkSession, path_or_pair: str) -> DataFrame:
         if "-USD" not in path_or_pair:
             raise ValueError(f"not a pair list file or a -USD pair: {path_or_pair!r}")
         return spark.createDataFrame([(path_or_pair.strip(), 1)], "symbol string, first_line bigint")
+    # Ids rise with the position in the file, so the least id is the first line.
     numbered = text.select(F.col("value").alias("line"),
-                           F.monotonically_increasing_id().alias("line_no"))
+                           (F.monotonically_increasing_id() + 1).alias("line_no"))
     return symbols_from_lines(numbered)
 
 
