@@ -337,3 +337,31 @@ def test_read_symbols_from_a_file_or_one_pair(spark, scratch):
     assert [r.symbol for r in read_symbols(spark, "BTC-USDT").collect()] == ["BTC-USDT"]
     with pytest.raises(ValueError):
         read_symbols(spark, "BTC-EUR")
+
+
+@settings(max_examples=15, deadline=None)
+@given(times=st.lists(st.tuples(st.integers(0, 4 * 1440), st.sampled_from([0, 0, 0, 7])).map(
+           lambda p: p[0] * 60 + p[1]), min_size=0, max_size=60, unique=True),
+       spans=st.lists(st.tuples(st.integers(0, 4 * 1440 * 60), st.integers(-100, 3 * 1440 * 60)),
+                      min_size=1, max_size=5))
+def test_range_empty_runs_match_brute_force(spark, times, spans):
+    ranges = spark.createDataFrame(
+        [(i, "A-USD", 60, lo, lo + w) for i, (lo, w) in enumerate(spans)],
+        "job_id bigint, symbol string, granularity int, start_time bigint, end_time bigint")
+    cand = spark.createDataFrame([("A-USD", 60, t) for t in times],
+                                 "symbol string, granularity int, time bigint")
+    got = sorted(tuple(r) for r in range_empty_runs(ranges, cand).collect())
+    held = set(times)
+    want = []
+    for i, (lo, w) in enumerate(spans):
+        run = None
+        for s in range(lo + (-lo) % 60, lo + w + 1, 60):
+            if s in held:
+                if run:
+                    want.append((i, run[0], run[1], (run[1] - run[0]) // 60 + 1))
+                run = None
+            else:
+                run = (run[0], s) if run else (s, s)
+        if run:
+            want.append((i, run[0], run[1], (run[1] - run[0]) // 60 + 1))
+    assert got == sorted(want)

@@ -169,21 +169,48 @@ def range_empty_runs(ranges: DataFrame, times: DataFrame) -> DataFrame:
     """Maximal runs of grid slots of each range that hold no candle.
 
     Leading and trailing runs count; a range with no candle gives one run
-    over all its slots; a range without slots gives nothing. Two sentinel
-    times, one slot before the first slot and one after the last, turn every
-    case into gaps between consecutive held slots.
+    over all its slots; a range without slots gives nothing.
+
+    Work is done once per series, not per range, in slot-index space
+    (time / g). The empty runs of a series are the stretches between its
+    consecutive held slots, found per bin as in :func:`consecutive_pairs`,
+    plus the stretches before the first and after the last held slot,
+    bounded by the ranges asking. Each run is then intersected with the
+    ranges it overlaps; runs and ranges are cut into bins, and a pair is
+    matched only in the first bin both cover.
     """
     g = F.col("granularity").cast("bigint")
-    r = (ranges.withColumn("_lo", align_up("start_time", g))
-         .withColumn("_hi", F.col("end_time") - F.pmod("end_time", g))
-         .filter(F.col("_lo") <= F.col("_hi")))
-    on_grid = times.filter(F.pmod("time", F.col("granularity")) == 0)
-    held = range_join(r, on_grid).select("job_id", "granularity", "time")
-    sentinels = (r.select("job_id", "granularity", (F.col("_lo") - g).alias("time"))
-                 .unionByName(r.select("job_id", "granularity", (F.col("_hi") + g).alias("time"))))
-    pairs = consecutive_pairs(held.unionByName(sentinels), ["job_id"])
-    pairs = pairs.join(r.select("job_id", "granularity"), "job_id")
-    return (pairs.filter(F.col("t2") - F.col("t1") > g)
-            .select("job_id", (F.col("t1") + g).alias("gap_start"),
-                    (F.col("t2") - g).alias("gap_end"),
-                    ((F.col("t2") - F.col("t1")) / g - 1).cast("bigint").alias("slots")))
+    r = (ranges.select("job_id", *_SERIES, F.ceil(F.col("start_time") / g).alias("a"),
+                       F.floor(F.col("end_time") / g).alias("b"))
+         .filter(F.col("a") <= F.col("b")))
+    bounds = r.groupBy(*_SERIES).agg(F.min("a").alias("_amin"), F.max("b").alias("_bmax"))
+    held = (times.filter(F.pmod("time", F.col("granularity")) == 0)
+            .select(*_SERIES, (F.col("time") / g).cast("bigint").alias("idx"))
+            .join(bounds.select(*_SERIES), _SERIES, "left_semi"))
+    one = held.select(*_SERIES, F.col("idx").alias("time"), F.lit(1).alias("_unit"))
+    pairs = consecutive_pairs(one, _SERIES, granularity_col="_unit")
+    inner = (pairs.filter(F.col("t2") - F.col("t1") > 1)
+             .select(*_SERIES, (F.col("t1") + 1).alias("lo"), (F.col("t2") - 1).alias("hi")))
+    ends = held.groupBy(*_SERIES).agg(F.min("idx").alias("_first"), F.max("idx").alias("_last"))
+    edge = bounds.join(ends, _SERIES, "left")
+    outer = (edge.select(*_SERIES, F.col("_amin").alias("lo"),
+                         F.coalesce(F.col("_first") - 1, F.col("_bmax")).alias("hi"))
+             .unionByName(edge.filter(F.col("_last").isNotNull())
+                          .select(*_SERIES, (F.col("_last") + 1).alias("lo"),
+                                  F.col("_bmax").alias("hi"))))
+    runs = (inner.unionByName(outer).join(bounds, _SERIES)
+            .select(*_SERIES, F.greatest("lo", "_amin").alias("lo"),
+                    F.least("hi", "_bmax").alias("hi"))
+            .filter(F.col("lo") <= F.col("hi")))
+    run_bins = runs.withColumn("_bin", F.explode(F.sequence(
+        F.floor(F.col("lo") / BIN_SLOTS), F.floor(F.col("hi") / BIN_SLOTS))))
+    range_bins = r.withColumn("_bin", F.explode(F.sequence(
+        F.floor(F.col("a") / BIN_SLOTS), F.floor(F.col("b") / BIN_SLOTS))))
+    first_common = F.greatest(F.floor(F.col("a") / BIN_SLOTS), F.floor(F.col("lo") / BIN_SLOTS))
+    hits = (range_bins.join(run_bins, [*_SERIES, "_bin"])
+            .filter((F.col("lo") <= F.col("b")) & (F.col("hi") >= F.col("a"))
+                    & (F.col("_bin") == first_common)))
+    lo = F.greatest("lo", "a")
+    hi = F.least("hi", "b")
+    return hits.select("job_id", (lo * g).alias("gap_start"), (hi * g).alias("gap_end"),
+                       (hi - lo + 1).cast("bigint").alias("slots"))
