@@ -365,3 +365,10 @@ def test_range_empty_runs_match_brute_force(spark, times, spans):
         if run:
             want.append((i, run[0], run[1], (run[1] - run[0]) // 60 + 1))
     assert got == sorted(want)
+
+
+def test_dedupe_does_not_depend_on_input_order(spark):
+    decoded = decode_candles(overlapping_pages(spark))
+    a = dedupe_candles(decoded)
+    b = dedupe_candles(decoded.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5)))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

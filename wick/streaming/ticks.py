@@ -78,29 +78,37 @@ def read_live_candles(spark: SparkSession, table: str) -> DataFrame:
                     *[F.col(f"_r.{c}").alias(c) for c in cols[1:]]))
 
 
+def live_candles(ticks: DataFrame, granularity: int = 60, delay: str = "10 minutes") -> DataFrame:
+    """Candles of a (streaming) tick DataFrame on an event-time window.
+
+    Ticks are grouped by symbol and a tumbling window of ``granularity``
+    seconds on ``ts``; the watermark ``delay`` bounds how late a tick may be
+    and lets Spark discard the state of finished windows.
+    """
+    key = F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price").alias("p"))
+    return (priced_ticks(ticks).withWatermark("ts", delay)
+            .groupBy("symbol", F.window("ts", f"{granularity} seconds").alias("w"))
+            .agg(F.min("price").alias("low"), F.max("price").alias("high"),
+                 F.min(key).alias("_open"), F.max(key).alias("_close"),
+                 F.count(F.lit(1)).alias("ticks"))
+            .select("symbol", F.lit(granularity).alias("granularity"),
+                    F.unix_seconds(F.col("w.start")).alias("time"), "low", "high",
+                    F.col("_open.p").alias("open"), F.col("_close.p").alias("close"),
+                    F.lit(None).cast("double").alias("volume"), "ticks"))
+
+
 def stream_live_candles(spark: SparkSession, frames_path: str, table: str, checkpoint: str,
                         granularity: int = 60, delay: str = "10 minutes",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Build candles from the ticker feed continuously.
 
-    Ticks are grouped by symbol and an event-time window of ``granularity``
-    seconds on the landing time ``ts``, which never falls within a feed, so
-    the watermark ``delay`` drops nothing and lets Spark discard the state of
-    finished minutes. Each micro-batch writes the minutes it changed under
+    The landing time ``ts`` never falls within a feed, so the watermark drops
+    nothing. Each micro-batch writes the minutes it changed under
     ``batch=<id>``; a minute's newest row is final once the watermark passes
     its end.
     """
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    ticks = priced_ticks(parse_tickers(frames)).withWatermark("ts", delay)
-    key = F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price").alias("p"))
-    agg = (ticks.groupBy("symbol", F.window("ts", f"{granularity} seconds").alias("w"))
-           .agg(F.min("price").alias("low"), F.max("price").alias("high"),
-                F.min(key).alias("_open"), F.max(key).alias("_close"),
-                F.count(F.lit(1)).alias("ticks"))
-           .select("symbol", F.lit(granularity).alias("granularity"),
-                   F.unix_seconds(F.col("w.start")).alias("time"), "low", "high",
-                   F.col("_open.p").alias("open"), F.col("_close.p").alias("close"),
-                   F.lit(None).cast("double").alias("volume"), "ticks"))
+    agg = live_candles(parse_tickers(frames), granularity, delay)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -109,4 +117,3 @@ def stream_live_candles(spark: SparkSession, frames_path: str, table: str, check
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
     return read_live_candles(spark, table)
-
