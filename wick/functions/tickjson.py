@@ -13,9 +13,19 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_frame(value: Column | str) -> Column:
-    """The frame as a struct of channel and events, NULL when unreadable."""
+    """The frame as a struct of channel and events, NULL when unreadable.
+
+    Spark's JSON reader ignores text after the first value, so a frame must
+    also end with the object's closing brace.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(ends_as_object(v), F.from_json(v, TICKER_FRAME_JSON))
+
+
+def ends_as_object(value: Column | str) -> Column:
+    """True when the text ends with '}' (trailing white space allowed)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, TICKER_FRAME_JSON)
+    return F.coalesce(v.rlike(r"\}[ \t\n\r]*$"), F.lit(False))
 
 
 def price_value(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wick.functions.tickjson import parse_frame, price_readable, price_value
+from wick.functions.tickjson import ends_as_object, parse_frame, price_readable, price_value
 
 #: Total order of ticks: landing time, frame sequence, event and ticker position.
 TICK_ORDER = ("ts", "seq", "event_pos", "ticker_pos")
@@ -59,7 +59,8 @@ def frame_quarantine(frames: DataFrame) -> DataFrame:
     prices = F.flatten(F.transform(parsed["events"], lambda e: F.transform(
         F.coalesce(e["tickers"], F.array()), lambda t: t["price"])))
     bad_price = F.exists(prices, lambda p: ~price_readable(p))
-    reason = (F.when(v.isNull() | ~kind.startswith("OBJECT"), "not_json")
+    reason = (F.when(v.isNull() | ~kind.startswith("OBJECT") | ~ends_as_object("value"),
+                     "not_json")
               .when(F.coalesce(channel_kind, F.lit("")) != "STRING", "no_channel")
               .when((parsed["channel"] == "ticker") & F.coalesce(bad_price, F.lit(False)),
                     "bad_price"))
