@@ -47,3 +47,48 @@ def test_backfill_lands_every_reply_and_stores_the_candles(spark, scratch):
     assert all([r.time, r.low, r.high, r.open, r.close, r.volume] == made_up_candle(r.time)
                for r in aaa)
     assert store.filter(F.col("symbol") == "NOPE-USD").count() == 0
+
+
+class FlakyExchange(MadeUpExchange):
+    """Made up for the test: the first call for one window times out."""
+
+    def __init__(self, flaky_start: int, marker: str):
+        self.flaky_start = flaky_start
+        self.marker = marker
+
+    def __call__(self, req: dict) -> tuple:
+        import os
+        if req["start_time"] == self.flaky_start and not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            return None, "timeout", None
+        return super().__call__(req)
+
+
+def test_backfill_until_current_retries_until_complete(spark, scratch):
+    import datetime as dt
+    from wick.plans.collect import backfill_until_current
+    data = f"{scratch}/landed"
+    spark.createDataFrame([(1, "AAA-USD"), (2, "// BBB-USD"), (3, "NOPE-USD")],
+                          "line_no bigint, line string").write.parquet(f"{data}/pair_lines.parquet")
+    spark.createDataFrame(
+        [(10, "AAA-USD", "2024-02-10", "2024-02-11", 60, "data",
+          dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)),
+         (11, "NOPE-USD", "2024-02-10", "2024-02-10T01:00", 60, "data",
+          dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc))],
+        "job_id bigint, pair string, start_date string, end_date string, granularity int, "
+        "store_dir string, submitted_at timestamp").write.parquet(f"{data}/backfill_jobs.parquet")
+    first = [made_up_candle(t) for t in range(1707523200 + 299 * 60, 1707523200 - 1, -60)]
+    spark.createDataFrame(
+        [(1, 10, "AAA-USD", 60, 1707523200, 1707523200 + 299 * 60,
+          dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc), 200, None, json.dumps(first))],
+        "response_id bigint, job_id bigint, symbol string, granularity int, start_time bigint, "
+        "end_time bigint, fetched_at timestamp, status int, error string, body string"
+    ).write.parquet(f"{data}/candle_pages.parquet")
+    transport = FlakyExchange(1707523200 + 600 * 60, f"{scratch}/flaked")
+    store = backfill_until_current(spark, data, transport=transport, max_rounds=4,
+                                   work=f"{scratch}/work")
+    times = [r.time for r in store.filter(F.col("symbol") == "AAA-USD").orderBy("time").collect()]
+    assert times == list(range(1707523200, 1707609601, 60))
+    landed = spark.read.parquet(f"{scratch}/work/responses")
+    assert landed.filter("error = 'timeout'").count() == 1
+    assert landed.filter("symbol = 'NOPE-USD' AND status = 404").count() == 1
