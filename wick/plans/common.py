@@ -13,14 +13,17 @@ from wick.sources.tables import read_table
 
 
 def session(spark: SparkSession) -> SparkSession:
+    """The session with the engine's settings applied."""
     return configure(spark)
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed REST responses."""
     return read_table(configure(spark), data_dir, "candle_pages")
 
 
 def classified_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses with their outcome and parsed candles."""
     return classify_responses(pages(spark, data_dir))
 
 
@@ -37,7 +40,7 @@ def decoded_pages(spark: SparkSession, data_dir: str, symbol: str | None = None,
 
 def candle_set(spark: SparkSession, data_dir: str, symbol: str | None = None,
                granularity: int | None = None) -> DataFrame:
-    """C: one candle per (symbol, granularity, time), latest fetch winning."""
+    """The stored candle set: one per (symbol, granularity, time), latest fetch winning."""
     return stored_candles(decoded_pages(spark, data_dir, symbol, granularity))
 
 
@@ -65,14 +68,15 @@ def job_ranges(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def pair_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct symbols of the landed pair list."""
     from wick.sources.symbols import symbols_from_lines
     return symbols_from_lines(read_table(configure(spark), data_dir, "pair_lines"))
 
 
 # Reference SQL (DuckDB dialect) over the landed tables registered as views
 # under their names. The fragments below define, independently of the Spark
-# code, the outcome of each page, the candle copies of good pages and C, the
-# latest copy per (symbol, granularity, time). Tests compare jobs with it.
+# code, the outcome of each page, the candle copies of good pages and ``c``,
+# the latest copy per (symbol, granularity, time). Tests compare jobs with it.
 PAGE_OUTCOMES_SQL = """
 pages_judged AS (
   SELECT p.*,
