@@ -57,7 +57,7 @@ def range_join(ranges: DataFrame, candles: DataFrame, how: str = "inner") -> Dat
 
 
 def lookup_ranges(ranges: DataFrame, candles: DataFrame) -> DataFrame:
-    """Every candle of C inside every range; overlapping ranges each get rows."""
+    """Every candle inside every range; overlapping ranges each get their rows."""
     return range_join(ranges, candles).select("job_id", "time", "low", "high", "open",
                                               "close", "volume")
 
