@@ -161,7 +161,7 @@ def first_data_estimate(ranges: DataFrame, times: DataFrame,
 
 def missing_ranges(ranges: DataFrame, times: DataFrame) -> DataFrame:
     """Ranges whose series has no candle time inside them."""
-    hit = _first_in_bins(ranges, times).select("job_id")
+    hit = _first_in_bins(ranges, times).select("job_id").distinct()
     return ranges.join(hit, "job_id", "left_anti").select("job_id", "symbol", "granularity")
 
 

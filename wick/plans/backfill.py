@@ -42,7 +42,8 @@ def plan_requests(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def resume_backfill(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Planned requests with no landed response yet, whatever landed status."""
     planned = plan_op(common.job_ranges(spark, data_dir, as_of))
-    landed = common.pages(spark, data_dir).select("job_id", "start_time", "end_time")
+    # Distinct first: retries of one window collapse before the anti join.
+    landed = common.pages(spark, data_dir).select("job_id", "start_time", "end_time").distinct()
     return (planned.join(landed, ["job_id", "start_time", "end_time"], "left_anti")
             .select("job_id", "symbol", "granularity", "start_time", "end_time"))
 

@@ -66,7 +66,7 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
                       f"{work}/staging-0")
     for n in range(1, max_rounds + 1):
         landed = spark.read.parquet(landed_path)
-        unlanded = planned.join(landed.select("job_id", "start_time", "end_time"),
+        unlanded = planned.join(landed.select("job_id", "start_time", "end_time").distinct(),
                                 ["job_id", "start_time", "end_time"], "left_anti")
         retry = retry_requests(classify_responses(landed)).join(
             planned.select("job_id", "start_time", "end_time"),

@@ -69,7 +69,9 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = (classified.filter(F.col("outcome").isin("ok", "no_data"))
                .select(*keys, F.ceil(F.col("start_time") / g).alias("lo"),
                        F.floor(F.col("end_time") / g).alias("hi"))
-               .filter(F.col("lo") <= F.col("hi")))
+               .filter(F.col("lo") <= F.col("hi"))
+               # Windows fetched many times collapse before the per-bin sweep.
+               .distinct())
     extent = times.groupBy(*keys).agg(
         (F.floor(F.min("time") / g) + 1).alias("_first"),
         (F.ceil(F.max("time") / g) - 1).alias("_last"))
