@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,7 @@ def read_symbols(spark: SparkSession, path_or_pair: str) -> DataFrame:
     """
     try:
         text = spark.read.text(path_or_pair)
-        text.schema  # resolves the path
-    except Exception:
+    except AnalysisException:
         if "-USD" not in path_or_pair:
             raise ValueError(f"not a pair list file or a -USD pair: {path_or_pair!r}")
         return spark.createDataFrame([(path_or_pair.strip(), 1)], "symbol string, first_line bigint")
