@@ -135,3 +135,13 @@ def test_compacting_a_compact_store_touches_no_file(spark, scratch):
     before = snapshot(store)
     compact_store(spark, store, f"{scratch}/w1")
     assert snapshot(store) == before
+
+
+def test_reader_skips_log_and_hidden_folders(spark, scratch):
+    store = f"{scratch}/s"
+    c = common.candle_set(spark, SF)
+    write_candles(c, store)
+    part = sorted(partition_files(store))[0]
+    spark.range(5).write.parquet(f"{part}/_delta_log")
+    spark.range(5).write.parquet(f"{store}/.staging")
+    assert read_candles(spark, store).count() == c.count()
