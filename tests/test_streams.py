@@ -28,10 +28,16 @@ def split_feed(spark, src: str, order: str, parts: int, out: str) -> list[str]:
     return sorted(glob.glob(f"{staged}/part-*.parquet"))
 
 
+_CLOCK = [1_700_000_000]
+
+
 def land(files: list[str], folder: str) -> None:
+    """Copy files in, each newer than the last, so the stream sees them in order."""
     os.makedirs(folder, exist_ok=True)
     for f in files:
-        shutil.copy(f, folder)
+        dst = shutil.copy(f, folder)
+        _CLOCK[0] += 10
+        os.utime(dst, (_CLOCK[0], _CLOCK[0]))
 
 
 def same_rows(a, b, round_to: int = 9) -> None:
@@ -111,3 +117,17 @@ def test_ingest_pages_restart_in_reverse_order(spark, scratch, data_dir):
     land(files[:2], landing)
     got = run()
     same_rows(got, pages.ingest_landed_pages(spark, data_dir))
+
+
+def test_finished_minutes_are_final_and_complete(spark, scratch, data_dir):
+    from wick.streaming.ticks import read_finished_candles
+    got = _restarted(spark, scratch, data_dir, "ticker_frames", "seq",
+                     lambda p: st.stream_live_candles(spark, p, f"{scratch}/c", f"{scratch}/ck",
+                                                      max_files_per_trigger=1))
+    finished = read_finished_candles(spark, f"{scratch}/c")
+    keys = finished.select("symbol", "time")
+    assert keys.count() == keys.distinct().count()
+    same_rows(finished, got.join(keys, ["symbol", "time"], "left_semi").select(*finished.columns))
+    newest = got.agg(F.max("time")).first()[0]
+    due = got.filter(F.col("time") + 60 <= newest - 600).select("symbol", "time")
+    assert due.exceptAll(keys).count() == 0

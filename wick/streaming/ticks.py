@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,10 @@ def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame,
 
 def read_live_candles(spark: SparkSession, table: str) -> DataFrame:
     """Live candles: per (symbol, time) the row of the latest batch."""
-    rows = spark.read.parquet(table)
+    return _latest_rows(spark.read.parquet(f"{table}/log"))
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
     cols = ["granularity", "low", "high", "open", "close", "volume", "ticks"]
     last = F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols]))
     return (rows.groupBy("symbol", "time").agg(last.alias("_r"))
@@ -78,6 +82,44 @@ def read_live_candles(spark: SparkSession, table: str) -> DataFrame:
                     *[F.col(f"_r.{c}").alias(c) for c in cols[1:]]))
 
 
+def read_finished_candles(spark: SparkSession, table: str) -> DataFrame:
+    """The minutes already final: each written once, when it finished."""
+    return spark.read.parquet(f"{table}/finished").drop("batch")
+
+
+def _write_candle_batch(df: DataFrame, batch_id: int, table: str, granularity: int,
+                        delay_seconds: int) -> None:
+    """Log the changed minutes of one batch and publish the newly finished ones.
+
+    The horizon is the newest minute start seen so far minus the delay; a
+    minute is finished once its end is at or before the horizon. Each batch
+    records its horizon, so a replayed batch recomputes the same minutes.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
+    now = df.agg(F.max("time")).first()[0]
+    try:
+        prev_seen, prev_upto = (spark.read.parquet(f"{table}/horizon")
+                                .filter(F.col("batch") < batch_id)
+                                .agg(F.max("seen"), F.max("upto")).first())
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        prev_seen, prev_upto = None, None
+    seen = max((v for v in (prev_seen, now) if v is not None), default=None)
+    upto = None if seen is None else seen - delay_seconds
+    if upto is not None and (prev_upto is None or upto > prev_upto):
+        log = spark.read.parquet(f"{table}/log").filter(F.col("batch") <= batch_id)
+        end = F.col("time") + granularity
+        if prev_upto is not None:
+            log = log.filter(end > prev_upto)
+        (_latest_rows(log.filter(end <= upto)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{table}/finished/batch={batch_id}"))
+    (spark.createDataFrame([(seen, upto if upto is not None else prev_upto)],
+                           "seen bigint, upto bigint")
+     .write.mode("overwrite").parquet(f"{table}/horizon/batch={batch_id}"))
+
+
 def live_candles(ticks: DataFrame, granularity: int = 60, delay: str = "10 minutes") -> DataFrame:
     """Candles of a (streaming) tick DataFrame on an event-time window.
 
@@ -103,17 +145,23 @@ def stream_live_candles(spark: SparkSession, frames_path: str, table: str, check
     """Build candles from the ticker feed continuously.
 
     The landing time ``ts`` never falls within a feed, so the watermark drops
-    nothing. Each micro-batch writes the minutes it changed under
-    ``batch=<id>``; a minute's newest row is final once the watermark passes
-    its end.
+    nothing. Each micro-batch logs the minutes it changed under
+    ``log/batch=<id>`` and writes the minutes that finished with it (their
+    end at least ``delay`` behind the newest minute seen) to ``finished``,
+    each minute once. Returns every minute's newest row.
     """
+    delay_seconds = _seconds(delay)
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
     agg = live_candles(parse_tickers(frames), granularity, delay)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+    q = (agg.writeStream.outputMode("update")
+         .foreachBatch(lambda df, i: _write_candle_batch(df, i, table, granularity, delay_seconds))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
     return read_live_candles(spark, table)
+
+
+def _seconds(delay: str) -> int:
+    """Seconds of a delay such as '10 minutes' or '30 seconds'."""
+    amount, unit = delay.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
+    return int(amount) * scale
