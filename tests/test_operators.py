@@ -372,3 +372,20 @@ def test_dedupe_does_not_depend_on_input_order(spark):
     a = dedupe_candles(decoded)
     b = dedupe_candles(decoded.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_overlapping_pages_range_month_cut_first_and_resume(spark):
+    from wick.operators.candles import closed_months, resume_points
+    from wick.operators.ranges import first_available, query_range
+    c = dedupe_candles(decode_candles(overlapping_pages(spark)))
+    day_lo = iso_epoch_seconds(F.lit("2024-01-31"))
+    day_hi = iso_epoch_seconds(F.lit("2024-02-01"))
+    got = [r.time for r in query_range(c, "AAA-USD", 60, day_lo, day_hi).collect()]
+    assert got == [1706745540, 1706745600]
+    assert [r.time for r in closed_months(c, "2024-02-15T00:00:00Z").collect()] == [1706745540]
+    ranges = spark.createDataFrame([(1, "AAA-USD", 60, 0, 1719792000)],
+                                   "job_id bigint, symbol string, granularity int, "
+                                   "start_time bigint, end_time bigint")
+    assert first_available(ranges, c).collect()[0].first_time == 1706745540
+    r = resume_points(c).collect()[0]
+    assert (r.last_time, r.next_start, r.candles) == (1706745900, 1706745960, 4)
