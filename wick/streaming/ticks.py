@@ -71,7 +71,7 @@ def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame,
 
 def read_live_candles(spark: SparkSession, table: str) -> DataFrame:
     """Live candles: per (symbol, time) the row of the latest batch."""
-    return _latest_rows(spark.read.parquet(f"{table}/log"))
+    return _latest_rows(spark.read.parquet(f"{table}/log").drop("day"))
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
@@ -96,7 +96,10 @@ def _write_candle_batch(df: DataFrame, batch_id: int, table: str, granularity: i
     records its horizon, so a replayed batch recomputes the same minutes.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
+    # The log is partitioned by the minute's UTC day, so publishing reads only
+    # the days between the previous and the new horizon.
+    (df.withColumn("day", F.to_date(F.timestamp_seconds("time")))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{table}/log/batch={batch_id}"))
     now = df.agg(F.max("time")).first()[0]
     try:
         prev_seen, prev_upto = (spark.read.parquet(f"{table}/horizon")
@@ -111,8 +114,10 @@ def _write_candle_batch(df: DataFrame, batch_id: int, table: str, granularity: i
     if upto is not None and (prev_upto is None or upto > prev_upto):
         log = spark.read.parquet(f"{table}/log").filter(F.col("batch") <= batch_id)
         end = F.col("time") + granularity
+        log = log.filter(F.col("day") <= F.to_date(F.timestamp_seconds(F.lit(upto))))
         if prev_upto is not None:
-            log = log.filter(end > prev_upto)
+            log = log.filter((end > prev_upto) & (F.col("day") >= F.to_date(
+                F.timestamp_seconds(F.lit(prev_upto - granularity)))))
         (_latest_rows(log.filter(end <= upto)).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{table}/finished/batch={batch_id}"))
     (spark.createDataFrame([(seen, upto if upto is not None else prev_upto)],
