@@ -37,12 +37,40 @@ def _board_row():
     return F.max(F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price"))).alias("_l")
 
 
-def read_board(spark: SparkSession, board: str) -> DataFrame:
-    """The current board: per symbol the newest row written by any batch."""
-    rows = spark.read.parquet(board)
+def _board_rows(rows: DataFrame) -> DataFrame:
+    """One row per symbol: the tick with the greatest order key."""
     return (rows.groupBy("symbol").agg(_board_row())
-            .select("symbol", F.col("_l.price").alias("price"), F.col("_l.ts").alias("ts"),
-                    F.col("_l.seq").alias("seq")))
+            .select("symbol", *[F.col(f"_l.{c}").alias(c) for c in TICK_ORDER],
+                    F.col("_l.price").alias("price")))
+
+
+def read_board(spark: SparkSession, board: str) -> DataFrame:
+    """The board table: the newest complete version, one row per symbol."""
+    versions = spark.read.parquet(f"{board}/current")
+    newest = versions.agg(F.max("batch")).first()[0]
+    return (versions.filter(F.col("batch") == newest)
+            .select("symbol", "price", "ts", "seq"))
+
+
+def _write_board_batch(df: DataFrame, batch_id: int, board: str) -> None:
+    """Log one batch's changed symbols and write the complete board after it.
+
+    The board holds one row per listed symbol, so writing it whole per batch
+    stays small. Version ``batch_id`` is built only from versions before it,
+    so a replayed batch rewrites the same version.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{board}/log/batch={batch_id}")
+    rows = df
+    try:
+        earlier = spark.read.parquet(f"{board}/current").filter(F.col("batch") < batch_id)
+        last = earlier.agg(F.max("batch")).first()[0]
+        if last is not None:
+            rows = earlier.filter(F.col("batch") == last).drop("batch").unionByName(df)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    _board_rows(rows).write.mode("overwrite").parquet(f"{board}/current/batch={batch_id}")
 
 
 def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame, board: str,
@@ -50,20 +78,15 @@ def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame,
     """Keep the price board of listed symbols as a restartable stream.
 
     The state store holds one row per symbol. Each micro-batch emits the
-    symbols it changed (update mode) and writes them under ``batch=<id>``,
-    overwriting that folder on a replay; the board table is the newest row
-    per symbol over all batches (:func:`read_board`).
+    symbols it changed (update mode); they are logged under
+    ``log/batch=<id>`` and merged into a new complete version of the board
+    table under ``current/batch=<id>``, keyed by symbol. A replay overwrites
+    the same folders. :func:`read_board` reads the newest version.
     """
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    ticks = priced_ticks(listed_ticks(frames, symbols))
-    agg = (ticks.groupBy("symbol").agg(_board_row())
-           .select("symbol", *[F.col(f"_l.{c}").alias(c) for c in TICK_ORDER],
-                   F.col("_l.price").alias("price")))
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{board}/batch={batch_id}")
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+    agg = _board_rows(priced_ticks(listed_ticks(frames, symbols)))
+    q = (agg.writeStream.outputMode("update")
+         .foreachBatch(lambda df, i: _write_board_batch(df, i, board))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
     return read_board(spark, board)
