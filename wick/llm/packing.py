@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from zlib import crc32
 
@@ -29,7 +29,7 @@ WINDOW, END_ID = 2048, 1
 #: Tails per inverted index, and the usual BM25 constants.
 SHARD, K1, B = 1024, 1.2, 0.75
 #: Words whose tokens a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: White space beyond ASCII blanks, on which tokenizers and Python may differ.
 _ODD_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -38,6 +38,18 @@ _ODD_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
+class Remembered(dict):
+    """A mapping that works out a missing value once."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words.
 
@@ -51,7 +63,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(self._word)
         self.parts: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -76,12 +88,9 @@ class WordEncoder:
         if any(space in text for space in _ODD_SPACE):
             return np.frombuffer(self._whole(text), "<u4")
         if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
-            self.words, self.parts = {}, {}
-        words = text.split()
-        for word in {*words}:
-            if word not in self.words:
-                self.words[word] = self._word(word)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+            self.words.clear()
+            self.parts.clear()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), "<u4")
 
 
 _encoders: dict[int, WordEncoder] = {}
