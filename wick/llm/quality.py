@@ -159,4 +159,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    return judge(docs, text_col).where("quality.kept").select("doc.*")
+    # A filter on a plain column would be pushed below the measures, each copied
+    # into it many times over. One that depends on the row's position stays here.
+    kept = F.col("quality.kept") & (F.monotonically_increasing_id() >= 0)
+    return judge(docs, text_col).select("doc", kept.alias("kept")).where("kept").select("doc.*")
