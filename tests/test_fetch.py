@@ -85,7 +85,7 @@ def test_backfill_until_current_retries_until_complete(spark, scratch):
         "end_time bigint, fetched_at timestamp, status int, error string, body string"
     ).write.parquet(f"{data}/candle_pages.parquet")
     transport = FlakyExchange(1707523200 + 600 * 60, f"{scratch}/flaked")
-    store = backfill_until_current(spark, data, transport=transport, max_rounds=4,
+    store = backfill_until_current(spark, data, transport=transport,
                                    work=f"{scratch}/work")
     times = [r.time for r in store.filter(F.col("symbol") == "AAA-USD").orderBy("time").collect()]
     assert times == list(range(1707523200, 1707609601, 60))

@@ -89,6 +89,34 @@ def test_live_candles_restart(spark, scratch, data_dir):
     same_rows(got, feeds.ticker_candles(spark, data_dir))
 
 
+def test_live_candles_keep_frames_landing_in_any_order(spark, scratch):
+    data_dir = str(data_root() / "sf0.01")
+    files = split_feed(spark, f"{data_dir}/ticker_frames.parquet", "seq", 4, scratch)
+
+    def run():
+        return st.stream_live_candles(spark, f"{scratch}/landing", f"{scratch}/c", f"{scratch}/ck",
+                                      max_files_per_trigger=1)
+    land([files[3], files[1]], f"{scratch}/landing")
+    run()
+    land([files[2], files[0]], f"{scratch}/landing")
+    same_rows(run(), feeds.ticker_candles(spark, data_dir))
+
+
+def test_trade_redelivered_with_another_time_counts_once(spark, scratch):
+    def prints(*rows):
+        return spark.createDataFrame(rows, "trade_id long, symbol string, ts string, price double, "
+                                     "size double, side string, received_at string").selectExpr(
+            "trade_id", "symbol", "timestamp(ts) ts", "price", "size", "side",
+            "timestamp(received_at) received_at")
+    # A first batch without a readable price must not stop the ones after it.
+    batches = [prints((1, "A", "2024-01-01 00:00:00", float("nan"), 1.0, "buy", "2024-01-01 00:00:01")),
+               prints((2, "A", "2024-01-02 00:00:00", 5.0, 1.0, "buy", "2024-01-02 00:00:01")),
+               prints((2, "A", "2024-01-03 00:00:00", 5.0, 1.0, "buy", "2024-01-03 00:00:01"))]
+    for i, batch in enumerate(batches):
+        stt.apply_trade_batch(batch, i, f"{scratch}/c", f"{scratch}/w")
+    assert [r.trades for r in stt.read_trade_candles(spark, f"{scratch}/c").collect()] == [1]
+
+
 def test_trade_candles_restart(spark, scratch, data_dir):
     got = _restarted(spark, scratch, data_dir, "trade_prints", "received_at",
                      lambda p: stt.stream_trade_candles(spark, p, f"{scratch}/c", f"{scratch}/ck",

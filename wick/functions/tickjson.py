@@ -9,23 +9,32 @@ from wick.schemas import TICKER_FRAME_JSON
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_frame(value: Column | str) -> Column:
-    """The frame as a struct of channel and events, NULL when unreadable.
+    """The frame as a struct of channel and events, NULL when unreadable."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(is_one_object(v), F.from_json(v, TICKER_FRAME_JSON))
+
 
-    Spark's JSON reader ignores text after the first value, so a frame must
-    also end with the object's closing brace.
+def is_one_object(value: Column | str) -> Column:
+    """True when the whole text is one valid JSON object.
+
+    JSON readers stop after the first value. As the only element of an array,
+    a value can have nothing after it, and the array has no second element.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.when(ends_as_object(v), F.from_json(v, TICKER_FRAME_JSON))
+    listed = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    first = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    return F.coalesce(first.startswith("OBJECT") & second.isNull(), F.lit(False))
 
 
-def ends_as_object(value: Column | str) -> Column:
-    """True when the text ends with '}' (trailing white space allowed)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(v.rlike(r"\}[ \t\n\r]*$"), F.lit(False))
+def string_value(field: Column) -> Column:
+    """The text of a JSON string, NULL for any other kind of value."""
+    return F.when(F.schema_of_variant(field) == "STRING",
+                  F.try_variant_get(field, "$", "string"))
 
 
 def price_value(text: Column | str) -> Column:

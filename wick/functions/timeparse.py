@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Date, optionally followed by 'T' or a space and hh:mm, optional :ss and a
 # fraction, and an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_8601 = (r"^(\d{4}-\d{2}-\d{2})"
-            r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$")
+            r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 
 def _iso_parts(c: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wick.functions.tickjson import ends_as_object, parse_frame, price_readable, price_value
+from wick.functions.tickjson import (is_one_object, parse_frame, price_readable, price_value,
+                                     string_value)
 
 #: Total order of ticks: landing time, frame sequence, event and ticker position.
 TICK_ORDER = ("ts", "seq", "event_pos", "ticker_pos")
@@ -24,8 +25,8 @@ def parse_tickers(frames: DataFrame) -> DataFrame:
     events = ticker.select("seq", "ts", F.posexplode("_f.events").alias("event_pos", "_e"))
     tickers = events.select("seq", "ts", "event_pos",
                             F.posexplode("_e.tickers").alias("ticker_pos", "_t"))
-    return (tickers.filter(F.col("_t.product_id").isNotNull())
-            .select(F.col("_t.product_id").alias("symbol"), "ts", "seq",
+    return (tickers.filter(string_value(F.col("_t.product_id")).isNotNull())
+            .select(string_value(F.col("_t.product_id")).alias("symbol"), "ts", "seq",
                     F.col("event_pos").cast("int"), F.col("ticker_pos").cast("int"),
                     price_value(F.col("_t.price")).alias("price"),
                     F.lit(None).cast("double").alias("size")))
@@ -53,14 +54,12 @@ def frame_quarantine(frames: DataFrame) -> DataFrame:
     Columns: seq, reason, plus the input columns.
     """
     v = F.try_parse_json("value")
-    kind = F.schema_of_variant(v)
     channel_kind = F.schema_of_variant(F.try_variant_get(v, "$.channel", "variant"))
     parsed = parse_frame("value")
     prices = F.flatten(F.transform(parsed["events"], lambda e: F.transform(
         F.coalesce(e["tickers"], F.array()), lambda t: t["price"])))
     bad_price = F.exists(prices, lambda p: ~price_readable(p))
-    reason = (F.when(v.isNull() | ~kind.startswith("OBJECT") | ~ends_as_object("value"),
-                     "not_json")
+    reason = (F.when(~is_one_object("value"), "not_json")
               .when(F.coalesce(channel_kind, F.lit("")) != "STRING", "no_channel")
               .when((parsed["channel"] == "ticker") & F.coalesce(bad_price, F.lit(False)),
                     "bad_price"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wick.operators.jobs import DEFAULT_AS_OF
 from wick.operators.planning import plan_requests as plan_op
 from wick.operators.responses import classify_responses, decode_candles, retry_requests
 from wick.plans import common
+from wick.schemas import RETRYABLE_OUTCOMES
 from wick.session import new_work_dir
 from wick.sources.fetch import HttpTransport, Transport, fetch_pages as fetch_op
 from wick.sources.store import read_candles, upsert_into_store
@@ -16,6 +19,15 @@ from wick.sources.symbols import select_symbols
 
 #: Session setting naming the exchange's REST base URL.
 EXCHANGE_URL_SETTING = "spark.wick.exchange.url"
+#: Seconds between two requests that the exchange allows, over all tasks.
+EXCHANGE_PAUSE_SETTING = "spark.wick.exchange.pause"
+#: The name that requests give as their user agent.
+EXCHANGE_AGENT_SETTING = "spark.wick.exchange.agent"
+
+
+def fetch_tasks(spark: SparkSession) -> int:
+    """Tasks that requests are spread over: one per core."""
+    return max(2, spark.sparkContext.defaultParallelism)
 
 
 def exchange_transport(spark: SparkSession) -> Transport:
@@ -24,7 +36,10 @@ def exchange_transport(spark: SparkSession) -> Transport:
     Without the setting every request lands as a ``network`` failure, which
     the retry jobs then list.
     """
-    return HttpTransport(spark.conf.get(EXCHANGE_URL_SETTING, None))
+    pause = float(spark.conf.get(EXCHANGE_PAUSE_SETTING, "0.15"))
+    return HttpTransport(spark.conf.get(EXCHANGE_URL_SETTING, None),
+                         pause=pause * fetch_tasks(spark),
+                         headers={"User-Agent": spark.conf.get(EXCHANGE_AGENT_SETTING, "wick")})
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -37,12 +52,12 @@ def fetch_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     requests = plan_op(common.job_ranges(spark, data_dir, as_of))
     transport = transport or exchange_transport(spark)
     landed = landed or f"{new_work_dir(spark, 'fetch')}/responses"
-    fetch_op(requests, transport).write.mode("append").parquet(landed)
+    fetch_op(requests, transport, fetch_tasks(spark)).write.mode("append").parquet(landed)
     return spark.read.parquet(landed)
 
 
 def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                           transport: Transport | None = None, max_rounds: int = 3,
+                           transport: Transport | None = None,
                            work: str | None = None) -> DataFrame:
     """Backfill listed symbols to ``as_of`` in rounds of resume, fetch and ingest.
 
@@ -51,7 +66,8 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
     latest response is a retryable failure, fetches them, lands the replies
     beside the earlier ones and upserts their candles into the store. It
     stops when no request is pending (every series reached ``as_of`` or only
-    non-retryable outcomes remain) or after ``max_rounds``. Returns the store.
+    non-retryable outcomes remain), or when a whole round brought nothing but
+    retryable failures. Returns the store.
     """
     transport = transport or exchange_transport(spark)
     work = work or new_work_dir(common.session(spark), "until-current")
@@ -64,7 +80,7 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
     landed = spark.read.parquet(landed_path)
     upsert_into_store(spark, store, decode_candles(classify_responses(landed)),
                       f"{work}/staging-0")
-    for n in range(1, max_rounds + 1):
+    for n in itertools.count(1):
         landed = spark.read.parquet(landed_path)
         unlanded = planned.join(landed.select("job_id", "start_time", "end_time").distinct(),
                                 ["job_id", "start_time", "end_time"], "left_anti")
@@ -76,13 +92,15 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
         if pending.isEmpty():
             break
         next_id = landed.agg(F.max("response_id")).first()[0] or 0
-        fetched = fetch_op(pending, transport, id_base=next_id + 1)
+        fetched = fetch_op(pending, transport, fetch_tasks(spark), next_id + 1)
         round_path = f"{work}/round-{n}"
         fetched.write.mode("overwrite").parquet(round_path)
         new = spark.read.parquet(round_path)
         new.write.mode("append").parquet(landed_path)
         upsert_into_store(spark, store, decode_candles(classify_responses(new)),
                           f"{work}/staging-{n}")
+        if classify_responses(new).filter(~F.col("outcome").isin(*RETRYABLE_OUTCOMES)).isEmpty():
+            break
     return read_candles(spark, store).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp")
 
@@ -109,7 +127,7 @@ def backfill(spark: SparkSession, symbols: DataFrame, start: str, end: str | Non
         F.lit(granularity).cast("int").alias("granularity"),
         iso_epoch_seconds(F.lit(start)).alias("start_time"), end_s.alias("end_time"))
     landed_path = f"{work}/responses"
-    fetch_op(plan_op(ranges), transport).write.mode("append").parquet(landed_path)
+    fetch_op(plan_op(ranges), transport, fetch_tasks(spark)).write.mode("append").parquet(landed_path)
     landed = spark.read.parquet(landed_path)
     classified = classify_responses(landed)
     ingest_report(classified).write.mode("overwrite").parquet(f"{work}/ingest_report")

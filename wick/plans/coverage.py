@@ -10,6 +10,7 @@ from wick.operators.intervals import cut_runs, free_runs, series_gaps
 from wick.operators.candles import resume_points as resume_op
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.plans import common
+from wick.session import staged
 
 
 def first_available(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -44,7 +45,7 @@ def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_coverage_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Runs of empty grid slots in every valid job's range."""
     return R.range_empty_runs(common.job_ranges(spark, data_dir, as_of),
-                              common.candle_times(spark, data_dir))
+                              staged(common.candle_times(spark, data_dir), "times"))
 
 
 def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["symbol", "granularity"]
     classified = common.classified_pages(spark, data_dir)
-    times = common.candle_times(spark, data_dir)
+    # Written once: the sweep below reads the times in several places.
+    times = staged(common.candle_times(spark, data_dir), "times")
     g = F.col("granularity").cast("bigint")
     held = (times.filter(F.pmod("time", g) == 0)
             .select(*keys, (F.col("time") / g).cast("bigint").alias("lo"))

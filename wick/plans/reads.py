@@ -10,6 +10,7 @@ from wick.operators import ranges as R
 from wick.operators.candles import resample_all, resample_candles as resample_op
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.plans import common
+from wick.session import staged
 
 _C = ["symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp"]
 
@@ -34,7 +35,7 @@ def latest_in_range(spark: SparkSession, data_dir: str, n: int = 300,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The newest ``n`` stored candles of every valid job's range, newest first."""
     return R.latest_in_range(common.job_ranges(spark, data_dir, as_of),
-                             common.candle_set(spark, data_dir), n)
+                             staged(common.candle_set(spark, data_dir), "candles"), n)
 
 
 def resample_candles(spark: SparkSession, data_dir: str, granularity: int = 3600) -> DataFrame:

@@ -44,7 +44,7 @@ def compact_store(spark: SparkSession, store: str, work_root: str | None = None)
     are not touched, so repeated compaction costs only a footer scan. The rows
     of fragmented partitions are staged outside the store first; dynamic
     partition overwrite then swaps each partition's files at job commit.
-    Rows are unchanged, so running it twice changes nothing.
+    Every row is kept, copies included, so running it twice changes nothing.
     """
     common.session(spark)
     work_root = work_root or new_work_dir(spark, "compact")
@@ -54,7 +54,8 @@ def compact_store(spark: SparkSession, store: str, work_root: str | None = None)
              .select(*keys, F.col("_metadata.file_path").alias("_file")))
     fragmented = (files.groupBy(*keys).agg(F.count_distinct("_file").alias("_files"))
                   .filter(F.col("_files") > 1).select(*keys))
-    rewrite_partitions(spark, store, rows.join(fragmented, keys, "left_semi"), work_root)
+    rewrite_partitions(spark, store, rows.join(fragmented, keys, "left_semi"), work_root,
+                       keep_copies=True)
 
 
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:

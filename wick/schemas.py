@@ -79,7 +79,7 @@ TICKER_FRAME_JSON = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("events", T.ArrayType(T.StructType([
         T.StructField("tickers", T.ArrayType(T.StructType([
-            T.StructField("product_id", T.StringType()),
+            T.StructField("product_id", T.VariantType()),
             T.StructField("price", T.StringType()),
         ]))),
     ]))),

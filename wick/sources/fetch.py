@@ -2,16 +2,17 @@
 
 Requests are spread over tasks and each task calls the transport once per
 request; every reply or failure becomes one landed response row, so nothing
-is lost and failed windows can be fetched again. The caller's transport owns
-the rate limit: it is shared by all tasks, so a per-task pause should divide
-the exchange's allowance by the number of concurrent tasks.
+is lost and failed windows can be fetched again. All tasks share the exchange's
+rate limit, so each pauses for as many request intervals as there are tasks.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -28,6 +29,10 @@ from wick.schemas import CANDLE_PAGES_SCHEMA
 Transport = Callable[[dict], tuple]
 
 
+#: Replies a task holds before it passes them on.
+REPLIES = 100
+
+
 def _iso(epoch: int) -> str:
     return datetime.fromtimestamp(epoch, tz=timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -35,10 +40,13 @@ def _iso(epoch: int) -> str:
 class HttpTransport:
     """GET ``{base_url}/products/{symbol}/candles?start=&end=&granularity=``.
 
-    ``pause`` seconds are slept after each request made by a task.
+    ``pause`` seconds are slept after each request made by a task, and
+    ``headers`` are sent with it.
     """
 
-    def __init__(self, base_url: str | None, timeout: float = 10.0, pause: float = 0.0):
+    def __init__(self, base_url: str | None, timeout: float = 10.0, pause: float = 0.0,
+                 headers: dict[str, str] | None = None):
+        self.headers = headers or {}
         self.base_url = base_url.rstrip("/") if base_url else None
         self.timeout = timeout
         self.pause = pause
@@ -46,17 +54,19 @@ class HttpTransport:
     def __call__(self, req: dict) -> tuple:
         if not self.base_url:
             return None, "network", None
-        url = (f"{self.base_url}/products/{req['symbol']}/candles?start={_iso(req['start_time'])}"
+        url = (f"{self.base_url}/products/{urllib.parse.quote(req['symbol'], safe='')}/candles?start={_iso(req['start_time'])}"
                f"&end={_iso(req['end_time'])}&granularity={req['granularity']}")
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as r:
+            request = urllib.request.Request(url, headers=self.headers)
+            with urllib.request.urlopen(request, timeout=self.timeout) as r:
                 return r.status, None, r.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
             return e.code, None, e.read().decode("utf-8", "replace")
         except TimeoutError:
             return None, "timeout", None
-        except (urllib.error.URLError, OSError):
-            return None, "network", None
+        except (OSError, http.client.HTTPException, ValueError) as e:
+            late = isinstance(getattr(e, "reason", None), TimeoutError)
+            return None, "timeout" if late else "network", None
         finally:
             if self.pause:
                 time.sleep(self.pause)
@@ -71,7 +81,7 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
     are ``id_base`` plus a unique id per request row.
     """
     if partitions:
-        requests = requests.repartition(partitions)
+        requests = requests.repartition(partitions, "job_id", "start_time")
     req = requests.select("job_id", "symbol", "granularity", "start_time", "end_time",
                           (F.lit(id_base) + F.monotonically_increasing_id()).alias("response_id"))
     arrow_schema = pa.schema([
@@ -81,7 +91,7 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
         ("error", pa.string()), ("body", pa.string())])
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, REPLIES) for b in batches for at in range(0, len(b), REPLIES)):
             rows = batch.to_pylist()
             out = {name: [] for name in arrow_schema.names}
             for r in rows:

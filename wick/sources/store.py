@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -89,7 +89,7 @@ class Staged:
         self.spark = spark
         self.path = f"{work_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
         df.write.parquet(self.path)
-        self.df = spark.read.parquet(self.path)
+        self.df = spark.read.schema(df.schema).parquet(self.path)
 
     def remove(self) -> None:
         sc = self.spark.sparkContext
@@ -112,19 +112,34 @@ def write_latest(copies: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def rewrite_partitions(spark: SparkSession, store: str, rows: DataFrame,
-                       work_root: str) -> None:
+                       work_root: str, keep_copies: bool = False) -> None:
     """Replace exactly the store partitions present in ``rows`` with ``rows``.
 
     ``rows`` is staged first; Spark's dynamic partition overwrite then writes
-    every new partition to a staging folder and swaps it in at job commit, so
-    readers see either the old or the new files of a partition. Copies of a
-    key in ``rows`` are resolved to the latest version.
+    every new partition to a staging folder and swaps it in at job commit. A
+    reader that lists a partition during its swap may find it missing and
+    should read again. Copies of a key in ``rows`` are resolved to the latest
+    version, unless ``keep_copies`` is set.
     """
     staged = Staged(_store_frame(rows), spark, work_root)
-    write_latest(staged.df, store, mode="overwrite")
+    write = write_candles if keep_copies else write_latest
+    write(staged.df, store, mode="overwrite")
     staged.remove()
 
 
+def _partition_filter(touched: DataFrame) -> Column:
+    """A literal filter on partition columns that holds for every touched partition.
+
+    It lets the store scan skip folders whatever join follows. Months and
+    granularities are few; symbols are as many as the exchange lists.
+    """
+    month = F.col("year") * 12 + F.col("month")
+    seen = touched.agg(F.collect_set("granularity"), F.collect_set("symbol"),
+                       F.min(month), F.max(month)).first()
+    return (F.col("granularity").isin(*seen[0]) & F.col("symbol").isin(*seen[1])
+            & month.between(F.lit(seen[2]), F.lit(seen[3])))
+
+
 def upsert_into_store(spark: SparkSession, store: str, incoming: DataFrame,
                       work_root: str) -> None:
     """Merge ``incoming`` candles into the store, newest version winning.
@@ -144,7 +159,10 @@ def upsert_into_store(spark: SparkSession, store: str, incoming: DataFrame,
         # Nothing is read from the store, so the rows go straight in.
         write_latest(inc, store, mode="overwrite")
         return
-    touched = inc.select(*STORE_PARTITIONS).distinct()
-    existing = existing.join(touched, list(STORE_PARTITIONS), "left_semi")
-    merged = existing.unionByName(inc.select(*existing.columns))
+    arrived = Staged(inc, spark, work_root)
+    touched = arrived.df.select(*STORE_PARTITIONS).distinct()
+    existing = existing.filter(_partition_filter(touched)).join(
+        touched, list(STORE_PARTITIONS), "left_semi")
+    merged = existing.unionByName(arrived.df.select(*existing.columns))
     rewrite_partitions(spark, store, merged, work_root)
+    arrived.remove()

@@ -92,100 +92,118 @@ def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame,
     return read_board(spark, board)
 
 
-def read_live_candles(spark: SparkSession, table: str) -> DataFrame:
-    """Live candles: per (symbol, time) the row of the latest batch."""
-    return _latest_rows(spark.read.parquet(f"{table}/log").drop("day"))
+#: Rows of the candle log: one batch's share of a minute, with the ordered keys
+#: of its first and last tick.
+_KEY = "struct<ts: timestamp, seq: bigint, event_pos: int, ticker_pos: int, p: double>"
+_LOG = (f"symbol string, time bigint, low double, high double, _open {_KEY}, _close {_KEY}, "
+        "ticks bigint, batch bigint, day date")
+_FINISHED = ("symbol string, granularity int, time bigint, low double, high double, open double, "
+             "close double, volume double, ticks bigint, batch bigint")
 
 
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    cols = ["granularity", "low", "high", "open", "close", "volume", "ticks"]
-    last = F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols]))
-    return (rows.groupBy("symbol", "time").agg(last.alias("_r"))
-            .select("symbol", F.col("_r.granularity").alias("granularity"), "time",
-                    *[F.col(f"_r.{c}").alias(c) for c in cols[1:]]))
+def partial_candles(ticks: DataFrame, granularity: int = 60) -> DataFrame:
+    """What a batch of ticks adds to each candle it touches."""
+    key = F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price").alias("p"))
+    t = F.unix_seconds("ts")
+    return (priced_ticks(ticks).groupBy("symbol", (t - F.pmod(t, F.lit(granularity))).alias("time"))
+            .agg(F.min("price").alias("low"), F.max("price").alias("high"),
+                 F.min(key).alias("_open"), F.max(key).alias("_close"),
+                 F.count(F.lit(1)).alias("ticks")))
+
+
+def merge_partials(rows: DataFrame, granularity: int = 60) -> DataFrame:
+    """Whole candles from partial ones, whatever the order their ticks came in."""
+    return (rows.groupBy("symbol", "time")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.min("_open").alias("_open"), F.max("_close").alias("_close"),
+                 F.sum("ticks").alias("ticks"))
+            .select("symbol", F.lit(granularity).alias("granularity"), "time", "low", "high",
+                    F.col("_open.p").alias("open"), F.col("_close.p").alias("close"),
+                    F.lit(None).cast("double").alias("volume"), "ticks"))
+
+
+def _log(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(_LOG).parquet(f"{table}/log")
+
+
+def read_live_candles(spark: SparkSession, table: str, granularity: int = 60) -> DataFrame:
+    """Live candles: every minute seen so far, merged from its batches."""
+    return merge_partials(_log(spark, table), granularity)
 
 
 def read_finished_candles(spark: SparkSession, table: str) -> DataFrame:
-    """The minutes already final: each written once, when it finished."""
-    return spark.read.parquet(f"{table}/finished").drop("batch")
+    """The minutes already published, each as its latest batch published it."""
+    rows = spark.read.schema(_FINISHED).parquet(f"{table}/finished")
+    names = [c for c in rows.columns if c not in ("symbol", "time", "batch")]
+    last = F.max(F.struct("batch", *names)).alias("_r")
+    return rows.groupBy("symbol", "time").agg(last).select(
+        *[c if c in ("symbol", "time") else F.col(f"_r.{c}").alias(c)
+          for c in rows.columns if c != "batch"])
 
 
 def _write_candle_batch(df: DataFrame, batch_id: int, table: str, granularity: int,
                         delay_seconds: int) -> None:
-    """Log the changed minutes of one batch and publish the newly finished ones.
+    """Log one batch's partial candles and publish the minutes it finishes.
 
     The horizon is the newest minute start seen so far minus the delay; a
-    minute is finished once its end is at or before the horizon. Each batch
-    records its horizon, so a replayed batch recomputes the same minutes.
+    minute is finished once its end is at or before the horizon. A finished
+    minute that a late tick changes is published again. Each batch records
+    its horizon, so a replayed batch recomputes the same minutes.
     """
     spark = df.sparkSession
     # The log is partitioned by the minute's UTC day, so publishing reads only
-    # the days between the previous and the new horizon.
+    # the days of the minutes it needs.
     (df.withColumn("day", F.to_date(F.timestamp_seconds("time")))
      .write.mode("overwrite").partitionBy("day").parquet(f"{table}/log/batch={batch_id}"))
-    now = df.agg(F.max("time")).first()[0]
+    log = _log(spark, table).filter(F.col("batch") <= batch_id)
+    changed = log.filter(F.col("batch") == batch_id).select("symbol", "time", "day")
+    now = changed.agg(F.max("time")).first()[0]
     try:
-        prev_seen, prev_upto = (spark.read.parquet(f"{table}/horizon")
-                                .filter(F.col("batch") < batch_id)
+        prev_seen, prev_upto = (spark.read.schema("seen bigint, upto bigint, batch bigint")
+                                .parquet(f"{table}/horizon").filter(F.col("batch") < batch_id)
                                 .agg(F.max("seen"), F.max("upto")).first())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         prev_seen, prev_upto = None, None
     seen = max((v for v in (prev_seen, now) if v is not None), default=None)
-    upto = None if seen is None else seen - delay_seconds
-    if upto is not None and (prev_upto is None or upto > prev_upto):
-        log = spark.read.parquet(f"{table}/log").filter(F.col("batch") <= batch_id)
+    upto = None if seen is None else max(seen - delay_seconds, prev_upto or 0)
+    if upto is not None:
         end = F.col("time") + granularity
-        log = log.filter(F.col("day") <= F.to_date(F.timestamp_seconds(F.lit(upto))))
+        due = log.filter((end <= upto) & (F.col("day") <= F.to_date(F.timestamp_seconds(F.lit(upto)))))
         if prev_upto is not None:
-            log = log.filter((end > prev_upto) & (F.col("day") >= F.to_date(
-                F.timestamp_seconds(F.lit(prev_upto - granularity)))))
-        (_latest_rows(log.filter(end <= upto)).withColumn("batch", F.lit(batch_id))
+            since = F.to_date(F.timestamp_seconds(F.lit(prev_upto - granularity)))
+            late = changed.filter(end <= prev_upto)
+            due = due.filter((end > prev_upto) & (F.col("day") >= since)).unionByName(
+                due.filter(end <= prev_upto).join(late, ["symbol", "time", "day"], "left_semi")
+                .select(*due.columns))
+        (merge_partials(due, granularity)
          .write.mode("overwrite").parquet(f"{table}/finished/batch={batch_id}"))
-    (spark.createDataFrame([(seen, upto if upto is not None else prev_upto)],
-                           "seen bigint, upto bigint")
+    (spark.createDataFrame([(seen, upto)], "seen bigint, upto bigint")
      .write.mode("overwrite").parquet(f"{table}/horizon/batch={batch_id}"))
 
 
-def live_candles(ticks: DataFrame, granularity: int = 60, delay: str = "10 minutes") -> DataFrame:
-    """Candles of a (streaming) tick DataFrame on an event-time window.
-
-    Ticks are grouped by symbol and a tumbling window of ``granularity``
-    seconds on ``ts``; the watermark ``delay`` bounds how late a tick may be
-    and lets Spark discard the state of finished windows.
-    """
-    key = F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price").alias("p"))
-    return (priced_ticks(ticks).withWatermark("ts", delay)
-            .groupBy("symbol", F.window("ts", f"{granularity} seconds").alias("w"))
-            .agg(F.min("price").alias("low"), F.max("price").alias("high"),
-                 F.min(key).alias("_open"), F.max(key).alias("_close"),
-                 F.count(F.lit(1)).alias("ticks"))
-            .select("symbol", F.lit(granularity).alias("granularity"),
-                    F.unix_seconds(F.col("w.start")).alias("time"), "low", "high",
-                    F.col("_open.p").alias("open"), F.col("_close.p").alias("close"),
-                    F.lit(None).cast("double").alias("volume"), "ticks"))
-
-
 def stream_live_candles(spark: SparkSession, frames_path: str, table: str, checkpoint: str,
                         granularity: int = 60, delay: str = "10 minutes",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Build candles from the ticker feed continuously.
 
-    The landing time ``ts`` never falls within a feed, so the watermark drops
-    nothing. Each micro-batch logs the minutes it changed under
-    ``log/batch=<id>`` and writes the minutes that finished with it (their
-    end at least ``delay`` behind the newest minute seen) to ``finished``,
-    each minute once. Returns every minute's newest row.
+    Frames may land in any order: each micro-batch logs its partial candles
+    under ``log/batch=<id>``, and minutes are merged from all batches, so no
+    tick is ever too late. Minutes whose end lies ``delay`` behind the newest
+    one seen are written to ``finished``. ``trigger`` is passed to the stream;
+    by default it ends once all landed files are read. Returns every minute.
     """
     delay_seconds = _seconds(delay)
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    agg = live_candles(parse_tickers(frames), granularity, delay)
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, i: _write_candle_batch(df, i, table, granularity, delay_seconds))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = (frames.writeStream
+         .foreachBatch(lambda df, i: _write_candle_batch(
+             partial_candles(parse_tickers(df), granularity), i, table, granularity, delay_seconds))
+         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+         .start())
     run_to_end(q)
-    return read_live_candles(spark, table)
+    return read_live_candles(spark, table, granularity)
 
 
 def _seconds(delay: str) -> int:

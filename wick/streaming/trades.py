@@ -2,9 +2,9 @@
 
 Each micro-batch keeps, per trade_id, its first delivery (least
 received_at), then drops trades already seen in earlier batches by an
-anti join with the table of seen trades. That table is partitioned by the
-UTC day of the trade time, which a redelivery of a trade shares, so a batch
-reads only the days it touches. Late trades may belong to any past minute,
+anti join with the table of seen trades. That table is partitioned by ranges
+of trade_id, so a batch reads only the ranges it touches, and a redelivery is
+known whatever time it gives. Late trades may belong to any past minute,
 so minute state is not held in memory: each batch combines its new trades
 into the candle table, rewriting only the day partitions it touches. Rows
 of both tables carry the batch that wrote them, so a replayed batch is not
@@ -22,6 +22,13 @@ from wick.schemas import TRADE_PRINTS_SCHEMA
 from wick.sources.store import Staged
 from wick.streaming.sources import landed_stream, run_to_end
 
+#: Trade ids in one partition of the seen trades, which bounds a write task.
+IDS_PER_RANGE = 500_000
+_SEEN = ("trade_id bigint, symbol string, ts timestamp, price double, size double, side string, "
+         "received_at timestamp, id_range bigint, batch bigint")
+_KEY = "struct<ts: timestamp, trade_id: bigint, p: double>"
+_CANDLES = (f"symbol string, time bigint, low double, high double, _open {_KEY}, _close {_KEY}, "
+            "volume double, trades bigint, batch bigint, day date")
 _ROW = ["symbol", "time", "day", "low", "high", "_open", "_close", "volume", "trades", "batch"]
 
 
@@ -49,19 +56,19 @@ def new_trades(deliveries: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """First deliveries of trades not seen before, recorded in ``seen``."""
     spark = deliveries.sparkSession
     first = (dedupe_trades(deliveries).drop("deliveries")
-             .withColumn("day", F.to_date("ts")))
+             .withColumn("id_range", F.floor(F.col("trade_id") / IDS_PER_RANGE).cast("bigint")))
     try:
-        earlier = (spark.read.parquet(seen).filter(F.col("batch") < batch_id)
-                   .join(first.select("day").distinct(), "day", "left_semi")
-                   .select("trade_id", "day"))
-        fresh = first.join(earlier, ["trade_id", "day"], "left_anti")
+        earlier = (spark.read.schema(_SEEN).parquet(seen).filter(F.col("batch") < batch_id)
+                   .join(first.select("id_range").distinct(), "id_range", "left_semi")
+                   .select("trade_id"))
+        fresh = first.join(earlier, "trade_id", "left_anti")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         fresh = first
     (fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
-     .repartition("day").write.mode("overwrite").partitionBy("day", "batch").parquet(seen))
-    return spark.read.parquet(seen).filter(F.col("batch") == batch_id)
+     .repartition("id_range").write.mode("overwrite").partitionBy("id_range", "batch").parquet(seen))
+    return spark.read.schema(_SEEN).parquet(seen).filter(F.col("batch") == batch_id)
 
 
 def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_root: str,
@@ -74,7 +81,7 @@ def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_roo
     partial_staged = Staged(partial, spark, f"{work_root}/partial-{batch_id}")
     partial = partial_staged.df
     try:
-        existing = spark.read.parquet(table).join(partial.select("day").distinct(), "day",
+        existing = spark.read.schema(_CANDLES).parquet(table).join(partial.select("day").distinct(), "day",
                                                   "left_semi")
         keys = existing.select("symbol", "time", F.col("batch").alias("_applied"))
         # A key already changed by this batch (a replay) keeps its stored row.
@@ -93,7 +100,7 @@ def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_roo
 
 
 def read_trade_candles(spark: SparkSession, table: str, granularity: int = 60) -> DataFrame:
-    rows = spark.read.parquet(table)
+    rows = spark.read.schema(_CANDLES).parquet(table)
     return rows.select("symbol", F.lit(granularity).alias("granularity"), "time", "low", "high",
                        F.col("_open.p").alias("open"), F.col("_close.p").alias("close"),
                        "volume", "trades")
