@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wick.llm.components import merge, relabel
+from wick.llm.text import free_name
 from wick.session import staged
 from wick.sources.tables import read_table
 
@@ -238,6 +239,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          percent: int = 75) -> DataFrame:
     """``docs`` without those that are not the first of their near-duplicate group."""
     groups = near_duplicate_groups(docs, id_col, text_col, percent)
+    other = free_name(docs, "other_id")
     extra = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("extra_id")).distinct()
-    return docs.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti")
+        F.col(id_col).alias(other)).distinct()
+    return docs.join(extra, F.col(id_col) == F.col(other), "left_anti")
