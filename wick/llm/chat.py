@@ -71,6 +71,8 @@ def choose_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             .where(F.col("nth") <= per_tree))
     path = best.select("tree", F.col("id").alias("leaf"), "id")
     for jump in reversed(jumps):
+        # Written each time, as every round reads the rows of the last one twice.
+        path = staged(path, "path")
         path = path.unionByName(path.join(jump, ["tree", "id"]).select(
             "tree", "leaf", F.col("up").alias("id")))
     return path.join(rooted, ["tree", "id"]).select("tree", "leaf", "id", "depth")
