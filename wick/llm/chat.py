@@ -53,13 +53,13 @@ def choose_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         above = nodes.select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
                              F.col("gain").alias("more"), F.col("depth").alias("further"))
         # A pointer that leads nowhere ends here; the others jump twice as far.
-        reached = nodes.join(above, ["tree", "up"], "left")
+        reached = nodes.where("up is not null").join(above, ["tree", "up"], "left")
         found = F.col("further").isNotNull()
         jumps.append(reached.where(found).select("tree", "id", "up"))
-        nodes = staged(reached.select(
+        nodes = staged(nodes.where("up is null").unionByName(reached.select(
             "tree", "id", F.col("next").alias("up"),
             (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "tree")
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))), "tree")
         pending = nodes.where(F.col("up").isNotNull()).count()
         if pending in (0, open_before):
             break
