@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
 
 TABLES = ("pair_lines", "backfill_jobs", "candle_pages", "ticker_frames", "trade_prints",
-          "candle_store")
+          "candle_store", "store_files")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,6 +24,9 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
+        if s.dtype == object and len(s.dropna()) and s.dropna().map(
+                lambda v: type(v) is datetime.date).all():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

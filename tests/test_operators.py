@@ -229,7 +229,7 @@ def test_iso_dates(spark):
 
 
 def test_monthly_store_with_mixed_types(spark, scratch):
-    root = f"{scratch}/legacy"
+    root = f"{scratch}/_arch/legacy"
     base = [(1706745540, 99.0, 102.0, 100.0, 101.0, 4.0)]
     spark.createDataFrame(base, "time bigint, low double, high double, open double, close double, "
                                 "volume double").withColumn(

@@ -82,6 +82,18 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     assert got.filter(F.col("close") != F.col("want")).count() == 0
 
 
+def test_rebuild_clears_a_month_without_landed_candles(spark, scratch):
+    store = f"{scratch}/s"
+    # Made up for the test: no page was ever landed for this symbol.
+    write_candles(spark.createDataFrame(
+        [("GONE-USD", 60, 1709251200, 1.0, 2.0, 1.0, 2.0, 3.0),
+         ("GONE-USD", 60, 1711929600, 1.0, 2.0, 1.0, 2.0, 3.0)],
+        "symbol string, granularity int, time bigint, low double, high double, open double, "
+        "close double, volume double"), store)
+    assert pages.rebuild_store_month(spark, SF, symbol="GONE-USD", store=store).count() == 0
+    assert [r.time for r in read_candles(spark, store).collect()] == [1711929600]
+
+
 def test_rebuild_month_touches_only_that_partition(spark, scratch):
     store = f"{scratch}/s"
     write_candles(common.candle_set(spark, SF), store)
@@ -89,6 +101,7 @@ def test_rebuild_month_touches_only_that_partition(spark, scratch):
     rows = pages.rebuild_store_month(spark, SF, store=store)
     after = snapshot(store)
     touched = {d for d in after if before.get(d) != after[d]}
+    assert len(touched) == 1
     assert all("symbol=KRN-USD" in d and "month=3" in d and "granularity=60" in d for d in touched)
     assert set(after) == set(before)
     assert rows.count() > 0

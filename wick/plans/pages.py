@@ -131,8 +131,11 @@ def rebuild_store_month(spark: SparkSession, data_dir: str, symbol: str = "KRN-U
     d = d.filter((F.col("time") >= lo) & (F.col("time") < hi))
     work = new_work_dir(spark, "rebuild")
     store = store or f"{work}/store"
-    from wick.sources.store import rewrite_partitions
+    from wick.sources.store import clear_partition, rewrite_partitions
     rewrite_partitions(spark, store, d, f"{work}/staging")
+    if d.isEmpty():
+        # An overwrite by partition leaves a month without new rows as it was.
+        clear_partition(spark, store, granularity, symbol, year, mon)
     return (read_candles(spark, store)
             .filter((F.col("symbol") == symbol) & (F.col("granularity") == granularity)
                     & (F.col("year") == year) & (F.col("month") == mon))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,20 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str, root: str = "data",
     return read_candles(spark, store).select(*_C)
 
 
+def import_legacy_files(spark: SparkSession, legacy_dir: str, roots: list[str],
+                        store: str) -> DataFrame:
+    """Import the month files of all ``roots`` below ``legacy_dir`` into ``store``.
+
+    Each series keeps one row per time, the greatest path winning, so importing
+    again changes nothing. Only the partitions that receive rows are rewritten.
+    """
+    common.session(spark)
+    rows = reduce(DataFrame.unionByName,
+                  [legacy.read_monthly_store(spark, legacy_dir, root) for root in roots])
+    write_candles(legacy.every_root(rows), store, mode="overwrite")
+    return read_candles(spark, store).select(*_C)
+
+
 def upsert_candles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge landed page candles into the migrated legacy store.
 

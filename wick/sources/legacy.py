@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Granularity of each legacy root folder.
-ROOT_GRANULARITY = {"data": 60, "hourly": 3600, "daily": 86400}
+ROOT_GRANULARITY = {"data": 60, "hourly": 3600, "daily": 86400, "_arch": 86400}
 
 _VALUES = ("low", "high", "open", "close", "volume")
 
@@ -47,6 +47,23 @@ def migrate(rows: DataFrame, root: str, granularity: int | None = None) -> DataF
                       *_VALUES, F.timestamp_seconds("time").alias("timestamp"))
 
 
+def every_root(rows: DataFrame) -> DataFrame:
+    """Legacy rows of all known roots in the candle schema, one per series and time.
+
+    Roots of one granularity form one series; the greatest path wins.
+    """
+    values = F.max(F.struct("path", *[F.col(c).cast("double").alias(c)
+                                      for c in ("volume", "close", "low", "high", "open")]))
+    parts = F.split(F.col("path"), "/")
+    known = F.create_map(*[F.lit(x) for pair in ROOT_GRANULARITY.items() for x in pair])
+    keyed = rows.select(parts[1].alias("symbol"), known[parts[0]].alias("granularity"),
+                        F.col("time").cast("bigint").alias("time"), "path", *_VALUES)
+    return (keyed.filter(F.col("granularity").isNotNull())
+            .groupBy("symbol", "granularity", "time").agg(values.alias("_b"))
+            .select("symbol", "granularity", "time", *[F.col(f"_b.{c}").alias(c) for c in _VALUES],
+                    F.timestamp_seconds("time").alias("timestamp")))
+
+
 def misfiled(rows: DataFrame) -> DataFrame:
     """Rows filed under a month other than the UTC month of their time."""
     parts = F.split(F.col("path"), "/")
@@ -80,33 +97,35 @@ def _footer_types(paths):
         yield batch.assign(types=sigs)
 
 
-def file_schema_groups(spark: SparkSession, folder: str) -> list[tuple[str, list[str]]]:
-    """Group the Parquet files below ``folder`` by the types of their columns.
+def file_schema_groups(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The month files below ``folder``, grouped by the types of their columns.
 
     Files are listed without reading their contents, and footers are read
     by the executors, so only one row per file reaches the driver, as in
-    any file listing. Folders starting with ``_`` or ``.`` are skipped.
+    any file listing. Only files that lie directly in a month folder count:
+    transaction logs lie one folder deeper.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(folder).select("path")
-               .filter(~F.col("path").rlike(r"/[_.][^/]*/")))
-    typed = listing.mapInPandas(_footer_types, "path string, types string")
-    groups = typed.groupBy("types").agg(F.sort_array(F.collect_list("path")).alias("files"))
-    return [(r["types"], list(r["files"])) for r in groups.collect()]
+               .filter(F.col("path").rlike(r"/[0-9]{4}/[0-9]{2}\.parquet/[^/]+$")))
+    groups: dict[str, list[str]] = {}
+    for row in listing.mapInPandas(_footer_types, "path string, types string").collect():
+        groups.setdefault(row.types, []).append(row.path)
+    return groups
 
 
 def read_monthly_store(spark: SparkSession, store_dir: str, root: str) -> DataFrame:
     """Read the files of one root folder into rows with a store-relative path.
 
-    Every month folder below ``store_dir/root`` is read; folders whose names
-    start with ``_`` or ``.`` (transaction logs) are skipped. Files may store
+    Every month folder below ``store_dir/root`` is read, without the transaction
+    logs in it; the names of ``store_dir`` and ``root`` are free. Files may store
     the numeric columns as integers or doubles, and Spark cannot read both
     under one schema, so each group of files with the same types is read on
     its own, cast to double, and the groups are unioned.
     """
     base = f"{store_dir.rstrip('/')}/{root}"
     out = None
-    for _, files in file_schema_groups(spark, base):
+    for files in file_schema_groups(spark, base).values():
         part = (spark.read.parquet(*files)
                 .select(F.col("_metadata.file_path").alias("_file"),
                         *[F.col(x.name).cast(x.dataType).alias(x.name)

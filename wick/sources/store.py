@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from wick.schemas import CANDLE_STORE_SCHEMA, STORE_PARTITIONS
 
@@ -127,6 +128,14 @@ def rewrite_partitions(spark: SparkSession, store: str, rows: DataFrame,
     staged.remove()
 
 
+def clear_partition(spark: SparkSession, store: str, granularity: int, symbol: str, year: int,
+                    month: int) -> None:
+    """Overwrite one store partition with no rows."""
+    fields = [f for f in CANDLE_STORE_SCHEMA.fields if f.name not in STORE_PARTITIONS]
+    spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(
+        f"{store}/granularity={granularity}/symbol={symbol}/year={year}/month={month}")
+
+
 def _partition_filter(touched: DataFrame) -> Column:
     """A literal filter on partition columns that holds for every touched partition.
 
