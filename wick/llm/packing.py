@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from zlib import crc32
@@ -28,14 +29,17 @@ from wick.sources.tables import read_table
 WINDOW, END_ID = 2048, 1
 #: Tails per inverted index, and the usual BM25 constants.
 SHARD, K1, B = 1024, 1.2, 0.75
-#: Words whose tokens a worker remembers.
-REMEMBERED = 500_000
+#: Words, and parts of words, whose tokens a worker remembers.
+REMEMBERED = 1_000_000
 
 #: White space beyond ASCII blanks, on which tokenizers and Python may differ.
 _ODD_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-#: How the word tokenizer splits a lower-case Latin-1 word.
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
+#: Anything but blanks and printable Latin-1.
+_UNUSUAL = re.compile("[^\t-\r -~\xa1-\xff]")
+#: How the word tokenizer splits lower-case Latin-1 text.
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]"
+                    r"|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
 class Remembered(dict):
@@ -53,7 +57,7 @@ class Remembered(dict):
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words.
 
-    Ids are looked up word by word, so frequent words are tokenized once per
+    Ids are looked up part by part, so frequent words are tokenized once per
     worker. Equal to encoding the whole text without special tokens.
     """
 
@@ -63,34 +67,35 @@ class WordEncoder:
         self.model = self.tokenizer.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
+        self.parts = Remembered(self._part)
         self.words = Remembered(self._word)
-        self.parts: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            found = self.model.tokenize(part.translate(self.bytes_as_text))
-            ids = self.parts[part] = np.array([t.id for t in found], "<u4").tobytes()
-        return ids
+        found = self.model.tokenize(part.translate(self.bytes_as_text))
+        return array("I", [token.id for token in found]).tobytes()
+
+    def _usual(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, _PARTS.findall(text.lower())))
 
     def _word(self, word: str) -> bytes:
-        if max(word) > "\xff" or min(word) < "!" or "\x7f" in word:
-            return self._whole(word)
-        return b"".join(map(self._part, _PARTS.findall(word.lower())))
+        return self._whole(word) if _UNUSUAL.search(word) else self._usual(word)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``; none for a null text."""
         text = text or ""
-        if any(space in text for space in _ODD_SPACE):
-            return np.frombuffer(self._whole(text), "<u4")
-        if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
-            self.words.clear()
+        if len(self.parts) + len(self.words) > REMEMBERED:
             self.parts.clear()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), "<u4")
+            self.words.clear()
+        if not _UNUSUAL.search(text):
+            ids = self._usual(text)
+        elif any(space in text for space in _ODD_SPACE):
+            ids = self._whole(text)
+        else:
+            ids = b"".join(map(self.words.__getitem__, text.split()))
+        return np.frombuffer(ids, np.uint32)
 
 
 _encoders: dict[int, WordEncoder] = {}
