@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from wick.plans.collect import backfill
+from wick.schemas import CANDLE_PAGES_SCHEMA
 from wick.sources.store import read_candles
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,10 +86,50 @@ def test_backfill_until_current_retries_until_complete(spark, scratch):
         "end_time bigint, fetched_at timestamp, status int, error string, body string"
     ).write.parquet(f"{data}/candle_pages.parquet")
     transport = FlakyExchange(1707523200 + 600 * 60, f"{scratch}/flaked")
-    store = backfill_until_current(spark, data, transport=transport,
+    store = backfill_until_current(spark, data, as_of="2024-02-11", transport=transport,
                                    work=f"{scratch}/work")
     times = [r.time for r in store.filter(F.col("symbol") == "AAA-USD").orderBy("time").collect()]
     assert times == list(range(1707523200, 1707609601, 60))
     landed = spark.read.parquet(f"{scratch}/work/responses")
     assert landed.filter("error = 'timeout'").count() == 1
     assert landed.filter("symbol = 'NOPE-USD' AND status = 404").count() == 1
+
+
+class YoungExchange(MadeUpExchange):
+    """Made up for the test: candles exist from one moment on, before it pages are empty."""
+
+    def __init__(self, first: int):
+        self.first = first
+
+    def __call__(self, req: dict) -> tuple:
+        status, error, body = super().__call__(req)
+        if status == 200:
+            kept = [c for c in json.loads(body) if c[0] + req["granularity"] > self.first]
+            body = json.dumps(kept)
+        return status, error, body
+
+
+def test_backfill_until_current_covers_listed_symbols_without_a_job(spark, scratch):
+    import datetime as dt
+    from wick.plans.collect import backfill_until_current
+    data, day = f"{scratch}/landed", 1707523200
+    submitted = dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, "AAA-USD"), (2, "CCC-USD"), (3, "NOPE-USD")],
+                          "line_no bigint, line string").write.parquet(f"{data}/pair_lines.parquet")
+    spark.createDataFrame(
+        [(10, "AAA-USD", "2024-02-10", "2024-02-10T05:00", 3600, "data", submitted)],
+        "job_id bigint, pair string, start_date string, end_date string, granularity int, "
+        "store_dir string, submitted_at timestamp").write.parquet(f"{data}/backfill_jobs.parquet")
+    spark.createDataFrame([], CANDLE_PAGES_SCHEMA).write.parquet(f"{data}/candle_pages.parquet")
+    store = backfill_until_current(spark, data, as_of="2024-02-11T06:00:00Z",
+                                   transport=YoungExchange(day), work=f"{scratch}/work")
+    got = {}
+    for row in store.select("symbol", "granularity", "time").collect():
+        got.setdefault((row.symbol, row.granularity), []).append(row.time)
+    end = day + 30 * 3600
+    assert {k: sorted(v) for k, v in got.items()} == {
+        ("AAA-USD", 3600): list(range(day, end + 1, 3600)),
+        ("CCC-USD", 60): list(range(day, end + 1, 60))}
+    landed = spark.read.parquet(f"{scratch}/work/responses")
+    assert landed.filter("symbol = 'CCC-USD'").agg(F.min("start_time")).first()[0] == day
+    assert landed.filter("symbol = 'NOPE-USD'").isEmpty()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wick.functions.timeparse import iso_epoch_seconds
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.operators.planning import plan_requests as plan_op
-from wick.operators.responses import classify_responses, decode_candles, retry_requests
+from wick.operators.progress import REQUEST, request_states
+from wick.operators.responses import classify_responses, decode_candles, ingest_report
 from wick.plans import common
-from wick.schemas import RETRYABLE_OUTCOMES
+from wick.schemas import (CANDLE_PAGES_SCHEMA, DEFAULT_GRANULARITY, DEFAULT_START,
+                          RETRYABLE_OUTCOMES)
 from wick.session import new_work_dir
 from wick.sources.fetch import HttpTransport, Transport, fetch_pages as fetch_op
 from wick.sources.store import read_candles, upsert_into_store
@@ -56,55 +57,108 @@ def fetch_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     return spark.read.parquet(landed)
 
 
+class _Rounds:
+    """Rounds of resume, fetch and ingest in one work folder.
+
+    ``answers`` holds one small row per response, so a round never parses the
+    bodies of earlier ones again.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, transport: Transport):
+        self.spark, self.work, self.transport = spark, work, transport
+        self.answers, self.store, self.number = f"{work}/answers", f"{work}/store", 0
+
+    def ingest(self, responses: DataFrame, stored: bool = True) -> DataFrame:
+        """Note the outcome of every response and, if ``stored``, keep its candles."""
+        answers = classify_responses(responses).select(
+            *REQUEST, "symbol", "response_id", "fetched_at", "outcome")
+        answers.write.mode("append").parquet(self.answers)
+        if stored:
+            upsert_into_store(self.spark, self.store, decode_candles(responses),
+                              f"{self.work}/staging-{self.number}")
+        return answers
+
+    def known(self) -> DataFrame:
+        return self.spark.read.parquet(self.answers)
+
+    def finish(self, ranges: DataFrame, landed: str, stored: bool = True) -> bool:
+        """Fetch the pages of ``ranges`` until none is pending or a round settles none.
+
+        Returns False if the exchange settled no request though some were pending.
+        """
+        planned, settled_any = plan_op(ranges), False
+        while True:
+            states = request_states(planned, self.known())
+            pending = states.filter(F.col("outcome").isNull()
+                                    | F.col("outcome").isin(*RETRYABLE_OUTCOMES)).checkpoint()
+            if pending.isEmpty():
+                return True
+            self.number += 1
+            next_id = (self.known().agg(F.max("response_id")).first()[0] or 0) + 1
+            path = f"{self.work}/{landed}/round={self.number}"
+            fetch_op(pending, self.transport, fetch_tasks(self.spark), next_id).write.parquet(path)
+            answers = self.ingest(self.spark.read.parquet(path), stored)
+            if answers.filter(~F.col("outcome").isin(*RETRYABLE_OUTCOMES)).isEmpty():
+                return settled_any
+            settled_any = True
+
+
 def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            transport: Transport | None = None,
                            work: str | None = None) -> DataFrame:
-    """Backfill listed symbols to ``as_of`` in rounds of resume, fetch and ingest.
-
-    Starting from the landed pages, each round lists the planned requests of
-    valid jobs for listed symbols that have no response yet, plus those whose
-    latest response is a retryable failure, fetches them, lands the replies
-    beside the earlier ones and upserts their candles into the store. It
-    stops when no request is pending (every series reached ``as_of`` or only
-    non-retryable outcomes remain), or when a whole round brought nothing but
-    retryable failures. Returns the store.
+    """Backfill every listed symbol to ``as_of`` in rounds of resume, fetch and ingest.
+
+    Starts from the landed pages and works in three steps, each in rounds until
+    no request is pending or a round brings nothing but retryable failures:
+
+    1. the pages that valid jobs for listed symbols ask for;
+    2. daily pages for listed symbols without a job, to find their first data;
+    3. the rest of each series up to ``as_of``, from the end of its last job or,
+       without a job, in minutes from its first data. Symbols that the exchange
+       does not know are left out.
+
+    A step that the exchange answers not at all ends the work; the next call
+    takes it up again. Replies are kept in ``work``. Returns the store.
     """
     transport = transport or exchange_transport(spark)
     work = work or new_work_dir(common.session(spark), "until-current")
-    landed_path, store = f"{work}/responses", f"{work}/store"
-    common.pages(spark, data_dir).write.mode("overwrite").parquet(landed_path)
+    rounds = _Rounds(spark, work, transport)
+    rounds.ingest(common.pages(spark, data_dir))
     listed = common.pair_symbols(spark, data_dir).select("symbol")
-    ranges = select_symbols(common.job_ranges(spark, data_dir, as_of), listed)
-    planned = plan_op(ranges)
-    keys = ["job_id", "symbol", "granularity", "start_time", "end_time"]
-    landed = spark.read.parquet(landed_path)
-    upsert_into_store(spark, store, decode_candles(classify_responses(landed)),
-                      f"{work}/staging-0")
-    for n in itertools.count(1):
-        landed = spark.read.parquet(landed_path)
-        unlanded = planned.join(landed.select("job_id", "start_time", "end_time").distinct(),
-                                ["job_id", "start_time", "end_time"], "left_anti")
-        retry = retry_requests(classify_responses(landed)).join(
-            planned.select("job_id", "start_time", "end_time"),
-            ["job_id", "start_time", "end_time"], "left_semi")
-        pending = unlanded.select(*keys).unionByName(retry.select(*keys))
-        pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
-        next_id = landed.agg(F.max("response_id")).first()[0] or 0
-        fetched = fetch_op(pending, transport, fetch_tasks(spark), next_id + 1)
-        round_path = f"{work}/round-{n}"
-        fetched.write.mode("overwrite").parquet(round_path)
-        new = spark.read.parquet(round_path)
-        new.write.mode("append").parquet(landed_path)
-        upsert_into_store(spark, store, decode_candles(classify_responses(new)),
-                          f"{work}/staging-{n}")
-        if classify_responses(new).filter(~F.col("outcome").isin(*RETRYABLE_OUTCOMES)).isEmpty():
-            break
-    return read_candles(spark, store).select(
+    jobs = select_symbols(common.job_ranges(spark, data_dir, as_of), listed)
+    if rounds.finish(jobs, "responses"):
+        _extend_to(rounds, listed, jobs, as_of)
+    return read_candles(spark, rounds.store).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp")
 
 
+def _extend_to(rounds: _Rounds, listed: DataFrame, jobs: DataFrame, as_of: str) -> None:
+    """Carry every listed series on from its last job, or its first data, to ``as_of``."""
+    end = iso_epoch_seconds(F.lit(as_of)).alias("end_time")
+
+    def series(start: Column) -> list[Column]:
+        # Ids below zero cannot meet those of submitted jobs.
+        job_id = -F.abs(F.xxhash64("symbol", "granularity", start) % (1 << 62)) - 1
+        return [job_id.alias("job_id"), "symbol", "granularity", start.alias("start_time"), end]
+
+    new = listed.join(jobs, "symbol", "left_anti").withColumn("granularity", F.lit(86400))
+    probes = new.select(*series(iso_epoch_seconds(F.lit(DEFAULT_START))))
+    if not rounds.finish(probes, "probes", stored=False):
+        return
+    starts = (jobs.groupBy("symbol", "granularity")
+              .agg((F.max("end_time") + 1).alias("start")))
+    if not probes.isEmpty():
+        found = rounds.spark.read.schema(CANDLE_PAGES_SCHEMA).parquet(f"{rounds.work}/probes")
+        starts = starts.unionByName(
+            decode_candles(found).groupBy("symbol").agg(F.min("time").alias("start"))
+            .withColumn("granularity", F.lit(DEFAULT_GRANULARITY)))
+    unknown = (rounds.known().groupBy("symbol")
+               .agg(F.bool_and(F.col("outcome") == "not_found").alias("unknown"))
+               .filter("unknown"))
+    rest = starts.join(unknown, "symbol", "left_anti").select(*series(F.col("start")))
+    rounds.finish(rest, "responses")
+
+
 def backfill(spark: SparkSession, symbols: DataFrame, start: str, end: str | None,
              granularity: int, transport: Transport, store: str, work: str,
              as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -116,9 +170,6 @@ def backfill(spark: SparkSession, symbols: DataFrame, start: str, end: str | Non
     outcome, and their candles upserted into the store. Returns the ingest
     report. Failed pages stay in the landed table for a later retry.
     """
-    from wick.functions.timeparse import iso_epoch_seconds
-    from wick.operators.responses import ingest_report
-
     common.session(spark)
     as_of_s = iso_epoch_seconds(F.lit(as_of))
     end_s = as_of_s if end is None else F.least(iso_epoch_seconds(F.lit(end)), as_of_s)
