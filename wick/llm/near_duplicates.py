@@ -5,7 +5,8 @@ sorted in many column orders; in each, the neighbours that share the longest
 prefix are candidates. Where texts are sparse a short common prefix is enough,
 in crowded regions the nearest neighbours share a deeper one, so the depth
 adapts by itself. Crowded regions are searched again in fresh orders until
-nothing new is found. Every candidate is confirmed on the full shingle sets.
+nothing new is found; what is crowded even then is joined exactly on each text's
+rarest shingles. Every candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wick.llm.components import merge, relabel
@@ -34,6 +35,8 @@ ORDERS, DEPTH = 40, 4
 NEIGHBOURS = 8
 #: Rounds that check one candidate per component before all that remain.
 CONTRACTIONS = 3
+#: Bits of a shingle that choose its counter, when rare ones are told from common.
+COUNTER_BITS = 18
 
 _rng = np.random.default_rng(7)
 _PLACES = _rng.integers(1, 2 ** 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,6 +94,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle set of every (id, text), some hundred rows at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            found = [shingle_set(text.as_py()).astype("<u8").tobytes() for text in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())],
+                                             ["id", "shingles"])
+
+
 def _orders(seed: int):
     """Rows of each signature in every order: its first columns, then deeper ones."""
     rng = np.random.default_rng(seed)
@@ -115,7 +128,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near neighbours in sorted order that share the prefix.
 
     A pair of an id with itself marks a crowded place: more texts share the
-    prefix than were looked at.
+    prefix than were looked at, before or after this one. The rows at both ends
+    of a task count as crowded, as their neighbours may lie in the next one.
     """
     carried = None
     for batch in batches:
@@ -130,11 +144,88 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             now = now[(tree[now] == tree[now - back]) & (prefix[now] == prefix[now - back])]
             pairs.append(np.stack([ids[now - back], ids[now]]))
             if back == NEIGHBOURS:
-                pairs.append(np.stack([ids[now], ids[now]]))
+                pairs += [np.stack([ids[at], ids[at]]) for at in (now, now - back)]
+        if not carried:
+            pairs.append(np.stack([ids[:NEIGHBOURS]] * 2))
         found = np.concatenate(pairs, axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=0)), pa.array(found.max(axis=0))],
                                          ["a", "b"])
         carried = [column[-NEIGHBOURS:] for column in rows]
+    if carried:
+        yield pa.RecordBatch.from_arrays([pa.array(carried[2])] * 2, ["a", "b"])
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall to each counter, summed over the task."""
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), "<u8")
+        counts += np.bincount(_counters(shingles), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+RARE = "shingle long, id long, component long, size long, reach long"
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The shingles of each text of which a linked text must share one.
+
+    Shingles are taken in one order for all texts, the rarest first. If two
+    texts share none before this one, they share at most what follows it;
+    ``reach`` is the largest size of a text that this is still enough for.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in RARE.split(", ")]
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                parts = []
+                for row in batch.slice(at, 500).to_pylist():
+                    found = np.frombuffer(row["shingles"], "<u8")
+                    size = len(found)
+                    first = size - np.arange(size + 1 - -(-percent * size // 100))
+                    chosen = found[np.lexsort((found, counts[_counters(found)]))[:len(first)]]
+                    parts.append((chosen.view("<i8"), *(np.full(len(first), n) for n in (
+                        row["id"], row["component"], size)), (100 + percent) * first // percent - size))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names)
+    return choose
+
+
+def _exact_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts in different components that can be linked.
+
+    ``sets`` holds id, component and shingles. Rare shingles that only one
+    component holds make no pairs; of the others, the largest component of each
+    is never paired with itself. Sizes are matched in bands, so that texts that
+    share much, but too little for their sizes, do not meet.
+    """
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    table = sets.select("shingles").mapInArrow(_count, "counter long, n long")         .groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    rare = staged(sets.mapInArrow(_rarest(counts, percent), RARE), "rare")
+    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))         .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"),
+                                F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = staged(rare.join(held, "shingle").select(
+        *rare.columns, (F.col("component") == F.col("largest")).alias("inner")), "shared")
+
+    def band(size: str) -> Column:
+        return F.floor(F.log(size) * 20)
+
+    longer = shared.select("shingle", "inner", band("size").alias("band"), F.col("id").alias("other"),
+                           F.col("component").alias("b"), F.col("size").alias("other_size"),
+                           F.col("reach").alias("other_reach"))
+    shorter = shared.where("reach >= size").withColumn(
+        "band", F.explode(F.sequence(band("size"), band("reach")))).withColumn(
+        "inner", F.explode(F.when(F.col("inner"), F.array(F.lit(False)))
+                           .otherwise(F.array(F.lit(False), F.lit(True)))))
+    return shorter.join(longer, ["shingle", "inner", "band"]).where(
+        "component != b and other_size between size and reach and size <= other_reach").select(
+        F.col("component").alias("a"), "b", F.col("id").alias("ia"), F.col("other").alias("ib")).distinct()
 
 
 def _confirm(percent: int):
@@ -183,9 +274,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         before = labels
         labels = _link(docs, id_col, text_col, known, labels, percent)
         crowded = found.where("a = b").select(F.col("a").alias("id"))
-        if crowded.isEmpty() or (seed and labels is before):
+        if crowded.isEmpty():
+            break
+        active = active.join(crowded, "id", "left_semi")
+        if seed and labels is before:
+            sets = _shingles(docs, id_col, text_col, active.select("id"))
+            sets = sets.withColumn("component", F.col("id")) if labels is None else sets.join(
+                labels, "id", "left").withColumn("component", F.coalesce("up", "id"))
+            pairs = _exact_pairs(sets.select("id", "component", "shingles"), percent)
+            labels = _link(docs, id_col, text_col, pairs, labels, percent)
             break
-        active, seed = active.join(crowded, "id", "left_semi"), seed + 1
+        seed += 1
     if labels is None:
         labels = spark.createDataFrame([], "id long, up long")
     first = classes.select("digest", F.col("id").alias("first"))
@@ -195,6 +294,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def _shingles(docs: DataFrame, id_col: str, text_col: str, ids: DataFrame) -> DataFrame:
+    """id and shingle set of the texts named by ``ids``, one for each id."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return staged(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+                  .dropDuplicates(["id"]), "sets")
+
+
 def _link(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
           labels: DataFrame | None, percent: int) -> DataFrame | None:
     """``labels`` after confirming candidate ``pairs`` between components.
@@ -204,11 +310,8 @@ def _link(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
     cheaply; what still lies between components is then checked in full.
     """
     pairs = staged(pairs, "between")
-    ids = pairs.select(F.explode(F.array("ia", "ib")).alias("wanted")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("wanted"), F.col(text_col).alias("text"))
-    sets = staged(texts.join(ids, "wanted", "left_semi").select(F.col("wanted").alias("id"), "text")
-                  .mapInArrow(_describe, DESCRIBED).select("id", "shingles")
-                  .dropDuplicates(["id"]), "sets")
+    sets = _shingles(docs, id_col, text_col,
+                     pairs.select(F.explode(F.array("ia", "ib")).alias("id")).distinct())
     for turn in range(CONTRACTIONS + 1):
         if pairs.isEmpty():
             break
