@@ -80,3 +80,12 @@ def test_main_text_of_made_up_pages(spark):
     texts = html_text.extract(table, html_text.learn_weights(table.select("html")))
     got = {r.doc.page_id: r.text for r in texts.collect()}
     assert [got[i] for i in range(7)] == [want, want, "", "", "<", "plain text", ""]
+
+
+def test_long_unmarked_story_wins_over_a_marked_teaser():
+    story = " ".join(f"word{i}" for i in range(300))
+    teaser = "<article><p>Read our other story</p></article>"
+    assert html_text.main_text(f"<body>{teaser}<div><p>{story}</p></div></body>") == story
+    assert html_text.main_text(f"<body><div><p>{story}</p></div>{teaser}</body>") == story
+    marked = f"<body><div>Some words before</div><article><p>{story}</p></article><p>and after</p></body>"
+    assert html_text.main_text(marked) == story

@@ -4,7 +4,8 @@ A page is a sequence of words and tags. Words score positive and tags negative;
 the contiguous region with the largest sum, found by one linear scan, is the
 content. The weights come from pages that mark their article themselves:
 they tell how often each tag, and text inside links, stands inside and outside
-an article. Menus, forms and other named page parts are cut before the scan.
+an article. On a page with such a mark, words inside it score more and words
+outside less. Menus, forms and other named page parts are cut before the scan.
 """
 
 from __future__ import annotations
@@ -50,7 +51,10 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 #: Scores before any labelled page is seen; a tag not listed scores TAG.
-WORD, LINKED_WORD, TAG, OUTSIDE = 1.0, -0.5, -0.2, -10.0
+WORD, LINKED_WORD, TAG = 1.0, -0.5, -0.2
+#: What a word gains inside a marked article, what it loses outside, and what a
+#: region loses where it enters or leaves one.
+INSIDE, OUTSIDE, CROSSING = 1.0, 0.5, 50.0
 #: The least and most that a learned tag takes off.
 LEAST, MOST = 0.01, 0.5
 
@@ -114,21 +118,23 @@ def main_text(page: str | None, weights: dict[str, float] | None = None) -> str:
     """The text of the best-scoring region of ``page``; empty for a null page.
 
     White space becomes single spaces, also between blocks. Where a page marks
-    its article, tokens outside it score too low to be taken.
+    its article, that is preferred, but a much longer text outside it still wins.
     """
     weights = weights or {}
     kept = wanted(page or "")
     marked = any(inside for *_, inside in kept)
     best, best_range, total, start, linked = 0.0, (0, 0), 0.0, 0, 0
     for i, (name, text, inside) in enumerate(kept):
-        if marked:
-            score = OUTSIDE if not inside else -LEAST if name else float(len(text.split()))
-        elif name:
+        if name:
             score = weights.get(name, TAG)
             linked = max(0, linked + (-1 if text else 1)) if name == "a" else linked
         else:
             each = weights.get("linked word", LINKED_WORD) if linked else weights.get("word", WORD)
+            if marked:
+                each += INSIDE if inside else -OUTSIDE
             score = each * len(text.split())
+        if i and inside != kept[i - 1][2]:
+            total -= CROSSING
         if total <= 0:
             total, start = 0.0, i
         total += score
