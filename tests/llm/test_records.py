@@ -89,3 +89,11 @@ def test_long_unmarked_story_wins_over_a_marked_teaser():
     assert html_text.main_text(f"<body><div><p>{story}</p></div>{teaser}</body>") == story
     marked = f"<body><div>Some words before</div><article><p>{story}</p></article><p>and after</p></body>"
     assert html_text.main_text(marked) == story
+
+
+def test_layout_wrappers_with_unwanted_names_keep_their_text():
+    story = " ".join(f"word{i}" for i in range(60))
+    widget = "<div class='sidebar'>Most read today</div>"
+    for page in (f"<article><p>{story}</p></article>", f"<div><p>{story}</p></div>"):
+        wrapped = f"<body><div class='page has-sidebar'>{widget}{page}{widget}</div></body>"
+        assert html_text.main_text(wrapped) == story

@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,7 @@ def tokens(page: str) -> list[tuple[str, str, str]]:
     return found
 
 
-def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
-    if name in CUT_TAGS or (name == "header" and not in_article):
-        return True
+def _named_unwanted(name: str, attributes: str) -> bool:
     if name in ARTICLE_TAGS or name in ("html", "body"):
         return False
     named = " ".join(_NAMES.findall(attributes)).lower()
@@ -98,14 +97,26 @@ def _ends(found: list[tuple[str, str, str]]) -> dict[int, int]:
 
 
 def wanted(page: str) -> list[tuple[str, str, bool]]:
-    """Tokens outside unwanted elements: (tag name or '', text, inside an article)."""
+    """Tokens outside unwanted elements: (tag name or '', text, inside an article).
+
+    An element with an unwanted name stays if it holds an article or most of the
+    page's words, as layout wrappers do; unwanted parts inside it are still cut.
+    """
     found = tokens(page)
     ends, kept, i, article_end = _ends(found), [], 0, -1
+    words = [0, *accumulate(len(rest.split()) if kind == "text" else 0 for kind, _, rest in found)]
+    articles = [0, *accumulate(kind == "open" and name in ARTICLE_TAGS for kind, name, _ in found)]
+
+    def wraps(start: int, end: int) -> bool:
+        return articles[end] > articles[start] or 2 * (words[end] - words[start]) > words[-1]
+
     while i < len(found):
         kind, name, rest = found[i]
         if kind == "open" and name in ARTICLE_TAGS:
             article_end = max(article_end, ends.get(i, len(found)))
-        if kind == "open" and _unwanted(name, rest, i <= article_end) and i in ends:
+        if kind == "open" and i in ends and (
+                name in CUT_TAGS or (name == "header" and i > article_end)
+                or (_named_unwanted(name, rest) and not wraps(i, ends[i]))):
             i = ends[i] + 1
             kept.append(("div", "", i <= article_end))
             continue
