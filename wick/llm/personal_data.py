@@ -34,6 +34,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
+#: Digits in groups, and what such groups are besides phone and card numbers.
+_GROUPED = re.compile(r"[(+]?[0-9](?:[ ().\u00a0/-]{0,3}[0-9])+")
+_DATE = re.compile(r"(?<![0-9])(?:(?:1[0-9]|20)[0-9]{2}([./ -])[0-9]{1,2}\1[0-9]{1,2}"
+                   r"|[0-9]{1,2}([./ -])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2})(?![0-9])")
+_THOUSANDS = re.compile(r"[1-9][0-9]{0,2}(?:([ .\u00a0])[0-9]{3})(?:\1[0-9]{3})*")
 
 
 def luhn(digits: str) -> bool:
@@ -97,10 +102,13 @@ def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
         return ".".join(str(n) for n in rng.integers(0, 256, 4))
 
     def card() -> str:
-        return rng.choice(["", " ", "-"]).join(digits(4) for _ in range(4))
+        return rng.choice(["", " ", "-", "."]).join(digits(4) for _ in range(4))
 
     def phone() -> str:
         gap = rng.choice([" ", "-", "."])
+        if rng.random() < 0.4:
+            return str(rng.choice([f"0{digits(2)}{gap}{digits(8)}", f"0{digits(3)}{gap}{digits(7)}",
+                                   gap.join([f"0{digits(1)}", *(digits(2) for _ in range(4))])]))
         area = rng.choice(["({}) ", "{}-", "+1 ({}) ", "0{} ", "+49 {} "]).format(digits(3))
         return f"{area}{digits(3)}{gap}{digits(4)}"
 
@@ -108,6 +116,7 @@ def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
         return rng.choice([digits(rng.integers(1, 8)), f"{digits(4)}-{digits(2)}-{digits(2)}",
                            hashlib.sha1(digits(5).encode()).hexdigest(), f"{digits(2)}:{digits(2)}",
                            f"v{digits(1)}.{digits(2)}.{digits(1)}", f"{digits(3)},{digits(3)}.{digits(2)}",
+                           f"{digits(2)}.{digits(2)}.{digits(4)}", f"{digits(2)} {digits(3)} {digits(3)}",
                            f"@{word()}"])
 
     lines = []
@@ -185,7 +194,12 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
 
 
 def plausible(text: str, span: Span) -> bool:
-    """Whether a tagged span can be what its tag says."""
+    """Whether a tagged span can be what its tag says.
+
+    Numbers are judged by their digits, however they are grouped. A phone number
+    is written in groups, and is neither a date nor a number with its thousands
+    set apart.
+    """
     start, kind, stop = span
     piece, digits = text[start:stop], _digits(text[start:stop])
     around = text[max(0, start - 1):start] + text[stop:stop + 1]
@@ -193,10 +207,21 @@ def plausible(text: str, span: Span) -> bool:
         return False
     if kind == 0:
         return re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\W\d]{2,}", piece) is not None
-    if kind == 3:
-        return re.fullmatch(r"(\([0-9]{2,5}\)|0[0-9]{1,4}|[0-9]{3})[ .-]?[0-9]{3,4}[ .-][0-9]{3,5}",
-                            piece) is not None and 9 <= len(digits) <= 15
-    return False  # addresses and cards have no form that their patterns miss
+    if kind == 1 or not _GROUPED.fullmatch(piece):
+        return False  # the pattern finds every IP address
+    if kind == 2:
+        return 12 <= len(digits) <= 19 and luhn(digits)
+    return 9 <= len(digits) <= 15 and piece != digits and not _DATE.search(piece) \
+        and not _THOUSANDS.fullmatch(piece)
+
+
+def whole_number(text: str, span: Span) -> Span:
+    """``span`` widened to all groups of the number that it lies in."""
+    start, kind, stop = span
+    for run in _GROUPED.finditer(text, max(0, start - STRIDE), stop + STRIDE):
+        if kind > 1 and run.start() <= start and stop <= run.end():
+            return run.start(), kind, run.end()
+    return span
 
 
 def find_personal_data(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
@@ -208,9 +233,12 @@ def find_personal_data(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span
         for start, kind, stop in tagged:
             piece = text[start:stop]
             start, stop = start + len(piece) - len(piece.lstrip(" .,;:")), start + len(piece.rstrip(" .,;:"))
-            if plausible(text, (start, kind, stop)) and not any(
-                    a < stop and start < b for a, _, b in base):
-                extra.append((start, kind, stop))
+            span = (start, kind, stop)
+            if not plausible(text, span):
+                span = whole_number(text, span)
+            if plausible(text, span) and not any(
+                    a < span[2] and span[0] < b for a, _, b in base + extra):
+                extra.append(span)
         found.append((base, extra))
     return found
 
