@@ -1,9 +1,10 @@
 """Training sequences filled with lexically similar documents.
 
 Texts are tokenized once. Whole windows of a long text are sequences already;
-the tails are packed. Tails are sorted by topic and cut into shards of bounded
-size, each with a BM25 inverted index. A seed's window takes its best unused
-neighbours in turn, the last one cut to fit, so windows leave no padding.
+the tails are packed. Tails are sorted by topic, within it by ever rarer tokens,
+and cut into shards of bounded size, each with a BM25 inverted index. A seed's
+window takes its best unused neighbours in turn, the last one cut to fit, so
+windows leave no padding.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from wick.sources.tables import read_table
 WINDOW, END_ID = 2048, 1
 #: Tails per inverted index, and the usual BM25 constants.
 SHARD, K1, B = 1024, 1.2, 0.75
+#: A tail's topics: the least share of all tails that the token of each level is in.
+#: The last levels part what is still too large for a shard in billions of tails.
+LEVELS = (1e-2, 1e-3, 1e-4, 1e-6, 1e-8)
 #: Words, and parts of words, whose tokens a worker remembers.
 REMEMBERED = 1_000_000
 
@@ -244,16 +248,24 @@ def _pack(idf: np.ndarray, mean_length: float):
     return pack
 
 
-def _topics(idf: np.ndarray, frequent: np.ndarray):
-    """Add each tail's topic: its heaviest token among those frequent enough to share."""
+def _topics(idf: np.ndarray, counts: np.ndarray, total: int):
+    """Add each tail's topics: its heaviest token of each level, from common to rare.
+
+    A token that only one tail holds is no topic. Tails that agree on the common
+    ones lie together by the rarer ones, so similar tails share a shard however
+    many have the same first topic.
+    """
+    level = np.sum([counts < np.maximum(2, share * total) for share in LEVELS], axis=0)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics = []
             for row in batch.to_pylist():
                 terms, often = np.unique(_ids(row), return_counts=True)
-                weight = idf[terms] * often * frequent[terms]
-                topics.append(int(terms[weight.argmax()]) if weight.max() > 0 else -1)
-            yield batch.append_column("topic", pa.array(topics, pa.int32()))
+                weight, own = idf[terms] * often, level[terms]
+                heaviest = [np.where(own == i, weight, 0.0) for i in range(len(LEVELS))]
+                topics.append([int(terms[w.argmax()]) if w.max() > 0 else -1 for w in heaviest])
+            yield batch.append_column("topics", pa.array(topics, pa.list_(pa.int32())))
     return add
 
 
@@ -281,9 +293,9 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         counts[row.token] = row.n
     n = total[0] or 1
     idf = np.maximum(np.log((n - counts + 0.5) / (counts + 0.5)), 0.0)
-    packed = (tails.mapInArrow(_topics(idf, counts * 100 >= n), f"{TAILS}, topic int")
-              .repartitionByRange("topic", "doc_id", "start")
-              .sortWithinPartitions("topic", "doc_id", "start")
+    packed = (tails.mapInArrow(_topics(idf, counts, n), f"{TAILS}, topics array<int>")
+              .repartitionByRange("topics", "doc_id", "start")
+              .sortWithinPartitions("topics", "doc_id", "start")
               .mapInArrow(_pack(idf, float(total[1] or 1)), PIECES))
     whole = cut.where("ids is null").drop("ids").select(
         "*", (2 * F.monotonically_increasing_id() + 1).alias("sequence_id"),
