@@ -340,9 +340,18 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = 75) -> DataFrame:
-    """``docs`` without those that are not the first of their near-duplicate group."""
-    groups = near_duplicate_groups(docs, id_col, text_col, percent)
-    other = free_name(docs, "other_id")
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias(other)).distinct()
-    return docs.join(extra, F.col(id_col) == F.col(other), "left_anti")
+    """One row of every near-duplicate group of ``docs``.
+
+    Rows are grouped by their texts alone, so rows that repeat an id or have none
+    are compared like all others. The row with the smallest id stays, one without
+    an id only if no other has one; of equal ids any one row. Rows without words
+    all stay.
+    """
+    row, component = free_name(docs, "row"), free_name(docs, "component")
+    # Written once, so that every step sees the same row numbers.
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered, row, text_col, percent).select(
+        row, F.col("component_id").alias(component))
+    first = numbered.select(row, id_col).join(groups, row).groupBy(component).agg(
+        F.min(F.struct(F.col(id_col).isNull(), id_col, row)).getField(row).alias(row))
+    return numbered.join(first, row, "left_semi").select(*[numbered[f"`{c}`"] for c in docs.columns])
