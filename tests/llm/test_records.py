@@ -97,3 +97,12 @@ def test_layout_wrappers_with_unwanted_names_keep_their_text():
     for page in (f"<article><p>{story}</p></article>", f"<div><p>{story}</p></div>"):
         wrapped = f"<body><div class='page has-sidebar'>{widget}{page}{widget}</div></body>"
         assert html_text.main_text(wrapped) == story
+
+
+def test_turns_without_a_conversation_are_left_out(spark):
+    # All turns are made up for the test.
+    turns = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi"), (None, 0, "user", "lost"),
+             (None, 1, "assistant", "words")]
+    found = chat.conversation_digests(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in found] == [(1, 2, 2)]

@@ -137,6 +137,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` holds conv_id, turn, role and text. Every row answers the
     one before it by turn; rows of one turn follow each other by role and text.
+    Turns without a conv_id belong to no known conversation and are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     nth = F.row_number().over(order)
