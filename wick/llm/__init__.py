@@ -13,4 +13,7 @@ corpus folder:
 - ``html_text``: main text of web pages
 - ``warc``: web archives written and read as chunked records
 - ``personal_data``: personal data found by patterns and a trained tagger
+- ``conversation_repair``: cheapest edits that put a damaged conversation in order
+- ``hard_negatives``: vectors of other labels that score nearly as high as an anchor's own
+- ``byte_pairs``: byte-level BPE token ids of texts, and the texts back from them
 """
