@@ -31,7 +31,7 @@ from wick.sources.tables import read_table
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 #: Bytes that a leaf of the tree holds at most.
-LEAF_BYTES = 8
+LEAF_BYTES = 6
 #: Places to merge at one rank from which on a pass goes through the whole run.
 SCATTERED = 8
 #: Distinct runs, leaves and pairs of tokens that a task remembers before it starts afresh.
@@ -69,7 +69,7 @@ class BytePairs:
         rule, none = self.rules.get, self.none
         ranks = [rule(pair, none) for pair in zip(ids, ids[1:], strict=False)]
         while ranks and (best := min(ranks)) != none:
-            if len(ranks) > LEAF_BYTES and ranks.count(best) > SCATTERED:
+            if len(ranks) > SCATTERED and ranks.count(best) > SCATTERED:
                 ranks.append(none)
                 merged, at = [], 0
                 while at < len(ids):
@@ -212,7 +212,12 @@ def decode(encoded: DataFrame, pairs: BytePairs, ids_col: str = "ids",
 
     def make() -> Callable[[pa.Array], pa.Array]:
         bytes_of = shared.value.decode
-        return lambda rows: pa.array([bytes_of(ids.as_py() or []) for ids in rows], pa.binary())
+
+        def turn(rows: pa.Array) -> pa.Array:
+            ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+            return pa.array([bytes_of(ids[start:end].tolist())
+                             for start, end in zip(ends, ends[1:], strict=False)], pa.binary())
+        return turn
 
     return _with_column(encoded, bytes_col, T.BinaryType(), make, ids_col)
 
