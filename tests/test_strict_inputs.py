@@ -21,14 +21,16 @@ def test_only_single_objects_with_text_products_are_frames(spark):
     def frame(product: str, price: str) -> str:
         return ('{"channel":"ticker","events":[{"tickers":[{"product_id":%s,"price":%s}]}]}'
                 % (product, price))
-    # Frames made up for the test: good, two joined, listed, numeric product, bare NaN.
+    # Frames made up for the test: good, two joined, listed, numeric product, bare NaN,
+    # and good ones with brackets and more behind them.
     good = frame('"A-USD"', '"1.5"')
-    values = [good, good + good, f"{good},{good}", frame("5", '"1.5"'), frame('"A-USD"', "NaN")]
+    values = [good, good + good, f"{good},{good}", frame("5", '"1.5"'), frame('"A-USD"', "NaN"),
+              f"{good}]", f"{good}] trailing", f"{good}],[1", f'{good},"x"', f"[{good}]", "", None]
     frames = spark.createDataFrame(list(enumerate(values)), "seq long, value string").withColumn(
         "ts", F.timestamp_seconds("seq"))
     assert [(r.seq, r.symbol, r.price) for r in parse_tickers(frames).collect()] == [(0, "A-USD", 1.5)]
     reasons = {r.seq: r.reason for r in frame_quarantine(frames).collect()}
-    assert reasons == {1: "not_json", 2: "not_json", 4: "not_json"}
+    assert reasons == {n: "not_json" for n in range(1, len(values)) if n != 3}
 
 
 def test_every_failure_becomes_a_reply(monkeypatch):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wick.functions.tickjson import (is_one_object, parse_frame, price_readable, price_value,
-                                     string_value)
+from wick.functions.tickjson import (event_tickers, frame_channel, frame_events, price_readable,
+                                     price_text, price_value, string_value, with_frame)
 
 #: Total order of ticks: landing time, frame sequence, event and ticker position.
 TICK_ORDER = ("ts", "seq", "event_pos", "ticker_pos")
@@ -20,16 +20,16 @@ def parse_tickers(frames: DataFrame) -> DataFrame:
     size is NULL because the ticker carries none. Frames delivered twice give
     ticks under both seqs.
     """
-    f = frames.select("seq", "ts", parse_frame("value").alias("_f"))
-    ticker = f.filter(F.col("_f.channel") == "ticker")
-    events = ticker.select("seq", "ts", F.posexplode("_f.events").alias("event_pos", "_e"))
+    events = frames.select("seq", "ts", F.posexplode(with_frame("value", frame_events))
+                           .alias("event_pos", "_e"))
     tickers = events.select("seq", "ts", "event_pos",
-                            F.posexplode("_e.tickers").alias("ticker_pos", "_t"))
-    return (tickers.filter(string_value(F.col("_t.product_id")).isNotNull())
-            .select(string_value(F.col("_t.product_id")).alias("symbol"), "ts", "seq",
-                    F.col("event_pos").cast("int"), F.col("ticker_pos").cast("int"),
-                    price_value(F.col("_t.price")).alias("price"),
-                    F.lit(None).cast("double").alias("size")))
+                            F.posexplode(event_tickers(F.col("_e"))).alias("ticker_pos", "_t"))
+    product = string_value(F.try_variant_get("_t", "$.product_id", "variant"))
+    return (tickers.select(product.alias("symbol"), "ts", "seq",
+                           F.col("event_pos").cast("int"), F.col("ticker_pos").cast("int"),
+                           price_value(price_text(F.col("_t"))).alias("price"),
+                           F.lit(None).cast("double").alias("size"))
+            .filter(F.col("symbol").isNotNull()))
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
@@ -53,14 +53,12 @@ def frame_quarantine(frames: DataFrame) -> DataFrame:
     with a ticker whose price is missing, null, empty, not a decimal or NaN.
     Columns: seq, reason, plus the input columns.
     """
-    v = F.try_parse_json("value")
-    channel_kind = F.schema_of_variant(F.try_variant_get(v, "$.channel", "variant"))
-    parsed = parse_frame("value")
-    prices = F.flatten(F.transform(parsed["events"], lambda e: F.transform(
-        F.coalesce(e["tickers"], F.array()), lambda t: t["price"])))
-    bad_price = F.exists(prices, lambda p: ~price_readable(p))
-    reason = (F.when(~is_one_object("value"), "not_json")
-              .when(F.coalesce(channel_kind, F.lit("")) != "STRING", "no_channel")
-              .when((parsed["channel"] == "ticker") & F.coalesce(bad_price, F.lit(False)),
-                    "bad_price"))
+    def fault(frame: Column) -> Column:
+        prices = F.flatten(F.transform(frame_events(frame), lambda e: F.transform(
+            F.coalesce(event_tickers(e), F.array()), price_text)))
+        return (F.when(frame.isNull(), "not_json")
+                .when(frame_channel(frame).isNull(), "no_channel")
+                .when(F.exists(prices, lambda p: ~price_readable(p)), "bad_price"))
+
+    reason = F.coalesce(with_frame("value", fault), F.when(F.col("value").isNull(), "not_json"))
     return frames.withColumn("reason", reason).filter(F.col("reason").isNotNull())

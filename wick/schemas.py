@@ -72,15 +72,3 @@ TRADE_PRINTS_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-
-#: The fields of a ticker frame the engine reads. Prices are read as text so
-#: that both JSON strings and JSON numbers keep their written form.
-TICKER_FRAME_JSON = T.StructType([
-    T.StructField("channel", T.StringType()),
-    T.StructField("events", T.ArrayType(T.StructType([
-        T.StructField("tickers", T.ArrayType(T.StructType([
-            T.StructField("product_id", T.VariantType()),
-            T.StructField("price", T.StringType()),
-        ]))),
-    ]))),
-])
