@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wick.functions.timeparse import iso_epoch_seconds
 from wick.operators.jobs import DEFAULT_AS_OF
 from wick.operators.planning import plan_requests as plan_op
+from wick.operators.planning import plan_full_history as plan_history
 from wick.operators.responses import classify_responses, decode_candles, ingest_report
 from wick.plans import common
 from wick.session import new_work_dir
@@ -89,6 +90,17 @@ def backfill_candles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return read_candles(spark, store).select(*_C)
 
 
+def plan_full_history(spark: SparkSession, data_dir: str, start: int = 1325376000,
+                      as_of: int = 1719792000) -> DataFrame:
+    """The first load of all listed symbols: minute pages, or daily probes where data may begin.
+
+    ``start`` and ``as_of`` are epoch seconds, 2012-01-01 and 2024-07-01 by default.
+    """
+    daily = common.pages(spark, data_dir).filter(F.col("granularity") == 86400)
+    answers = classify_responses(daily).filter(F.col("outcome").isin("ok", "no_data"))
+    return plan_history(common.pair_symbols(spark, data_dir), answers, start, as_of)
+
+
 # Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
 _WJ = "WITH " + common.RESOLVED_JOBS_SQL.strip()
 
@@ -141,3 +153,26 @@ SELECT symbol, 3600 AS granularity, 1717200000 + k * 1080000 AS start_time,
        ((least(1717200000 + k * 1080000 + 299 * 3600, 1719792000) - (1717200000 + k * 1080000))
         // 3600 + 1)::INT AS slots
 FROM l, unnest(range(0, 3)) AS t(k)"""
+
+FULL_HISTORY_SQL = "WITH " + common.CANDLE_COPIES_SQL.strip() + """,
+stripped AS (
+  SELECT DISTINCT regexp_replace(line, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS symbol
+  FROM pair_lines),
+listed AS (SELECT symbol FROM stripped WHERE symbol <> '' AND NOT starts_with(symbol, '//')),
+firsts AS (SELECT symbol, min(time) AS first FROM copies WHERE granularity = 86400 GROUP BY symbol),
+midnights AS (SELECT m FROM unnest(range(1325376000, 1719792001, 86400)) AS u(m)),
+unproven AS (
+  SELECT DISTINCT l.symbol FROM listed l LEFT JOIN firsts f USING (symbol), midnights
+  WHERE m < coalesce(f.first, 1719792001) AND NOT EXISTS (
+    SELECT 1 FROM page_outcomes o WHERE o.granularity = 86400 AND o.outcome IN ('ok', 'no_data')
+      AND o.symbol = l.symbol AND m BETWEEN o.start_time AND o.end_time)),
+chosen AS (
+  SELECT l.symbol, u.symbol IS NULL AS known, f.first
+  FROM listed l LEFT JOIN firsts f USING (symbol) LEFT JOIN unproven u USING (symbol)),
+steps AS (
+  SELECT symbol, CASE WHEN known THEN 'fetch' ELSE 'probe' END AS kind,
+         CASE WHEN known THEN 60 ELSE 86400 END AS g,
+         CASE WHEN known THEN first ELSE 1325376000 END AS s
+  FROM chosen WHERE NOT known OR first IS NOT NULL)
+SELECT symbol, kind, g::INT AS granularity, t AS start_time, least(t + 299 * g, 1719792000) AS end_time
+FROM steps, unnest(range(s, 1719792001, 300 * g)) AS v(t)"""

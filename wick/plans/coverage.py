@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wick.operators import carry
 from wick.operators import ranges as R
 from wick.operators.intervals import cut_runs, free_runs, series_gaps
 from wick.operators.candles import resume_points as resume_op
@@ -90,6 +91,12 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_runs(runs, keys)
 
 
+def fill_quiet_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular candle series: quiet slots filled with the last close, unfetched ones left out."""
+    answered = common.classified_pages(spark, data_dir).filter(F.col("outcome").isin("ok", "no_data"))
+    return carry.fill_quiet_slots(answered)
+
+
 # Reference SQL (DuckDB) for the jobs above; see wick.plans.common.
 _WJC = ("WITH " + common.RESOLVED_JOBS_SQL.strip() + ",\n" + common.CANDLE_COPIES_SQL.strip()
         + ",\nheld AS (SELECT DISTINCT symbol, granularity, time FROM copies)")
@@ -155,3 +162,18 @@ numbered AS (
   FROM runs)
 SELECT symbol, granularity, min(slot) AS start_time, max(slot) AS end_time, count(*)::INT AS slots
 FROM numbered GROUP BY symbol, granularity, grp, page"""
+
+QUIET_SLOTS_FILLED_SQL = "WITH " + common.LATEST_CANDLES_SQL.strip() + """,
+firsts AS (SELECT symbol, granularity, min(time) AS first FROM c GROUP BY symbol, granularity),
+quiet AS (
+  SELECT DISTINCT o.symbol, o.granularity, s AS time
+  FROM page_outcomes o JOIN firsts f ON f.symbol = o.symbol AND f.granularity = o.granularity,
+    unnest(range(((o.start_time + o.granularity - 1) // o.granularity) * o.granularity,
+                 o.end_time + 1, o.granularity)) AS u(s)
+  WHERE o.outcome IN ('ok', 'no_data') AND s > f.first
+    AND NOT EXISTS (SELECT 1 FROM c WHERE c.symbol = o.symbol AND c.granularity = o.granularity
+                    AND c.time = s))
+SELECT symbol, granularity, time, low, high, open, close, volume, false AS filled FROM c
+UNION ALL
+SELECT q.symbol, q.granularity, q.time, c.close, c.close, c.close, c.close, 0, true
+FROM quiet q ASOF JOIN c ON q.symbol = c.symbol AND q.granularity = c.granularity AND q.time >= c.time"""

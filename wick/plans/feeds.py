@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wick.operators import ticker as tk
 from wick.operators import trades as tr
 from wick.operators.candles import build_candles as build_op, candles_all_granularities
+from wick.operators.carry import match_ticks
 from wick.plans import common
 from wick.session import new_work_dir
 from wick.sources.symbols import select_symbols as select_op
@@ -107,6 +108,12 @@ def trade_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.latest_trade_prices(tr.priced_trades(_prints(spark, data_dir)))
 
 
+def match_trades_to_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade beside the ticker price last known at its time."""
+    return match_ticks(tr.priced_trades(_prints(spark, data_dir)),
+                       tk.priced_ticks(tk.parse_tickers(_frames(spark, data_dir))))
+
+
 # Reference SQL (DuckDB) for the jobs above, independent of the Spark code.
 _LISTED = """
 listed AS (
@@ -220,3 +227,11 @@ bad AS (
 SELECT seq, first_reason AS reason FROM f WHERE first_reason IS NOT NULL
 UNION ALL
 SELECT seq, 'bad_price' FROM bad"""
+
+TRADES_BESIDE_TICKS_SQL = "WITH " + _TICKS.strip() + "," + _TRADES + """,
+moments AS (
+  SELECT symbol, ts, max(seq) AS tick_seq, arg_max(price, (seq, event_pos, ticker_pos)) AS tick_price
+  FROM ticks WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY symbol, ts)
+SELECT p.trade_id, p.symbol, p.ts, p.price, m.tick_price, m.ts AS tick_ts, m.tick_seq,
+       p.price / nullif(m.tick_price, 0) - 1 AS deviation
+FROM priced p ASOF LEFT JOIN moments m ON p.symbol = m.symbol AND p.ts >= m.ts"""
