@@ -15,8 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wick.plans import feeds, pages
+from tests.compare import assert_same, duck
+from wick.plans import feeds, pages, streams
 from wick.plans.common import pair_symbols
+from wick.streaming import board as sb
 from wick.streaming import pages as sp
 from wick.streaming import ticks as st
 from wick.streaming import trades as stt
@@ -159,3 +161,31 @@ def test_finished_minutes_are_final_and_complete(spark, scratch, data_dir):
     newest = got.agg(F.max("time")).first()[0]
     due = got.filter(F.col("time") + 60 <= newest - 600).select("symbol", "time")
     assert due.exceptAll(keys).count() == 0
+
+
+def test_market_board_with_files_in_any_order_and_restarts(spark, scratch, data_dir):
+    files = split_feed(spark, f"{data_dir}/ticker_frames.parquet", "seq", 6, scratch)
+    symbols = pair_symbols(spark, data_dir)
+    for turn in ([3, 1], [5], [0, 4, 2]):
+        land([files[n] for n in turn], f"{scratch}/landing")
+        board = sb.stream_market_board(spark, f"{scratch}/landing", symbols, f"{scratch}/board",
+                                       f"{scratch}/ck", max_files_per_trigger=1)
+    assert_same(board, duck(data_dir), streams.MARKET_BOARD_SQL)
+
+
+def test_market_board_runs_until_stopped(spark, scratch):
+    data_dir = str(data_root() / "sf0.01")
+    files = split_feed(spark, f"{data_dir}/ticker_frames.parquet", "seq", 2, scratch)
+    land(files[:1], f"{scratch}/landing")
+    query = sb.start_market_board(spark, f"{scratch}/landing", pair_symbols(spark, data_dir),
+                                  f"{scratch}/board", f"{scratch}/ck",
+                                  trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land(files[1:], f"{scratch}/landing")
+        query.processAllAvailable()
+        assert query.isActive
+        assert_same(sb.read_market_board(spark, f"{scratch}/board"), duck(data_dir),
+                    streams.MARKET_BOARD_SQL)
+    finally:
+        query.stop()

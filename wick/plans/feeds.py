@@ -23,8 +23,8 @@ def read_symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade prints of listed symbols only, as a subscription delivers them.
 
-    The list is bounded by the pair-list file (a few hundred lines), so it
-    is broadcast and the prints are filtered without a shuffle.
+    The pair list is small enough for Spark to broadcast, so the prints are
+    filtered without a shuffle.
     """
     prints = read_table(common.session(spark), data_dir, "trade_prints")
     return select_op(prints, common.pair_symbols(spark, data_dir))
@@ -67,7 +67,7 @@ def unsubscribed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in the ticker feed that are not on the pair list."""
     ticks = tk.parse_tickers(_frames(spark, data_dir))
     listed = common.pair_symbols(spark, data_dir).select("symbol")
-    return (ticks.join(F.broadcast(listed), "symbol", "left_anti")
+    return (ticks.join(listed, "symbol", "left_anti")
             .groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("ticks"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))

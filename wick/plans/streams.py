@@ -13,6 +13,7 @@ from wick.plans import common
 from wick.plans import feeds as _feeds
 from wick.plans import pages as _pages
 from wick.session import new_work_dir
+from wick.streaming import board as sb
 from wick.streaming import pages as sp
 from wick.streaming import ticks as st
 from wick.streaming import trades as stt
@@ -38,6 +39,14 @@ def live_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{work}/board", f"{work}/checkpoint")
 
 
+def stream_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest prices and the last 24 hours of listed symbols, kept by a restartable stream."""
+    work = new_work_dir(common.session(spark), "market-board")
+    symbols = common.pair_symbols(spark, data_dir)
+    return sb.stream_market_board(spark, _path(data_dir, "ticker_frames"), symbols,
+                                  f"{work}/board", f"{work}/checkpoint")
+
+
 def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles from the ticker feed, built by a restartable stream."""
     work = new_work_dir(common.session(spark), "live-candles")
@@ -69,6 +78,17 @@ LISTED_PRICE_BOARD_SQL = ("WITH " + _feeds._LISTED.strip() + "," + _feeds._TICKS
                           + _feeds._BOARD.format(
                               extra="AND symbol IN (SELECT symbol FROM listed)"))
 
+MARKET_BOARD_SQL = "WITH " + _feeds._LISTED.strip() + "," + _feeds._TICKS + """,
+clock AS (SELECT max(ts) - INTERVAL 24 HOUR AS cut FROM ticker_frames),
+t AS (SELECT *, ts > cut AS recent, (ts, seq, event_pos, ticker_pos) AS k FROM ticks, clock
+      WHERE price IS NOT NULL AND NOT isnan(price) AND symbol IN (SELECT symbol FROM listed)),
+b AS (
+  SELECT symbol, arg_max(price, k) AS price, max(ts) AS ts, count(*) FILTER (recent) AS ticks_24h,
+         min(price) FILTER (recent) AS low_24h, max(price) FILTER (recent) AS high_24h,
+         arg_max(price, k) FILTER (NOT recent) AS price_24h_ago
+  FROM t GROUP BY symbol)
+SELECT *, price / nullif(price_24h_ago, 0) - 1 AS change_24h FROM b"""
+
 LIVE_MINUTE_CANDLES_SQL = _feeds.TICKER_MINUTE_CANDLES_SQL
 STREAMED_TRADE_CANDLES_SQL = _feeds.TRADE_MINUTE_CANDLES_SQL
 STREAMED_STORE_SQL = _pages.STORE_AFTER_INGEST_SQL

@@ -46,8 +46,7 @@ def read_symbols(spark: SparkSession, path_or_pair: str) -> DataFrame:
 def select_symbols(df: DataFrame, symbols: DataFrame, column: str = "symbol") -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a listed symbol exactly.
 
-    The pair list is a small file of a few hundred lines, so it is broadcast
-    into a semi join; ``df`` may be a stream.
+    Spark broadcasts the list if its size allows; ``df`` may be a stream.
     """
     listed = symbols.select(F.col("symbol").alias(column)).distinct()
-    return df.join(F.broadcast(listed), column, "left_semi").select(*df.columns)
+    return df.join(listed, column, "left_semi").select(*df.columns)

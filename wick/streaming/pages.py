@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wick.operators.responses import classify_responses, decode_candles
 from wick.schemas import CANDLE_PAGES_SCHEMA
 from wick.sources.store import read_candles, upsert_into_store
-from wick.streaming.sources import landed_stream, run_to_end
+from wick.streaming.sources import landed_stream, run_to_end, start_batches
 
 _QUARANTINE_COLS = ["response_id", "job_id", "symbol", "granularity", "start_time", "end_time",
                     "fetched_at", "status", "error", "body", "outcome"]
@@ -30,14 +31,20 @@ def ingest_batch(pages: DataFrame, batch_id: int, store: str, quarantine: str,
                       f"{work_root}/batch-{batch_id}")
 
 
+def start_ingest(spark: SparkSession, pages_path: str, store: str, quarantine: str,
+                 checkpoint: str, work_root: str, max_files_per_trigger: int | None = None,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start ingesting landed pages into the partitioned store."""
+    return start_batches(
+        landed_stream(spark, pages_path, CANDLE_PAGES_SCHEMA, max_files_per_trigger),
+        lambda df, i: ingest_batch(df, i, store, quarantine, work_root), checkpoint, trigger)
+
+
 def stream_ingest_pages(spark: SparkSession, pages_path: str, store: str, quarantine: str,
                         checkpoint: str, work_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest landed pages continuously into the partitioned store."""
-    pages = landed_stream(spark, pages_path, CANDLE_PAGES_SCHEMA, max_files_per_trigger)
-    q = (pages.writeStream
-         .foreachBatch(lambda df, i: ingest_batch(df, i, store, quarantine, work_root))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
+    """Ingest all landed pages into the partitioned store and return its candles."""
+    run_to_end(start_ingest(spark, pages_path, store, quarantine, checkpoint, work_root,
+                            max_files_per_trigger))
     return read_candles(spark, store).select(
         "symbol", "granularity", "time", "low", "high", "open", "close", "volume", "timestamp")

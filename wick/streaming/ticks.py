@@ -5,34 +5,43 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wick.operators.ticker import TICK_ORDER, parse_tickers, priced_ticks
 from wick.schemas import TICKER_FRAMES_SCHEMA
 from wick.sources.symbols import select_symbols
-from wick.streaming.sources import landed_stream, run_to_end
+from wick.streaming.sources import Versions, landed_stream, run_to_end, start, start_batches
 
 
 def listed_ticks(frames: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Ticks of listed symbols. The pair list is small and bounded, so it is
-    broadcast into a stream-static semi join."""
+    """Ticks of listed symbols."""
     return select_symbols(parse_tickers(frames), symbols)
 
 
-def stream_ticks(spark: SparkSession, frames_path: str, symbols: DataFrame, out: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write typed ticks of listed symbols to the Parquet folder ``out``.
+def start_ticks(spark: SparkSession, frames_path: str, symbols: DataFrame, out: str,
+                checkpoint: str, max_files_per_trigger: int | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Start writing typed ticks of listed symbols to the Parquet folder ``out``.
 
     The file sink records committed files in its own log, so readers of
     ``out`` see each tick exactly once, also across restarts.
     """
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    q = (listed_ticks(frames, symbols).writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    run_to_end(q)
+    return start(listed_ticks(frames, symbols).writeStream.format("parquet").option("path", out),
+                 checkpoint, trigger)
+
+
+def stream_ticks(spark: SparkSession, frames_path: str, symbols: DataFrame, out: str,
+                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Write the typed ticks of all landed frames and return those in ``out``."""
+    run_to_end(start_ticks(spark, frames_path, symbols, out, checkpoint, max_files_per_trigger))
     return spark.read.parquet(out)
 
 
+_BOARD = ("symbol string, ts timestamp, seq bigint, event_pos int, ticker_pos int, price double, "
+          "batch bigint")
+
+
 def _board_row():
     return F.max(F.struct(*[F.col(c) for c in TICK_ORDER], F.col("price"))).alias("_l")
 
@@ -44,15 +53,16 @@ def _board_rows(rows: DataFrame) -> DataFrame:
                     F.col("_l.price").alias("price")))
 
 
+def _versions(board: str) -> Versions:
+    return Versions(f"{board}/current", _BOARD)
+
+
 def read_board(spark: SparkSession, board: str) -> DataFrame:
     """The board table: the newest complete version, one row per symbol."""
-    versions = spark.read.parquet(f"{board}/current")
-    newest = versions.agg(F.max("batch")).first()[0]
-    return (versions.filter(F.col("batch") == newest)
-            .select("symbol", "price", "ts", "seq"))
+    return _versions(board).newest(spark).select("symbol", "price", "ts", "seq")
 
 
-def _write_board_batch(df: DataFrame, batch_id: int, board: str) -> None:
+def _write_board_batch(df: DataFrame, batch_id: int, board: str, versions: Versions) -> None:
     """Log one batch's changed symbols and write the complete board after it.
 
     The board holds one row per listed symbol, so writing it whole per batch
@@ -60,22 +70,18 @@ def _write_board_batch(df: DataFrame, batch_id: int, board: str) -> None:
     so a replayed batch rewrites the same version.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{board}/log/batch={batch_id}")
-    rows = df
-    try:
-        earlier = spark.read.parquet(f"{board}/current").filter(F.col("batch") < batch_id)
-        last = earlier.agg(F.max("batch")).first()[0]
-        if last is not None:
-            rows = earlier.filter(F.col("batch") == last).drop("batch").unionByName(df)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    _board_rows(rows).write.mode("overwrite").parquet(f"{board}/current/batch={batch_id}")
+    log = f"{board}/log/batch={batch_id}"
+    df.write.mode("overwrite").parquet(log)
+    # Read back, so that the stateful query behind the batch runs once.
+    rows = spark.read.schema(df.schema).parquet(log)
+    earlier = versions.before(spark, batch_id)
+    versions.write(_board_rows(rows if earlier is None else earlier.unionByName(rows)), batch_id)
 
 
-def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame, board: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the price board of listed symbols as a restartable stream.
+def start_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame, board: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the price board of listed symbols.
 
     The state store holds one row per symbol. Each micro-batch emits the
     symbols it changed (update mode); they are logged under
@@ -84,11 +90,16 @@ def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame,
     the same folders. :func:`read_board` reads the newest version.
     """
     frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    agg = _board_rows(priced_ticks(listed_ticks(frames, symbols)))
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, i: _write_board_batch(df, i, board))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
+    agg, versions = _board_rows(priced_ticks(listed_ticks(frames, symbols))), _versions(board)
+    return start(agg.writeStream.outputMode("update").foreachBatch(
+        lambda df, i: _write_board_batch(df, i, board, versions)), checkpoint, trigger)
+
+
+def live_price_board(spark: SparkSession, frames_path: str, symbols: DataFrame, board: str,
+                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the price board up to date with all landed frames and return it."""
+    run_to_end(start_price_board(spark, frames_path, symbols, board, checkpoint,
+                                 max_files_per_trigger))
     return read_board(spark, board)
 
 
@@ -183,26 +194,30 @@ def _write_candle_batch(df: DataFrame, batch_id: int, table: str, granularity: i
      .write.mode("overwrite").parquet(f"{table}/horizon/batch={batch_id}"))
 
 
-def stream_live_candles(spark: SparkSession, frames_path: str, table: str, checkpoint: str,
-                        granularity: int = 60, delay: str = "10 minutes",
-                        max_files_per_trigger: int | None = None,
-                        trigger: dict | None = None) -> DataFrame:
-    """Build candles from the ticker feed continuously.
+def start_live_candles(spark: SparkSession, frames_path: str, table: str, checkpoint: str,
+                       granularity: int = 60, delay: str = "10 minutes",
+                       max_files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start building candles from the ticker feed.
 
     Frames may land in any order: each micro-batch logs its partial candles
     under ``log/batch=<id>``, and minutes are merged from all batches, so no
     tick is ever too late. Minutes whose end lies ``delay`` behind the newest
-    one seen are written to ``finished``. ``trigger`` is passed to the stream;
-    by default it ends once all landed files are read. Returns every minute.
+    one seen are written to ``finished``.
     """
     delay_seconds = _seconds(delay)
-    frames = landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger)
-    q = (frames.writeStream
-         .foreachBatch(lambda df, i: _write_candle_batch(
-             partial_candles(parse_tickers(df), granularity), i, table, granularity, delay_seconds))
-         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-         .start())
-    run_to_end(q)
+    return start_batches(
+        landed_stream(spark, frames_path, TICKER_FRAMES_SCHEMA, max_files_per_trigger),
+        lambda df, i: _write_candle_batch(partial_candles(parse_tickers(df), granularity), i, table,
+                                          granularity, delay_seconds), checkpoint, trigger)
+
+
+def stream_live_candles(spark: SparkSession, frames_path: str, table: str, checkpoint: str,
+                        granularity: int = 60, delay: str = "10 minutes",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Build candles from all landed frames and return every minute."""
+    run_to_end(start_live_candles(spark, frames_path, table, checkpoint, granularity, delay,
+                                  max_files_per_trigger))
     return read_live_candles(spark, table, granularity)
 
 

@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wick.operators.trades import dedupe_trades
 from wick.schemas import TRADE_PRINTS_SCHEMA
 from wick.sources.store import Staged
-from wick.streaming.sources import landed_stream, run_to_end
+from wick.streaming.sources import landed_stream, run_to_end, start_batches
 
 #: Trade ids in one partition of the seen trades, which bounds a write task.
 IDS_PER_RANGE = 500_000
@@ -52,14 +53,22 @@ def _combine(rows: DataFrame) -> DataFrame:
                  F.max("batch").alias("batch")))
 
 
+def _values(rows: DataFrame, column: str) -> list:
+    """The partitions that a batch touches: the few distinct values of ``column``."""
+    return [value for value, in rows.select(column).distinct().collect()]
+
+
 def new_trades(deliveries: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """First deliveries of trades not seen before, recorded in ``seen``."""
     spark = deliveries.sparkSession
     first = (dedupe_trades(deliveries).drop("deliveries")
              .withColumn("id_range", F.floor(F.col("trade_id") / IDS_PER_RANGE).cast("bigint")))
+    # Written as values, so that the scan skips all other folders.
+    ranges = _values(deliveries.select(
+        F.floor(F.col("trade_id") / IDS_PER_RANGE).cast("bigint").alias("id_range")), "id_range")
     try:
-        earlier = (spark.read.schema(_SEEN).parquet(seen).filter(F.col("batch") < batch_id)
-                   .join(first.select("id_range").distinct(), "id_range", "left_semi")
+        earlier = (spark.read.schema(_SEEN).parquet(seen)
+                   .filter((F.col("batch") < batch_id) & F.col("id_range").isin(ranges))
                    .select("trade_id"))
         fresh = first.join(earlier, "trade_id", "left_anti")
     except AnalysisException as exc:
@@ -81,8 +90,8 @@ def apply_trade_batch(deliveries: DataFrame, batch_id: int, table: str, work_roo
     partial_staged = Staged(partial, spark, f"{work_root}/partial-{batch_id}")
     partial = partial_staged.df
     try:
-        existing = spark.read.schema(_CANDLES).parquet(table).join(partial.select("day").distinct(), "day",
-                                                  "left_semi")
+        existing = spark.read.schema(_CANDLES).parquet(table).filter(
+            F.col("day").isin(_values(partial, "day")))
         keys = existing.select("symbol", "time", F.col("batch").alias("_applied"))
         # A key already changed by this batch (a replay) keeps its stored row.
         fresh = (partial.join(keys, ["symbol", "time"], "left")
@@ -106,13 +115,20 @@ def read_trade_candles(spark: SparkSession, table: str, granularity: int = 60) -
                        "volume", "trades")
 
 
+def start_trade_candles(spark: SparkSession, prints_path: str, table: str, checkpoint: str,
+                        work_root: str, granularity: int = 60,
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start maintaining trade candles as trade prints arrive."""
+    return start_batches(
+        landed_stream(spark, prints_path, TRADE_PRINTS_SCHEMA, max_files_per_trigger),
+        lambda df, i: apply_trade_batch(df, i, table, work_root, granularity), checkpoint, trigger)
+
+
 def stream_trade_candles(spark: SparkSession, prints_path: str, table: str, checkpoint: str,
                          work_root: str, granularity: int = 60,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain one-minute trade candles as trade prints arrive."""
-    prints = landed_stream(spark, prints_path, TRADE_PRINTS_SCHEMA, max_files_per_trigger)
-    q = (prints.writeStream
-         .foreachBatch(lambda df, i: apply_trade_batch(df, i, table, work_root, granularity))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
+    """Bring the trade candles up to date with all landed prints and return them."""
+    run_to_end(start_trade_candles(spark, prints_path, table, checkpoint, work_root, granularity,
+                                   max_files_per_trigger))
     return read_trade_candles(spark, table, granularity)
