@@ -95,6 +95,39 @@ def test_backfill_until_current_retries_until_complete(spark, scratch):
     assert landed.filter("symbol = 'NOPE-USD' AND status = 404").count() == 1
 
 
+class BrokenExchange(MadeUpExchange):
+    """Made up for the test: nothing after one moment can be reached."""
+
+    def __call__(self, req: dict) -> tuple:
+        return (None, "network", None) if req["start_time"] > 1707523200 + 600 * 60 else super().__call__(req)
+
+
+def test_backfill_until_current_goes_on_after_an_outage(spark, scratch):
+    import datetime as dt
+    from wick.plans.collect import backfill_until_current
+    data = f"{scratch}/landed"
+    spark.createDataFrame([(1, "AAA-USD")], "line_no bigint, line string").write.parquet(
+        f"{data}/pair_lines.parquet")
+    spark.createDataFrame(
+        [(10, "AAA-USD", "2024-02-10", "2024-02-11", 60, "data", dt.datetime(2024, 2, 12))],
+        "job_id bigint, pair string, start_date string, end_date string, granularity int, "
+        "store_dir string, submitted_at timestamp").write.parquet(f"{data}/backfill_jobs.parquet")
+    spark.createDataFrame([], CANDLE_PAGES_SCHEMA).write.parquet(f"{data}/candle_pages.parquet")
+
+    def call(transport) -> list[int]:
+        store = backfill_until_current(spark, data, as_of="2024-02-11", transport=transport,
+                                       work=f"{scratch}/work")
+        return sorted(r.time for r in store.collect())
+
+    assert call(BrokenExchange()) == list(range(1707523200, 1707523200 + 900 * 60, 60))
+    assert call(MadeUpExchange()) == list(range(1707523200, 1707609601, 60))
+    landed = spark.read.parquet(f"{scratch}/work/responses")
+    asked = landed.count()
+    assert landed.filter("status = 200").groupBy("start_time").count().filter("count > 1").isEmpty()
+    assert len(call(MadeUpExchange())) == 1441
+    assert spark.read.parquet(f"{scratch}/work/responses").count() == asked
+
+
 class YoungExchange(MadeUpExchange):
     """Made up for the test: candles exist from one moment on, before it pages are empty."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from wick.plans import common, coverage, pages
-from wick.plans.store_jobs import compact_store, read_candle_store
+from wick.plans.store_jobs import compact_store, import_legacy_files, read_candle_store
 from wick.sources.store import _store_frame, read_candles, upsert_into_store, write_candles
 
 SF = str(data_root() / "sf0.01")
@@ -158,3 +158,29 @@ def test_reader_skips_log_and_hidden_folders(spark, scratch):
     spark.range(5).write.parquet(f"{part}/_delta_log")
     spark.range(5).write.parquet(f"{store}/.staging")
     assert read_candles(spark, store).count() == c.count()
+
+
+def test_legacy_import_adds_to_a_filled_store(spark, scratch):
+    # Files made up for the test: whole numbers in one month, an archive root, odd symbols.
+    def month_file(path: str, kind: str, *rows: tuple) -> None:
+        schema = "time bigint, " + ", ".join(f"{c} {kind}" for c in ("low", "high", "open", "close", "volume"))
+        (spark.createDataFrame(rows, schema).selectExpr("*", "timestamp_seconds(time) timestamp")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/old/{path}"))
+
+    t = 1704067200
+    month_file("data/A B%2+C-USD/2024/01.parquet", "bigint", (t, 1, 2, 1, 2, 3), (t + 60, 1, 2, 1, 2, 3))
+    month_file("data/A B%2+C-USD/2024/02.parquet", "double", (t + 86400 * 31, 1.5, 2.5, 1.5, 2.5, 3.5))
+    month_file("data/A B%2+C-USD/2024/02.parquet/_delta_log", "double", (5, 0.0, 0.0, 0.0, 0.0, 0.0))
+    month_file("_arch/cbX-USD/2024/01.parquet", "double", (t, 7.0, 8.0, 7.0, 8.0, 9.0))
+    fetched = spark.createDataFrame(
+        [("A B%2+C-USD", 60, s, 5.0, 6.0, 5.0, 6.0, 1.0, 1) for s in (t + 60, t + 120)],
+        "symbol string, granularity int, time bigint, low double, high double, open double, close double, "
+        "volume double, response_id bigint").selectExpr("*", "timestamp_seconds(time) fetched_at",
+                                                        "timestamp_seconds(time) timestamp")
+    upsert_into_store(spark, f"{scratch}/store", fetched, f"{scratch}/work")
+    for _ in range(2):
+        found = import_legacy_files(spark, f"{scratch}/old", ["data", "_arch"], f"{scratch}/store")
+        assert {(r.symbol, r.granularity, r.time): r.low for r in found.collect()} == {
+            ("A B%2+C-USD", 60, t): 1.0, ("A B%2+C-USD", 60, t + 60): 5.0,
+            ("A B%2+C-USD", 60, t + 120): 5.0, ("A B%2+C-USD", 60, t + 86400 * 31): 1.5,
+            ("cbX-USD", 86400, t): 7.0}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wick.functions.timeparse import iso_epoch_seconds
 from wick.operators.jobs import DEFAULT_AS_OF
@@ -26,6 +28,12 @@ EXCHANGE_PAUSE_SETTING = "spark.wick.exchange.pause"
 EXCHANGE_AGENT_SETTING = "spark.wick.exchange.agent"
 
 
+#: Columns of the noted answers and of landed replies, with their round.
+_ANSWERS = ("job_id bigint, start_time bigint, end_time bigint, symbol string, response_id bigint, "
+            "fetched_at timestamp, outcome string, round int")
+_LANDED = StructType([*CANDLE_PAGES_SCHEMA.fields, StructField("round", IntegerType())])
+
+
 def fetch_tasks(spark: SparkSession) -> int:
     """Tasks that requests are spread over: one per core."""
     return max(2, spark.sparkContext.defaultParallelism)
@@ -60,26 +68,44 @@ def fetch_pages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
 class _Rounds:
     """Rounds of resume, fetch and ingest in one work folder.
 
-    ``answers`` holds one small row per response, so a round never parses the
-    bodies of earlier ones again.
+    Replies land in one folder per round, and ``answers`` holds one small row per
+    response, so a round never parses the bodies of earlier ones again. Round 0
+    is what had landed before. A round is noted once its candles are stored; one
+    that an earlier call left unnoted is taken in when the work is taken up.
     """
 
     def __init__(self, spark: SparkSession, work: str, transport: Transport):
         self.spark, self.work, self.transport = spark, work, transport
         self.answers, self.store, self.number = f"{work}/answers", f"{work}/store", 0
-
-    def ingest(self, responses: DataFrame, stored: bool = True) -> DataFrame:
-        """Note the outcome of every response and, if ``stored``, keep its candles."""
-        answers = classify_responses(responses).select(
-            *REQUEST, "symbol", "response_id", "fetched_at", "outcome")
-        answers.write.mode("append").parquet(self.answers)
+        noted = {r for r, in self.table("answers", _ANSWERS).select("round").distinct().collect()}
+        for folder, stored in (("responses", True), ("probes", False)):
+            landed = self.table(folder, _LANDED)
+            for number, in landed.select("round").distinct().collect():
+                self.number = max(self.number, number)
+                if number not in noted:
+                    self.ingest(landed.filter(F.col("round") == number).drop("round"), number, stored)
+
+    def table(self, folder: str, schema: str | StructType) -> DataFrame:
+        """What all rounds so far wrote to ``folder``."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.work}/{folder}")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def ingest(self, responses: DataFrame, number: int, stored: bool = True) -> DataFrame:
+        """Keep the candles of a round, if ``stored``, and note the outcome of every response."""
         if stored:
             upsert_into_store(self.spark, self.store, decode_candles(responses),
-                              f"{self.work}/staging-{self.number}")
+                              f"{self.work}/staging-{number}")
+        answers = classify_responses(responses).select(
+            *REQUEST, "symbol", "response_id", "fetched_at", "outcome")
+        answers.write.mode("overwrite").parquet(f"{self.answers}/round={number}")
         return answers
 
     def known(self) -> DataFrame:
-        return self.spark.read.parquet(self.answers)
+        return self.table("answers", _ANSWERS).drop("round")
 
     def finish(self, ranges: DataFrame, landed: str, stored: bool = True) -> bool:
         """Fetch the pages of ``ranges`` until none is pending or a round settles none.
@@ -96,8 +122,9 @@ class _Rounds:
             self.number += 1
             next_id = (self.known().agg(F.max("response_id")).first()[0] or 0) + 1
             path = f"{self.work}/{landed}/round={self.number}"
-            fetch_op(pending, self.transport, fetch_tasks(self.spark), next_id).write.parquet(path)
-            answers = self.ingest(self.spark.read.parquet(path), stored)
+            fetch_op(pending, self.transport, fetch_tasks(self.spark), next_id).write.mode(
+                "overwrite").parquet(path)
+            answers = self.ingest(self.spark.read.parquet(path), self.number, stored)
             if answers.filter(~F.col("outcome").isin(*RETRYABLE_OUTCOMES)).isEmpty():
                 return settled_any
             settled_any = True
@@ -117,13 +144,14 @@ def backfill_until_current(spark: SparkSession, data_dir: str, as_of: str = DEFA
        without a job, in minutes from its first data. Symbols that the exchange
        does not know are left out.
 
-    A step that the exchange answers not at all ends the work; the next call
-    takes it up again. Replies are kept in ``work``. Returns the store.
+    A step that the exchange answers not at all ends the work. Replies and the
+    store are kept in ``work``, and a call with the same folder goes on from there,
+    also after a crash. Returns the store.
     """
     transport = transport or exchange_transport(spark)
     work = work or new_work_dir(common.session(spark), "until-current")
     rounds = _Rounds(spark, work, transport)
-    rounds.ingest(common.pages(spark, data_dir))
+    rounds.ingest(common.pages(spark, data_dir), 0)
     listed = common.pair_symbols(spark, data_dir).select("symbol")
     jobs = select_symbols(common.job_ranges(spark, data_dir, as_of), listed)
     if rounds.finish(jobs, "responses"):
@@ -148,7 +176,7 @@ def _extend_to(rounds: _Rounds, listed: DataFrame, jobs: DataFrame, as_of: str)
     starts = (jobs.groupBy("symbol", "granularity")
               .agg((F.max("end_time") + 1).alias("start")))
     if not probes.isEmpty():
-        found = rounds.spark.read.schema(CANDLE_PAGES_SCHEMA).parquet(f"{rounds.work}/probes")
+        found = rounds.table("probes", _LANDED)
         starts = starts.unionByName(
             decode_candles(found).groupBy("symbol").agg(F.min("time").alias("start"))
             .withColumn("granularity", F.lit(DEFAULT_GRANULARITY)))

@@ -86,15 +86,17 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str, root: str = "data",
 
 def import_legacy_files(spark: SparkSession, legacy_dir: str, roots: list[str],
                         store: str) -> DataFrame:
-    """Import the month files of all ``roots`` below ``legacy_dir`` into ``store``.
+    """Merge the month files of all ``roots`` below ``legacy_dir`` into ``store``.
 
-    Each series keeps one row per time, the greatest path winning, so importing
-    again changes nothing. Only the partitions that receive rows are rewritten.
+    Of the legacy copies of a candle the one with the greatest path counts. It is
+    added where the store holds no such candle and never replaces one that was
+    fetched, so importing again changes nothing. Only the partitions that receive
+    rows are rewritten.
     """
     common.session(spark)
     rows = reduce(DataFrame.unionByName,
                   [legacy.read_monthly_store(spark, legacy_dir, root) for root in roots])
-    write_candles(legacy.every_root(rows), store, mode="overwrite")
+    upsert_into_store(spark, store, legacy.every_root(rows), new_work_dir(spark, "legacy-import"))
     return read_candles(spark, store).select(*_C)
 
 

@@ -9,6 +9,9 @@ candle's month, so the month is always taken from ``time``.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +93,7 @@ def _footer_types(paths):
     for batch in paths:
         sigs = []
         for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
+            fs, inner = pafs.FileSystem.from_uri(quote(path, safe="/:"))
             schema = pq.read_schema(inner, filesystem=fs)
             sigs.append(",".join(f"{n}:{schema.field(n).type}" for n in schema.names
                                  if n in ("time", *_VALUES)))
@@ -134,7 +137,9 @@ def read_monthly_store(spark: SparkSession, store_dir: str, root: str) -> DataFr
     if out is None:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("path", T.StringType()), *_FILE_SCHEMA_DOUBLE.fields]))
-    rel = F.regexp_extract(F.col("_file"), r"(" + root + r"/[^/]+/\d{4}/\d{2}\.parquet/[^/]+)$", 1)
+    # File names come encoded as in addresses, where a plus sign stands for itself.
+    file = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_extract(file, rf"({re.escape(root)}/[^/]+/\d{{4}}/\d{{2}}\.parquet/[^/]+)$", 1)
     return out.select(rel.alias("path"), *[x.name for x in _FILE_SCHEMA_DOUBLE])
 
 
