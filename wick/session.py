@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job applies to the session it is handed.
@@ -54,13 +57,48 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/wick/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Whether Spark deletes a query's shuffle files at its end.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders staged by the innermost :func:`distilled` call that is running.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the written table.
 
     Cuts the lineage: later steps read the files, so an executor lost
-    afterwards costs no recomputation and every step sees the same rows.
+    afterwards costs no recomputation and every step sees the same rows. The
+    query's shuffle files are deleted with it.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def distilled(make: Callable[[], DataFrame | None], purpose: str) -> DataFrame | None:
+    """The table that ``make`` returns, written; all it staged on the way is deleted.
+
+    Keeps the disk use of many-step jobs near that of their largest step. Calls
+    may be nested: an inner result passes with the outer call.
+    """
+    passing: list[str] = []
+    token = _passing.set(passing)
+    try:
+        result = make()
+    finally:
+        _passing.reset(token)
+    kept = None if result is None else staged(result, purpose)
+    if passing:
+        context = SparkContext.getOrCreate()
+        for path in passing:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return kept
