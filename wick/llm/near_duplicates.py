@@ -4,25 +4,25 @@ Every text becomes a MinHash signature of its word shingles. Signatures are
 sorted in many column orders; in each, the neighbours that share the longest
 prefix are candidates. Where texts are sparse a short common prefix is enough,
 in crowded regions the nearest neighbours share a deeper one, so the depth
-adapts by itself. Crowded regions are searched again in fresh orders until
-nothing new is found; what is crowded even then is joined exactly on each text's
-rarest shingles. Every candidate is confirmed on the full shingle sets.
+adapts by itself. Large groups are joined first, and neighbours that a short sketch
+rules out make no pair. Texts that share a prefix with too many others are joined
+exactly on each one's rarest shingles. Every candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from wick.llm.components import merge, relabel
 from wick.llm.text import free_name
-from wick.session import staged
+from wick.session import distilled, staged
 from wick.sources.tables import read_table
 
 #: Words in a shingle.
@@ -31,12 +31,19 @@ SHINGLE = 5
 #: Two texts of similarity 0.75 share 4 columns in none of 40 orders with
 #: probability (1 - 0.75 ** 4) ** 40, below one in a million.
 ORDERS, DEPTH = 40, 4
-#: Neighbours looked at before each text in each order.
-NEIGHBOURS = 8
+#: Orders in which adjacent texts are compared first, to join large groups cheaply.
+FIRST_ORDERS = 12
+#: Texts with a common prefix in an order up to which all are compared with each other.
+NEIGHBOURS = 32
+#: Signature columns, of which a sketch keeps two bits each, that must agree before
+#: two texts are compared. Of 160, texts of similarity 0.75 share 130 on average and
+#: fewer than 100 with a probability below one in ten million.
+AGREEING = 100
 #: Rounds that check one candidate per component before all that remain.
 CONTRACTIONS = 3
-#: Bits of a shingle that choose its counter, when rare ones are told from common.
-COUNTER_BITS = 18
+#: Bits of a shingle that choose its counter, when rare ones are told from common,
+#: and how many times the mean a counter must hold for its shingles to be common.
+COUNTER_BITS, COMMON = 22, 4
 
 _rng = np.random.default_rng(7)
 _PLACES = _rng.integers(1, 2 ** 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,7 +60,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
+    codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     n = max(1, len(words) - SHINGLE + 1)
     mixed = np.zeros(n, np.uint64)
     for i, place in enumerate(_PLACES[:len(words)]):
@@ -104,55 +111,113 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "shingles"])
 
 
-def _orders(seed: int):
+ROW = "tree int, prefix long, deeper long, id long, component long, size int, sketch binary"
+PAIR = "a long, b long, ia long, ib long"
+
+
+def _orders(orders: int):
     """Rows of each signature in every order: its first columns, then deeper ones."""
-    rng = np.random.default_rng(seed)
+    rng = np.random.default_rng(0)
     first = rng.permutation(ORDERS * DEPTH).reshape(ORDERS, DEPTH)
     deeper = np.stack([rng.permutation(np.setdiff1d(first, own))[:DEPTH] for own in first])
+    names = [c.split()[0] for c in ROW.split(", ")]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            data = b"".join(batch.column("signature").to_pylist())
-            signatures = np.frombuffer(data, "<u2").reshape(len(ids), -1)
-            for order in range(ORDERS):
+            n, data = len(batch), b"".join(batch.column("signature").to_pylist())
+            signatures = np.frombuffer(data, "<u2").reshape(n, -1)
+            bits = ((signatures[:, :, None] >> np.array([0, 1], np.uint16)) & 1).astype(np.uint8)
+            sketches = pa.array([row.tobytes() for row in np.packbits(bits.reshape(n, -1), axis=1)],
+                                pa.binary())
+            for order in range(orders):
                 keys = [np.ascontiguousarray(signatures[:, columns[order]]).view("<i8").ravel()
                         for columns in (first, deeper)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), order, np.int32)), *map(pa.array, keys),
-                     pa.array(ids)], ["tree", "prefix", "deeper", "id"])
+                    [pa.array(np.full(n, order, np.int32)), *map(pa.array, keys), batch.column("id"),
+                     batch.column("component"), batch.column("size"), sketches], names)
     return spread
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near neighbours in sorted order that share the prefix.
+def _agreeing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many columns the sketches of two rows agree."""
+    differ = one ^ other
+    differ = (differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)
+    return ORDERS * DEPTH - np.bitwise_count(differ).sum(axis=1)
+
+
+def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Order, prefix, id, component, size and sketch of sorted rows."""
+    names = ("tree", "prefix", "id", "component", "size")
+    sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u8")
+    return [*(batch.column(c).to_numpy(zero_copy_only=False) for c in names),
+            sketches.reshape(len(batch), -1)]
+
 
-    A pair of an id with itself marks a crowded place: more texts share the
-    prefix than were looked at, before or after this one. The rows at both ends
-    of a task count as crowded, as their neighbours may lie in the next one.
+def _candidates(rows: list[np.ndarray], now: np.ndarray, then: np.ndarray, percent: int) -> np.ndarray:
+    """The pairs of rows that may be linked and are not yet: components, then ids.
+
+    Neither text is too short for the other, and their sketches agree.
     """
-    carried = None
-    for batch in batches:
-        rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("tree", "prefix", "id")]
-        fresh = len(carried[0]) if carried else 0
+    _, _, ids, component, size, sketch = rows
+    open_still = ((component[now] != component[then])
+                  & (100 * np.minimum(size[now], size[then])
+                     >= percent * np.maximum(size[now], size[then])))
+    now, then = now[open_still], then[open_still]
+    alike = _agreeing(sketch[now], sketch[then]) >= AGREEING
+    now, then = now[alike], then[alike]
+    return np.stack([component[now], component[then], ids[now], ids[then]])
+
+
+def _pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)],
+                                      [c.split()[0] for c in PAIR.split(", ")])
+
+
+def _adjacent(percent: int):
+    """Candidates among rows next to each other, which share the longest prefixes."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _columns(batch)
+            now = np.arange(1, len(batch))
+            now = now[(rows[0][now] == rows[0][now - 1]) & (rows[1][now] == rows[1][now - 1])]
+            yield _pairs([_candidates(rows, now, now - 1, percent)])
+    return look
+
+
+def _neighbours(percent: int, reach: int = NEIGHBOURS):
+    """Candidates among all rows that share an order's prefix, and crowded texts.
+
+    Where more than ``reach`` texts share the prefix no pairs are made. All these
+    texts are crowded, which a pair of an id with itself says, and so are those at
+    both ends of a task, as more of their neighbours may lie in the next one.
+    """
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried, at_start = None, True
+        for batch in batches:
+            rows = _columns(batch)
+            if carried:
+                rows = [np.concatenate(pair) for pair in zip(carried, rows, strict=True)]
+            tree, prefix, ids = rows[:3]
+            if not len(ids):
+                continue
+            fresh = np.append(True, (tree[1:] != tree[:-1]) | (prefix[1:] != prefix[:-1]))
+            run = np.cumsum(fresh) - 1
+            crowded = np.bincount(run) > reach
+            crowded[0] |= at_start
+            last = run == run[-1]
+            # The last run may go on in the next batch; of a long one, enough stays to know it.
+            carried = [column[last][-reach - 1:] for column in rows]
+            at_start &= run[-1] == 0
+            marked = ids[crowded[run]]
+            found, now = [np.stack([marked] * 4)], np.flatnonzero(~crowded[run] & ~last)
+            for back in range(1, reach):
+                now = now[now >= back]
+                now = now[run[now] == run[now - back]]
+                found.append(_candidates(rows, now, now - back, percent))
+            yield _pairs(found)
         if carried:
-            rows = [np.concatenate(pair) for pair in zip(carried, rows, strict=True)]
-        tree, prefix, ids = rows
-        pairs = []
-        for back in range(1, NEIGHBOURS + 1):
-            now = np.arange(max(back, fresh), len(ids))
-            now = now[(tree[now] == tree[now - back]) & (prefix[now] == prefix[now - back])]
-            pairs.append(np.stack([ids[now - back], ids[now]]))
-            if back == NEIGHBOURS:
-                pairs += [np.stack([ids[at], ids[at]]) for at in (now, now - back)]
-        if not carried:
-            pairs.append(np.stack([ids[:NEIGHBOURS]] * 2))
-        found = np.concatenate(pairs, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=0)), pa.array(found.max(axis=0))],
-                                         ["a", "b"])
-        carried = [column[-NEIGHBOURS:] for column in rows]
-    if carried:
-        yield pa.RecordBatch.from_arrays([pa.array(carried[2])] * 2, ["a", "b"])
+            yield _pairs([np.stack([carried[2]] * 4)])
+    return look
 
 
 def _counters(shingles: np.ndarray) -> np.ndarray:
@@ -169,10 +234,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
 
+def _commonness(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counters of common shingles and what they hold, at most a quarter of all.
+
+    They only order shingles; any order gives all links, a good one few candidates.
+    """
+    counted = staged(sets.select("shingles").mapInArrow(_count, "counter long, n long")
+                     .groupBy("counter").agg(F.sum("n").alias("n")), "counters")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    table = counted.where(F.col("n") >= max(2, COMMON * total >> COUNTER_BITS)).toArrow()
+    return table["counter"].to_numpy(), table["n"].to_numpy()
+
+
 RARE = "shingle long, id long, component long, size long, reach long"
 
 
-def _rarest(counts: np.ndarray, percent: int):
+def _rarest(common: tuple[np.ndarray, np.ndarray], percent: int):
     """The shingles of each text of which a linked text must share one.
 
     Shingles are taken in one order for all texts, the rarest first. If two
@@ -181,6 +258,8 @@ def _rarest(counts: np.ndarray, percent: int):
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RARE.split(", ")]
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        counts[common[0]] = common[1]
         for batch in batches:
             for at in range(0, len(batch), 500):
                 parts = []
@@ -204,11 +283,9 @@ def _exact_pairs(sets: DataFrame, percent: int) -> DataFrame:
     is never paired with itself. Sizes are matched in bands, so that texts that
     share much, but too little for their sizes, do not meet.
     """
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    table = sets.select("shingles").mapInArrow(_count, "counter long, n long")         .groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
-    rare = staged(sets.mapInArrow(_rarest(counts, percent), RARE), "rare")
-    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))         .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"),
+    rare = staged(sets.mapInArrow(_rarest(_commonness(sets), percent), RARE), "rare")
+    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"),
                                 F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = staged(rare.join(held, "shingle").select(
         *rare.columns, (F.col("component") == F.col("largest")).alias("inner")), "shared")
@@ -251,49 +328,48 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeat an id count as copies or variants of that document, and a row without
     an id joins no group of its own.
     """
-    spark = docs.sparkSession
+    return distilled(lambda: _groups(docs, id_col, text_col, percent), "groups")
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     described = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .mapInArrow(_describe, DESCRIBED)
     every = staged(described.select("id", "n_shingles", F.sha2("shingles", 256).alias("digest"),
                                     "signature"), "signatures")
     classes = staged(every.where("digest is not null and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
-    labels, active, seed = None, classes, 0
-    while True:
-        rows = active.select("id", "signature").mapInArrow(
-            _orders(seed), "tree int, prefix long, deeper long, id long")
-        found = staged(rows.repartitionByRange("tree", "prefix", "deeper", "id")
-                       .sortWithinPartitions("tree", "prefix", "deeper", "id")
-                       .mapInArrow(_neighbours, "a long, b long").distinct(), "pairs")
-        pairs = found.where("a < b")
-        if labels is not None:
-            known = relabel(pairs.select("a", "b", F.col("a").alias("ia"), F.col("b").alias("ib")),
-                            labels)
-        else:
-            known = pairs.select("a", "b", F.col("a").alias("ia"), F.col("b").alias("ib"))
-        before = labels
-        labels = _link(docs, id_col, text_col, known, labels, percent)
-        crowded = found.where("a = b").select(F.col("a").alias("id"))
-        if crowded.isEmpty():
-            break
-        active = active.join(crowded, "id", "left_semi")
-        if seed and labels is before:
-            sets = _shingles(docs, id_col, text_col, active.select("id"))
-            sets = sets.withColumn("component", F.col("id")) if labels is None else sets.join(
-                labels, "id", "left").withColumn("component", F.coalesce("up", "id"))
-            pairs = _exact_pairs(sets.select("id", "component", "shingles"), percent)
-            labels = _link(docs, id_col, text_col, pairs, labels, percent)
-            break
-        seed += 1
-    if labels is None:
-        labels = spark.createDataFrame([], "id long, up long")
-    first = classes.select("digest", F.col("id").alias("first"))
-    labelled = first.join(labels, F.col("first") == F.col("id"), "left").select(
-        "digest", F.coalesce("up", "first").alias("component"))
-    return every.join(labelled, "digest", "left").select(
+        F.min("id").alias("id"), F.first("n_shingles").cast("int").alias("size"),
+        F.first("signature").alias("signature")), "classes")
+    # Adjacent texts in some orders join large groups first, so that their members
+    # make no more pairs with each other.
+    labels = _link(docs, id_col, text_col, _search(classes, None, FIRST_ORDERS, _adjacent(percent)),
+                   None, percent)
+    found = _search(classes, labels, ORDERS, _neighbours(percent))
+    labels = _link(docs, id_col, text_col, found.where("ia != ib"), labels, percent)
+    crowded = found.where("ia = ib").select(F.col("ia").alias("id")).distinct()
+    sets = _shingles(docs, id_col, text_col, crowded)
+    pairs = _exact_pairs(_with_component(sets, labels), percent)
+    labels = _link(docs, id_col, text_col, pairs, labels, percent)
+    first = _with_component(classes.select("digest", "id"), labels).drop("id")
+    return every.join(first, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def _with_component(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the component of each id; its own id where it has no label."""
+    if labels is None:
+        return rows.withColumn("component", F.col("id"))
+    return rows.join(labels, "id", "left").withColumn("component", F.coalesce("up", "id")).drop("up")
+
+
+def _search(classes: DataFrame, labels: DataFrame | None, orders: int, look) -> DataFrame:
+    """What ``look`` finds in the signatures, sorted in each of the first ``orders`` orders."""
+    rows = _with_component(classes, labels).select("id", "component", "size", "signature") \
+        .mapInArrow(_orders(orders), ROW)
+    return staged(rows.repartitionByRange("tree", "prefix", "deeper", "id")
+                  .sortWithinPartitions("tree", "prefix", "deeper", "id")
+                  .mapInArrow(look, PAIR).distinct(), "pairs")
+
+
 def _shingles(docs: DataFrame, id_col: str, text_col: str, ids: DataFrame) -> DataFrame:
     """id and shingle set of the texts named by ``ids``, one for each id."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -309,6 +385,11 @@ def _link(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
     one pair per component is checked, which joins large groups of copies
     cheaply; what still lies between components is then checked in full.
     """
+    return distilled(lambda: _checked(docs, id_col, text_col, pairs, labels, percent), "labels")
+
+
+def _checked(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
+             labels: DataFrame | None, percent: int) -> DataFrame | None:
     pairs = staged(pairs, "between")
     sets = _shingles(docs, id_col, text_col,
                      pairs.select(F.explode(F.array("ia", "ib")).alias("id")).distinct())
