@@ -41,6 +41,8 @@ NEIGHBOURS = 32
 AGREEING = 100
 #: Rounds that check one candidate per component before all that remain.
 CONTRACTIONS = 3
+#: Bits of the map that tells which texts are needed: 4 MB.
+MARKS = 1 << 25
 #: Bits of a shingle that choose its counter, when rare ones are told from common,
 #: and how many times the mean a counter must hold for its shingles to be common.
 COUNTER_BITS, COMMON = 22, 4
@@ -370,11 +372,27 @@ def _search(classes: DataFrame, labels: DataFrame | None, orders: int, look) ->
                   .mapInArrow(look, PAIR).distinct(), "pairs")
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not among ``ids``.
+
+    ``ids`` mark slots of a bitmap of fixed size, which is broadcast, so that the
+    texts left out are never shuffled. Others can share a slot by chance.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "bucket") \
+        .where(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _shingles(docs: DataFrame, id_col: str, text_col: str, ids: DataFrame) -> DataFrame:
     """id and shingle set of the texts named by ``ids``, one for each id."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return staged(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
-                  .dropDuplicates(["id"]), "sets")
+    ids = staged(ids, "ids")
+    return staged(_likely(texts, ids).join(ids, "id", "left_semi")
+                  .mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
 
 
 def _link(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
