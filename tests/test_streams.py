@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.compare import assert_same, duck
+from wick.operators.candles import dedupe_candles, resample_all
+from wick.operators.responses import decode_candles
 from wick.plans import feeds, pages, streams
 from wick.plans.common import pair_symbols
 from wick.streaming import board as sb
+from wick.streaming import coarser as sc
 from wick.streaming import pages as sp
 from wick.streaming import ticks as st
 from wick.streaming import trades as stt
@@ -189,3 +192,26 @@ def test_market_board_runs_until_stopped(spark, scratch):
                     streams.MARKET_BOARD_SQL)
     finally:
         query.stop()
+
+
+def test_coarser_candles_equal_a_full_resample_after_every_batch(spark, scratch, data_dir):
+    files = split_feed(spark, f"{data_dir}/candle_pages.parquet", "fetched_at", 4, scratch)
+    seen = []
+    # Newest first, one file twice: the latest fetch must still win.
+    for batch, n in enumerate([3, 1, 1, 0, 2]):
+        page = spark.read.parquet(files[n])
+        for _ in range(1 + (n == 0)):  # a replayed batch changes nothing
+            sc.update_coarser(page, batch, f"{scratch}/coarser")
+        seen.append(files[n])
+        minutes = dedupe_candles(decode_candles(spark.read.parquet(*seen))).filter("granularity = 60")
+        want = resample_all(minutes)
+        same_rows(sc.read_coarser(spark, f"{scratch}/coarser").select(*want.columns), want, round_to=5)
+    written = spark.read.parquet(f"{scratch}/coarser/candles")
+    assert written.filter("batch = 2").isEmpty()  # repeated pages change no candle
+
+
+def test_coarser_candles_restart(spark, scratch, data_dir):
+    got = _restarted(spark, scratch, data_dir, "candle_pages", "fetched_at",
+                     lambda p: sc.stream_coarser_candles(spark, p, f"{scratch}/c", f"{scratch}/ck",
+                                                         max_files_per_trigger=1))
+    assert_same(got, duck(data_dir), streams.COARSER_CANDLES_SQL)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wick.schemas import RETRYABLE_OUTCOMES
+
 #: What identifies a page request.
 REQUEST = ["job_id", "start_time", "end_time"]
 #: Outcomes after which a request is not sent again.
@@ -74,3 +76,42 @@ def send_order(requests: DataFrame, per_second: int) -> DataFrame:
             .withColumn("position", position)
             .withColumn("send_after", F.col("position") / F.lit(float(per_second)))
             .drop("_day", "_before_day", "_before_job"))
+
+
+def _failure_runs(answers: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` with a failure: ``failures`` since its last other answer, and the latest one's time.
+
+    The last other answers are one row per key. Failures are counted against them
+    instead of in order, so a symbol with most of the answers needs no window.
+    """
+    at = F.struct("fetched_at", "response_id")
+    others = answers.groupBy(key).agg(F.max(F.when(~F.col("failed"), at)).alias("_other"))
+    in_run = F.col("_other").isNull() | (at > F.col("_other"))
+    return (answers.filter("failed").join(others, key).groupBy(key)
+            .agg(F.count_if(in_run).alias("failures"), F.max("fetched_at").alias("last_failed_at")))
+
+
+def page_answers(classified: DataFrame) -> DataFrame:
+    """Who was asked, when, and whether it failed: the input of :func:`retry_delays`."""
+    request = F.struct("job_id", "symbol", "granularity", "start_time", "end_time")
+    return classified.select(request.alias("request"), F.struct("symbol").alias("series"),
+                             "fetched_at", "response_id",
+                             F.col("outcome").isin(*RETRYABLE_OUTCOMES).alias("failed"))
+
+
+def retry_delays(answers: DataFrame, pause: float) -> DataFrame:
+    """How long to wait before each failed request is sent again.
+
+    ``pause`` seconds after a first failure, and twice as long after each further
+    one in a row, of the request or of anything asked for its symbol. The delay
+    counts from ``last_failed_at``, the symbol's latest failure. A request whose
+    latest answer is no failure has no row.
+    """
+    own = _failure_runs(answers, "request").filter("failures > 0").select(
+        "request", F.struct("request.symbol").alias("series"),
+        F.col("failures").alias("request_failures"))
+    shared = _failure_runs(answers, "series").withColumnRenamed("failures", "symbol_failures")
+    longest = F.greatest("request_failures", "symbol_failures")
+    return own.join(shared, "series").select(
+        "request.*", "request_failures", "symbol_failures",
+        (F.pow(F.lit(2.0), longest - 1) * F.lit(pause)).alias("delay"), "last_failed_at")

@@ -11,7 +11,9 @@ from wick.operators.candles import dedupe_candles as dedupe_op
 from wick.operators.responses import ingest_report as report_op
 from wick.operators.responses import not_found_symbols as not_found_op
 from wick.operators.responses import retry_requests
+from wick.operators.versions import candle_versions as versions_op
 from wick.plans import common
+from wick.schemas import STORE_PARTITIONS
 from wick.session import new_work_dir
 from wick.sources.store import read_candles, upsert_into_store, with_month_keys
 
@@ -33,6 +35,21 @@ def dedupe_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_op(common.decoded_pages(spark, data_dir))
 
 
+def candle_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of each candle with the period in which it was the latest known.
+
+    Written to ``table``, laid out by series and month like the candle store. Read
+    it with ``wick.operators.versions.known_at`` for the candles of any instant.
+    """
+    versions = with_month_keys(versions_op(common.decoded_pages(spark, data_dir)))
+    table = table or new_work_dir(spark, "candle-versions")
+    (versions.repartition(*STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "time", "version")
+     .write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(table))
+    return spark.read.schema(versions.schema).parquet(table).select(
+        "symbol", "granularity", "time", "version", "low", "high", "open", "close", "volume",
+        "valid_from", "valid_to")
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, candles and covered windows per symbol and outcome."""
     return report_op(common.classified_pages(spark, data_dir))
@@ -159,6 +176,19 @@ SELECT response_id, symbol, granularity, time, low, high, open, close, volume,
 LATEST_CANDLE_COPIES_SQL = _WL + """
 SELECT symbol, granularity, time, low, high, open, close, volume, response_id, fetched_at FROM c"""
 
+VERSION_PERIODS_SQL = _WC + """,
+fetched AS (
+  SELECT *, {'l': low, 'h': high, 'o': open, 'c': close, 'v': volume} AS now FROM copies
+  QUALIFY row_number() OVER (PARTITION BY symbol, granularity, time, fetched_at
+                             ORDER BY response_id DESC) = 1),
+marked AS (
+  SELECT *, lag(now) OVER (PARTITION BY symbol, granularity, time ORDER BY fetched_at) AS was
+  FROM fetched)
+SELECT symbol, granularity, time, (row_number() OVER candle)::INT AS version, low, high, open, close,
+       volume, fetched_at AS valid_from, lead(fetched_at) OVER candle AS valid_to
+FROM marked WHERE was IS DISTINCT FROM now
+WINDOW candle AS (PARTITION BY symbol, granularity, time ORDER BY fetched_at)"""
+
 OUTCOMES_PER_SYMBOL_SQL = _W + """
 SELECT symbol, outcome, count(*) AS responses,
        sum(CASE WHEN outcome = 'ok' THEN json_array_length(body::JSON) ELSE 0 END)::BIGINT AS candles,

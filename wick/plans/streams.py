@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wick.plans import common
 from wick.plans import feeds as _feeds
 from wick.plans import pages as _pages
+from wick.plans import reads as _reads
 from wick.session import new_work_dir
 from wick.streaming import board as sb
+from wick.streaming import coarser as sc
 from wick.streaming import pages as sp
 from wick.streaming import ticks as st
 from wick.streaming import trades as stt
@@ -69,6 +71,13 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{work}/staging")
 
 
+def stream_coarser_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles of every coarser granularity, kept current as one-minute pages land."""
+    work = new_work_dir(common.session(spark), "coarser-candles")
+    return sc.stream_coarser_candles(spark, _path(data_dir, "candle_pages"), f"{work}/candles",
+                                     f"{work}/checkpoint")
+
+
 # Reference SQL (DuckDB): each stream's final result equals its batch form.
 
 LISTED_TICKS_SQL = ("WITH " + _feeds._LISTED.strip() + "," + _feeds._TICKS
@@ -92,3 +101,4 @@ SELECT *, price / nullif(price_24h_ago, 0) - 1 AS change_24h FROM b"""
 LIVE_MINUTE_CANDLES_SQL = _feeds.TICKER_MINUTE_CANDLES_SQL
 STREAMED_TRADE_CANDLES_SQL = _feeds.TRADE_MINUTE_CANDLES_SQL
 STREAMED_STORE_SQL = _pages.STORE_AFTER_INGEST_SQL
+COARSER_CANDLES_SQL = _reads.COARSER_FROM_MINUTES_SQL
