@@ -106,3 +106,20 @@ def test_turns_without_a_conversation_are_left_out(spark):
     found = chat.conversation_digests(
         spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert [(r.conv_id, r.n_turns, r.loss_chars) for r in found] == [(1, 2, 2)]
+
+
+def test_reader_comments_are_cut_at_any_length():
+    story = " ".join(f"word{i}" for i in range(120))
+    reply = " ".join(f"opinion{i}" for i in range(140))
+    for comments in (f"<section id='comments'><p>{reply}</p></section>",
+                     f"<ol class='comment-list'><li><article class='comment-body'>{reply}</article></ol>",
+                     f"<div class='wide comments-area'><article><p>{reply}</p></article></div>"):
+        assert html_text.main_text(f"<article><p>{story}</p></article>{comments}") == story
+        assert html_text.main_text(f"<body class='comments-open'><main>{story}</main>{comments}</body>") == story
+    unmarked = f"<div><p>{story}</p></div><section id='comments'><p>{reply}</p></section>"
+    assert html_text.main_text(unmarked) == story
+    assert html_text.main_text(f"<div class='page has-comments'>{unmarked}</div>") == story
+
+
+def test_no_weights_without_pages(spark):
+    assert html_text.learn_weights(spark.createDataFrame([], "html string"))["word"] > 0

@@ -34,6 +34,8 @@ CUT_NAMES = frozenset(("ad", "ads", "advert", "adverts", "advertisement", "banne
                        "newsletter", "notice", "popup", "promo", "related", "replies", "share",
                        "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
                        "subscribe", "toolbar", "widget"))
+#: What readers wrote: a class, id or role beginning with one of these words.
+READERS = re.compile(r"""(?:^|[\s"'])(?:comments?|disqus|replies|reply)\b""", re.IGNORECASE)
 #: Elements that mark the article itself.
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Tags inside a line of text; all others separate blocks.
@@ -58,6 +60,9 @@ WORD, LINKED_WORD, TAG = 1.0, -0.5, -0.2
 INSIDE, OUTSIDE, CROSSING = 1.0, 0.5, 50.0
 #: The least and most that a learned tag takes off.
 LEAST, MOST = 0.01, 0.5
+#: Tags that are learned: standard names have at most 10 letters, and of the counts
+#: by tag and place the 400 greatest are used. Other tags, such as custom elements, score TAG.
+TAG_LETTERS, TAG_COUNTS = 10, 400
 
 
 def tokens(page: str) -> list[tuple[str, str, str]]:
@@ -74,6 +79,10 @@ def tokens(page: str) -> list[tuple[str, str, str]]:
     return found
 
 
+def _by_readers(name: str, attributes: str) -> bool:
+    return name not in ("html", "body") and any(map(READERS.search, _NAMES.findall(attributes)))
+
+
 def _named_unwanted(name: str, attributes: str) -> bool:
     if name in ARTICLE_TAGS or name in ("html", "body"):
         return False
@@ -101,22 +110,28 @@ def wanted(page: str) -> list[tuple[str, str, bool]]:
 
     An element with an unwanted name stays if it holds an article or most of the
     page's words, as layout wrappers do; unwanted parts inside it are still cut.
+    What readers wrote is cut at any length, unless it holds the page's first article.
     """
     found = tokens(page)
     ends, kept, i, article_end = _ends(found), [], 0, -1
     words = [0, *accumulate(len(rest.split()) if kind == "text" else 0 for kind, _, rest in found)]
-    articles = [0, *accumulate(kind == "open" and name in ARTICLE_TAGS for kind, name, _ in found)]
+    articles = [0, *accumulate(kind == "open" and name in ARTICLE_TAGS and not _by_readers(name, rest)
+                               for kind, name, rest in found)]
 
-    def wraps(start: int, end: int) -> bool:
-        return articles[end] > articles[start] or 2 * (words[end] - words[start]) > words[-1]
+    def unwanted(start: int, end: int, name: str, attributes: str) -> bool:
+        holds = articles[end] > articles[start]
+        if _by_readers(name, attributes):
+            return articles[start] > 0 or not holds
+        return _named_unwanted(name, attributes) and not holds and \
+            2 * (words[end] - words[start]) <= words[-1]
 
     while i < len(found):
         kind, name, rest = found[i]
-        if kind == "open" and name in ARTICLE_TAGS:
+        if kind == "open" and name in ARTICLE_TAGS and not _by_readers(name, rest):
             article_end = max(article_end, ends.get(i, len(found)))
         if kind == "open" and i in ends and (
                 name in CUT_TAGS or (name == "header" and i > article_end)
-                or (_named_unwanted(name, rest) and not wraps(i, ends[i]))):
+                or unwanted(i, ends[i], name, rest)):
             i = ends[i] + 1
             kept.append(("div", "", i <= article_end))
             continue
@@ -165,7 +180,7 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for kind, name, text in tokens(page):
                 if name in ARTICLE_TAGS:
                     depth = max(0, depth + (1 if kind == "open" else -1))
-                elif name and len(name) <= 10:
+                elif name and len(name) <= TAG_LETTERS:
                     counts[name, depth > 0] += 1
                     linked += (name == "a") * (1 if kind == "open" else -1)
                 elif text:
@@ -176,14 +191,18 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:
     """Token weights from up to ``sample`` pages that mark their article.
 
-    The sample is drawn by a hash of the page. A tag loses the log-odds of
-    standing outside an article, within fixed bounds; words always gain.
+    The sample is the different pages of the least hashes, so only hashes are
+    sorted. A tag loses the log-odds of standing outside an article, within fixed
+    bounds; words always gain.
     """
-    labelled = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-                .orderBy(F.xxhash64("html")).limit(sample))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html")
+    key = F.xxhash64("html")
+    least = marked.select(key.alias("key")).distinct().orderBy("key").limit(sample)
+    bound = least.agg(F.max("key")).first()[0]
+    labelled = marked.where(key <= F.lit(bound).cast("long")).distinct()
     counts = {(r.name, r.inside): r.n for r in labelled.mapInPandas(
         _occurrences, "name string, inside boolean, n long").groupBy("name", "inside")
-        .agg(F.sum("n").alias("n")).orderBy(F.col("n").desc()).limit(400).collect()}
+        .agg(F.sum("n").alias("n")).orderBy(F.col("n").desc()).limit(TAG_COUNTS).collect()}
     weights = {}
     for name in {n for n, _ in counts}:
         odds = math.log((counts.get((name, False), 0) + 1) / (counts.get((name, True), 0) + 1))

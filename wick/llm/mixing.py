@@ -130,12 +130,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A document cut by the budget keeps its first words, joined by single
     spaces. Rows are matched to the plan by id, source and size; rows equal in
-    all three share what the plan gives them.
+    all three share what the plan gives them evenly, down to whole words.
     """
     plan = (plan_mix(docs, id_col, text_col, source_col, **options)
             .groupBy(F.col(id_col).alias("plan_id"), F.col(source_col).alias("plan_source"),
                      F.col("size").alias("plan_size"))
-            .agg(F.max("taken").alias("taken")).where("taken > 0"))
+            .agg(F.floor(F.avg("taken")).alias("taken")).where("taken > 0"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     size = word_count(F.col(f"doc.{text_col}"))
     joined = rows.select("doc", size.alias("size")).join(

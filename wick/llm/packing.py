@@ -62,12 +62,13 @@ class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words.
 
     Ids are looked up part by part, so frequent words are tokenized once per
-    worker. Equal to encoding the whole text without special tokens.
+    worker. Equal to encoding the whole text with ``add_special_tokens=False``;
+    texts that spell out a special token are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
@@ -93,7 +94,9 @@ class WordEncoder:
         if len(self.parts) + len(self.words) > REMEMBERED:
             self.parts.clear()
             self.words.clear()
-        if not _UNUSUAL.search(text):
+        if any(token in text for token in self.special):
+            ids = self._whole(text)
+        elif not _UNUSUAL.search(text):
             ids = self._usual(text)
         elif any(space in text for space in _ODD_SPACE):
             ids = self._whole(text)
@@ -223,12 +226,12 @@ def _fill(rows: list[dict], idf: np.ndarray, mean_length: float, final: bool):
 
 def _pack(idf: np.ndarray, mean_length: float):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, waiting = TaskContext.get().partitionId() << 33, []
+        made, waiting, kept = TaskContext.get().partitionId() << 33, [], 0
 
         def emit(final: bool) -> pa.RecordBatch:
-            nonlocal made, waiting
+            nonlocal made, waiting, kept
             windows, waiting = _fill(waiting, idf, mean_length, final)
-            out = []
+            out, kept = [], len(waiting)
             for window in windows:
                 offset = 0
                 for row, skipped, ids in window:
@@ -241,7 +244,8 @@ def _pack(idf: np.ndarray, mean_length: float):
         for batch in batches:
             for row in batch.to_pylist():
                 waiting.append(row | {"tokens": _ids(row)})
-                if len(waiting) >= SHARD:
+                # Rows kept from the last shard hold less than one window.
+                if len(waiting) >= kept + SHARD:
                     yield emit(final=False)
         if waiting:
             yield emit(final=True)

@@ -18,7 +18,8 @@ from wick.sources.tables import read_table
 #: Characters that markup, tables and code leave in prose.
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese,
+#: Dutch, Swedish and Polish. Pass others to :func:`judge` for more languages.
 STOP_WORDS = (
     "a", "al", "als", "an", "and", "are", "as", "at", "au", "auf", "aus", "avec", "be", "by",
     "con", "dans", "das", "de", "del", "dem", "den", "der", "des", "die", "du", "ein", "eine",
@@ -26,18 +27,27 @@ STOP_WORDS = (
     "las", "le", "les", "los", "mit", "nicht", "no", "of", "on", "or", "par", "para", "pas",
     "por", "pour", "que", "qui", "se", "sich", "sur", "that", "the", "this", "to", "un", "una",
     "und", "une", "von", "was", "with", "y", "zu",
+    "che", "da", "dei", "della", "di", "gli", "i", "il", "lo", "nel", "non", "per", "più", "si", "sono",
+    "ao", "com", "do", "dos", "e", "em", "na", "não", "o", "os", "um", "uma",
+    "dat", "een", "het", "met", "niet", "op", "te", "van", "voor", "zijn",
+    "att", "av", "det", "ett", "för", "inte", "med", "och", "på", "som", "till", "är",
+    "jest", "nie", "od", "się", "w", "z", "że",
 )
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a document while ``low <= numerator / denominator <= high``."""
+    """Keep a document while ``low <= numerator / denominator <= high``.
+
+    With ``only``, the name of a true-or-false measure, other documents pass.
+    """
 
     name: str
     numerator: str
     denominator: str
     low: float = 0.0
     high: float = float("inf")
+    only: str | None = None
 
 
 #: The default thresholds. Natural prose lies well inside every range.
@@ -45,7 +55,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.5, high=12.0),
     Rule("symbols", "n_symbols", "n_words", high=0.2),
     Rule("exclamations", "n_exclamations", "n_words", high=0.3),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.05),
+    Rule("stop_words", "n_stop_words", "n_words", low=0.05, only="latin"),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -60,7 +70,8 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     passed = F.lit(True)
     for rule in rules:
         ratio = F.coalesce(F.try_divide(F.col(rule.numerator), F.col(rule.denominator)), F.lit(0.0))
-        passed = passed & ratio.between(F.lit(rule.low), F.lit(rule.high))
+        holds = ratio.between(F.lit(rule.low), F.lit(rule.high))
+        passed = passed & (holds if rule.only is None else ~F.col(rule.only) | holds)
     return passed
 
 
@@ -104,7 +115,8 @@ def measure(docs: DataFrame, text_col: str = "text",
     ``n_symbols``; ``n_exclamations``; ``n_stop_words``, written in lower case;
     ``n_lines``, lines holding a word; ``n_dup_lines``, such lines equal to an
     earlier one; ``n_repeat_words``, words in 3-word windows found at least
-    twice.
+    twice; ``latin``, whether most characters are Latin, which take fewer bytes
+    than those of other scripts.
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(
@@ -130,11 +142,13 @@ def measure(docs: DataFrame, text_col: str = "text",
         _count(letters, SYMBOLS).alias("n_symbols"), "n_dup_lines",
         F.when(F.col("ordered").isNull(), F.lit(0).cast("long"))
         .otherwise(_repeated_words(F.col("ordered"))).alias("n_repeat_words"),
-        _count(letters, "!").alias("n_exclamations"), "n_stop_words", "n_lines").alias("measures"))
+        _count(letters, "!").alias("n_exclamations"), "n_stop_words", "n_lines",
+        (2 * F.octet_length(letters) < 3 * F.length(letters)).alias("latin")).alias("measures"))
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
-          min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
+          min_words: int = 50, max_repeated_percent: int = 50,
+          stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
     """Struct columns ``doc``, the input row, and ``quality``, its judgement.
 
     ``quality`` holds the base measures, ``base_failed`` and ``kept``.
@@ -143,7 +157,7 @@ def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RUL
     ``base_failed`` and all ``rules`` hold. Empty and null texts fail.
     Repeated rows are judged each on their own.
     """
-    flat = measure(docs, text_col).select("doc", "measures.*")
+    flat = measure(docs, text_col, stop_words).select("doc", "measures.*")
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return flat.select("doc", F.struct(

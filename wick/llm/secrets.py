@@ -38,8 +38,8 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20),
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
     # Long random-looking words: upper case, lower case and digits mixed.
-    Kind("mixed", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[A-Z0-9_-]{0,40}[a-z])"
-                  r"(?=[a-z0-9_-]{0,40}[A-Z])[A-Za-z0-9_-]{24,}+", 0, 24, certain=False),
+    Kind("mixed", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[A-Z0-9_-]*+[a-z])"
+                  r"(?=[a-z0-9_-]*+[A-Z])[A-Za-z0-9_-]{24,}+", 0, 24, certain=False),
 )
 
 
@@ -71,11 +71,15 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
 
 
 def find_candidates(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
-    """Candidate spans of one text, by start and then kind, values hashed."""
+    """Candidate spans of one text, by start and then kind, values hashed.
+
+    The value ends its span and begins at ``value_start``.
+    """
     spans = F.flatten(F.array(*[_matches(text, k, i) for i, k in enumerate(kinds)]))
     return F.transform(F.sort_array(spans), lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["stop"].alias("stop"),
-        F.sha2(s["value"], 256).alias("digest")))
+        F.sha2(s["value"], 256).alias("digest"),
+        (s["stop"] - F.length(s["value"])).alias("value_start")))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def scan(docs: DataFrame, text_col: str = "text", repository_col: str = "source"
          max_owners: int = 2) -> DataFrame:
     """Struct ``doc`` (the input row without its text) and its ``spans``.
 
-    A span holds start, rank of its kind, stop, digest and ``live``: at most
+    A span holds start, rank of its kind, stop, digest, value_start and ``live``: at most
     ``max_owners`` owners hold the value. The owner defaults to the part of the
     repository name before a slash. Spans of kinds that are not certain are
     kept only if live and apart from every certain span. A null text counts as
@@ -119,7 +123,7 @@ def scan(docs: DataFrame, text_col: str = "text", repository_col: str = "source"
     judged = (each.select("row", "span", F.col("span.digest").alias("digest"))
               .join(held, "digest")
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-                  "span.start", "span.rank", "span.stop", "digest",
+                  "span.start", "span.rank", "span.stop", "digest", "span.value_start",
                   (F.col("owners") <= max_owners).alias("live")))).alias("judged")))
     sure = F.filter("judged", lambda s: s["rank"].isin(certain))
     kept = F.filter("judged", lambda s: s["rank"].isin(certain) | s["live"] & ~F.exists(
@@ -161,9 +165,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact(docs: DataFrame, text_col: str = "text", mark: str = "[secret]",
            repository_col: str = "source", max_owners: int = 2) -> DataFrame:
-    """``docs`` with every live credential replaced by ``mark``.
+    """``docs`` with the value of every live credential replaced by ``mark``.
 
-    Copied examples stay. Rows without a candidate pass through unshuffled; the
+    Keywords before a value stay. Copied examples stay. Rows without a candidate pass through unshuffled; the
     others are matched to their spans by the digest of their text, as equal
     texts hold equal spans.
     """
@@ -176,7 +180,9 @@ def redact(docs: DataFrame, text_col: str = "text", mark: str = "[secret]",
                            F.sha2(text, 256).alias("key"))
     live = (scan(keyed, repository_col="repository", max_owners=max_owners)
             .groupBy("doc.key").agg(F.first("spans").alias("spans"))
-            .select("key", F.filter("spans", lambda s: s["live"]).alias("spans")))
+            .select("key", F.sort_array(F.transform(
+                F.filter("spans", lambda s: s["live"]),
+                lambda s: F.struct(s["value_start"].alias("start"), s["stop"].alias("stop")))).alias("spans")))
 
     def cut(done: Column, span: Column) -> Column:
         piece = F.substring(F.col("body"), done["at"] + 1, span["start"] - done["at"])
