@@ -38,6 +38,9 @@ _HINT = re.compile(r"[0-9@]")
 _GROUPED = re.compile(r"[(+]?[0-9](?:[ ().\u00a0/-]{0,3}[0-9])+")
 _DATE = re.compile(r"(?<![0-9])(?:(?:1[0-9]|20)[0-9]{2}([./ -])[0-9]{1,2}\1[0-9]{1,2}"
                    r"|[0-9]{1,2}([./ -])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2})(?![0-9])")
+#: Phone numbers start with +, ( or 0, or have groups of 3, 3 and 4 digits. Lists of numbers don't.
+_DIALLED = re.compile(r"[+(0].*|(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}", re.DOTALL)
+_BOOK = re.compile(r"97[89][ -]?(?:[0-9][ -]?){9}[0-9]")
 _THOUSANDS = re.compile(r"[1-9][0-9]{0,2}(?:([ .\u00a0])[0-9]{3})(?:\1[0-9]{3})*")
 
 
@@ -122,7 +125,9 @@ def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     lines = []
     for _ in range(count):
         text, spans = "", []
-        while len(text) < WINDOW:
+        # Some texts are shorter than a window.
+        length = WINDOW if rng.random() < 0.8 else 16
+        while len(text) < length:
             text += "".join(f"{word()}{rng.choice([' ', ' ', ', ', '. '])}"
                             for _ in range(rng.integers(1, 4)))
             kind = int(rng.integers(0, 6))
@@ -134,10 +139,11 @@ def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     return lines
 
 
-def train_tagger(lines: list[tuple[str, list[Span]]], rounds: int = 200) -> Tagger:
+def train_tagger(lines: list[tuple[str, list[Span]]], rounds: int = 400) -> Tagger:
     """Fit the tagger to labelled lines: tag 0 is outside, 1 onwards are the kinds."""
     codes, tags = [], []
     for text, spans in lines:
+        text = text.ljust(WINDOW)
         line = np.zeros(len(text), np.int64)
         for start, kind, stop in spans:
             line[start:stop] = kind + 1
@@ -197,22 +203,25 @@ def plausible(text: str, span: Span) -> bool:
     """Whether a tagged span can be what its tag says.
 
     Numbers are judged by their digits, however they are grouped. A phone number
-    is written in groups, and is neither a date nor a number with its thousands
-    set apart.
+    is written in groups as phone numbers are, and is neither a date, a book number,
+    nor a number with its thousands set apart.
     """
     start, kind, stop = span
     piece, digits = text[start:stop], _digits(text[start:stop])
     around = text[max(0, start - 1):start] + text[stop:stop + 1]
     if any(c.isalnum() for c in around):
         return False
+    if kind > 1 and (re.search(r"[0-9][./-]\Z", text[max(0, start - 2):start])
+                     or re.match(r"[./-][0-9]", text[stop:stop + 2])):
+        return False  # part of a longer number
     if kind == 0:
         return re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\W\d]{2,}", piece) is not None
     if kind == 1 or not _GROUPED.fullmatch(piece):
         return False  # the pattern finds every IP address
     if kind == 2:
         return 12 <= len(digits) <= 19 and luhn(digits)
-    return 9 <= len(digits) <= 15 and piece != digits and not _DATE.search(piece) \
-        and not _THOUSANDS.fullmatch(piece)
+    return 9 <= len(digits) <= 15 and piece != digits and _DIALLED.fullmatch(piece) is not None \
+        and not any(p.fullmatch(piece) for p in (_THOUSANDS, _BOOK)) and not _DATE.search(piece)
 
 
 def whole_number(text: str, span: Span) -> Span:
