@@ -248,7 +248,7 @@ def _commonness(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["counter"].to_numpy(), table["n"].to_numpy()
 
 
-RARE = "shingle long, id long, component long, size long, reach long"
+RARE = "shingle long, id long, component long, size long, reach long, shared long"
 
 
 def _rarest(common: tuple[np.ndarray, np.ndarray], percent: int):
@@ -256,7 +256,8 @@ def _rarest(common: tuple[np.ndarray, np.ndarray], percent: int):
 
     Shingles are taken in one order for all texts, the rarest first. If two
     texts share none before this one, they share at most what follows it;
-    ``reach`` is the largest size of a text that this is still enough for.
+    ``reach`` is the largest size of a text that this is still enough for, and
+    ``shared`` how often other texts hold the chosen shingles of this one.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RARE.split(", ")]
@@ -270,14 +271,35 @@ def _rarest(common: tuple[np.ndarray, np.ndarray], percent: int):
                     size = len(found)
                     first = size - np.arange(size + 1 - -(-percent * size // 100))
                     chosen = found[np.lexsort((found, counts[_counters(found)]))[:len(first)]]
+                    shared = counts[_counters(chosen)].sum()
                     parts.append((chosen.view("<i8"), *(np.full(len(first), n) for n in (
-                        row["id"], row["component"], size)), (100 + percent) * first // percent - size))
+                        row["id"], row["component"], size)),
+                        (100 + percent) * first // percent - size, np.full(len(first), shared)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names)
     return choose
 
 
-def _exact_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _central_pairs(sets: DataFrame, common: tuple[np.ndarray, np.ndarray],
+                   percent: int) -> DataFrame:
+    """Each text with the most central text that holds one of its rare shingles.
+
+    The text with the fewest shingles of its own lies in the middle of its group,
+    so most of the group is linked through it. There are at most as many pairs as
+    rare shingles, however large a group is.
+    """
+    rare = staged(sets.mapInArrow(_rarest(common, percent), RARE), "rare")
+    centres = rare.groupBy("shingle").agg(
+        F.max(F.struct("shared", (-F.col("id")).alias("before"), "component", "size")).alias("centre"),
+        F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return rare.join(centres, "shingle").where(
+        "component != centre.component and 100 * least(size, centre.size) >= "
+        f"{percent} * greatest(size, centre.size)").select(
+        F.col("component").alias("a"), F.col("centre.component").alias("b"), F.col("id").alias("ia"),
+        (-F.col("centre.before")).alias("ib")).distinct()
+
+
+def _exact_pairs(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """All pairs of texts in different components that can be linked.
 
     ``sets`` holds id, component and shingles. Rare shingles that only one
@@ -285,7 +307,7 @@ def _exact_pairs(sets: DataFrame, percent: int) -> DataFrame:
     is never paired with itself. Sizes are matched in bands, so that texts that
     share much, but too little for their sizes, do not meet.
     """
-    rare = staged(sets.mapInArrow(_rarest(_commonness(sets), percent), RARE), "rare")
+    rare = staged(sets.mapInArrow(_rarest(common, percent), RARE).drop("shared"), "rare")
     held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"),
                                 F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -349,8 +371,11 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     labels = _link(docs, id_col, text_col, found.where("ia != ib"), labels, percent)
     crowded = found.where("ia = ib").select(F.col("ia").alias("id")).distinct()
     sets = _shingles(docs, id_col, text_col, crowded)
-    pairs = _exact_pairs(_with_component(sets, labels), percent)
-    labels = _link(docs, id_col, text_col, pairs, labels, percent)
+    common = _commonness(sets)
+    # Texts join a large group through its centre first, and not by pairs with all its members.
+    for pairs in (_central_pairs, _exact_pairs):
+        labels = _link(docs, id_col, text_col, pairs(_with_component(sets, labels), common, percent),
+                       labels, percent)
     first = _with_component(classes.select("digest", "id"), labels).drop("id")
     return every.join(first, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
@@ -427,7 +452,8 @@ def _checked(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame,
         if checked.isEmpty():
             continue
         labels = merge(labels, checked)
-        pairs = staged(relabel(pairs, labels), "between")
+        if turn < CONTRACTIONS:
+            pairs = staged(relabel(pairs, labels), "between")
     return labels
 
 
