@@ -41,8 +41,8 @@ _ODD_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 #: Anything but blanks and printable Latin-1.
 _UNUSUAL = re.compile("[^\t-\r -~\xa1-\xff]")
-#: How the word tokenizer splits lower-case Latin-1 text.
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]"
+#: How the word tokenizer splits lower-case Latin-1 text; most parts are words, so these are tried first.
+_PARTS = re.compile("[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]"
                     r"|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
