@@ -12,6 +12,7 @@ import os
 import shutil
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -25,6 +26,7 @@ from wick.streaming import coarser as sc
 from wick.streaming import pages as sp
 from wick.streaming import ticks as st
 from wick.streaming import trades as stt
+from wick.streaming.sources import Versions
 
 
 def split_feed(spark, src: str, order: str, parts: int, out: str) -> list[str]:
@@ -215,3 +217,11 @@ def test_coarser_candles_restart(spark, scratch, data_dir):
                      lambda p: sc.stream_coarser_candles(spark, p, f"{scratch}/c", f"{scratch}/ck",
                                                          max_files_per_trigger=1))
     assert_same(got, duck(data_dir), streams.COARSER_CANDLES_SQL)
+
+
+def test_versions_are_one_file_made_by_many_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    versions = Versions(f"{scratch}/v", "made_by bigint, batch bigint")
+    versions.write(spark.range(0, 8, 1, 8).select(task("id").alias("made_by")), 0)
+    assert versions.newest(spark).distinct().count() == 8
+    assert len(glob.glob(f"{scratch}/v/batch=0/*.parquet")) == 1

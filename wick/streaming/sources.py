@@ -85,7 +85,8 @@ class Versions:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write the version of ``batch_id``, again if it is a replay."""
         target = f"{self.path}/batch={batch_id}"
-        rows.coalesce(1).write.mode("overwrite").parquet(target)
+        # coalesce(1) would run every partition of the query that makes the rows in one task.
+        rows.repartition(1).write.mode("overwrite").parquet(target)
         self.written = [path for path in self.written if path != target] + [target]
         sc = rows.sparkSession.sparkContext
         while len(self.written) > self.KEPT:
