@@ -267,8 +267,8 @@ def _topics(idf: np.ndarray, counts: np.ndarray, total: int):
             for row in batch.to_pylist():
                 terms, often = np.unique(_ids(row), return_counts=True)
                 weight, own = idf[terms] * often, level[terms]
-                heaviest = [np.where(own == i, weight, 0.0) for i in range(len(LEVELS))]
-                topics.append([int(terms[w.argmax()]) if w.max() > 0 else -1 for w in heaviest])
+                weights = [weight * (own == i) for i in range(len(LEVELS))]
+                topics.append([int(terms[k]) if w[k := w.argmax()] > 0 else -1 for w in weights])
             yield batch.append_column("topics", pa.array(topics, pa.list_(pa.int32())))
     return add
 
@@ -297,8 +297,10 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         counts[row.token] = row.n
     n = total[0] or 1
     idf = np.maximum(np.log((n - counts + 0.5) / (counts + 0.5)), 0.0)
-    packed = (tails.mapInArrow(_topics(idf, counts, n), f"{TAILS}, topics array<int>")
-              .repartitionByRange("topics", "doc_id", "start")
+    # Written, since sorting by range reads its input twice: for the ranges, then for the rows.
+    sortable = staged(tails.mapInArrow(_topics(idf, counts, n), f"{TAILS}, topics array<int>"),
+                      "topics")
+    packed = (sortable.repartitionByRange("topics", "doc_id", "start")
               .sortWithinPartitions("topics", "doc_id", "start")
               .mapInArrow(_pack(idf, float(total[1] or 1)), PIECES))
     whole = cut.where("ids is null").drop("ids").select(
