@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +34,19 @@ SHARD, K1, B = 1024, 1.2, 0.75
 #: A tail's topics: the least share of all tails that the token of each level is in.
 #: The last levels part what is still too large for a shard in billions of tails.
 LEVELS = (1e-2, 1e-3, 1e-4, 1e-6, 1e-8)
-#: Words, and parts of words, whose tokens a worker remembers.
+#: Unusual words, and parts of words, whose tokens a worker remembers.
 REMEMBERED = 1_000_000
-
-#: White space beyond ASCII blanks, on which tokenizers and Python may differ.
-_ODD_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-              "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-#: Anything but blanks and printable Latin-1.
-_UNUSUAL = re.compile("[^\t-\r -~\xa1-\xff]")
-#: How the word tokenizer splits lower-case Latin-1 text; most parts are words, so these are tried first.
-_PARTS = re.compile("[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]"
+#: Bytes of text whose words are looked up together; a longer text goes alone.
+AT_ONCE = 12_000_000
+
+#: Anything in lines of words but printable Latin-1.
+_UNUSUAL = re.compile("[^\n!-~\xa1-\xff]")
+#: How the word tokenizer splits lower-case Latin-1 words, one to a line; most parts are letters,
+#: so these are tried first.
+_PARTS = re.compile("[a-zªµºß-öø-ÿ]+|\n|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]"
                     r"|[^\sa-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
+#: Stands for the end of a line among token ids.
+_LINE_END = 0xFFFFFFFF
 
 
 class Remembered(dict):
@@ -61,9 +64,10 @@ class Remembered(dict):
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words.
 
-    Ids are looked up part by part, so frequent words are tokenized once per
-    worker. Equal to encoding the whole text with ``add_special_tokens=False``;
-    texts that spell out a special token are encoded whole.
+    Each different word of a batch is looked up once, part by part, and a part is
+    tokenized once while the worker remembers it. Equal to encoding the whole text with
+    ``add_special_tokens=False``; texts that spell out a special token are
+    encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -73,36 +77,62 @@ class WordEncoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_as_text = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
         self.parts = Remembered(self._part)
-        self.words = Remembered(self._word)
+        self.unusual = Remembered(self._whole)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _part(self, part: str) -> bytes:
-        found = self.model.tokenize(part.translate(self.bytes_as_text))
+        if part == "\n":
+            return array("I", [_LINE_END]).tobytes()
+        found = self.model.tokenize(part if part.isascii() else part.translate(self.bytes_as_text))
         return array("I", [token.id for token in found]).tobytes()
 
-    def _usual(self, text: str) -> bytes:
-        return b"".join(map(self.parts.__getitem__, _PARTS.findall(text.lower())))
-
-    def _word(self, word: str) -> bytes:
-        return self._whole(word) if _UNUSUAL.search(word) else self._usual(word)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of ``text``; none for a null text."""
-        text = text or ""
-        if len(self.parts) + len(self.words) > REMEMBERED:
+    def _words(self, words: list[str]) -> pa.Array:
+        """The list of token ids of every word."""
+        if len(self.parts) + len(self.unusual) > REMEMBERED:
             self.parts.clear()
-            self.words.clear()
-        if any(token in text for token in self.special):
-            ids = self._whole(text)
-        elif not _UNUSUAL.search(text):
-            ids = self._usual(text)
-        elif any(space in text for space in _ODD_SPACE):
-            ids = self._whole(text)
-        else:
-            ids = b"".join(map(self.words.__getitem__, text.split()))
-        return np.frombuffer(ids, np.uint32)
+            self.unusual.clear()
+        lines, unusual = "\n".join(words), {}
+        if _UNUSUAL.search(lines):
+            unusual = {i: self.unusual[w] for i, w in enumerate(words) if _UNUSUAL.search(w)}
+            lines = "\n".join("" if i in unusual else w for i, w in enumerate(words))
+        ids = np.frombuffer(b"".join(map(self.parts.__getitem__, _PARTS.findall(f"{lines}\n".lower()))),
+                            np.uint32)
+        ends = np.flatnonzero(ids == _LINE_END)[:len(words)]
+        usual = pa.ListArray.from_arrays(
+            np.append(0, ends - np.arange(len(ends))).astype(np.int32), ids[ids != _LINE_END])
+        if not unusual:
+            return usual
+        place = np.arange(len(words))
+        place[list(unusual)] = len(words) + np.arange(len(unusual))
+        others = pa.array([np.frombuffer(x, np.uint32) for x in unusual.values()], usual.type)
+        return pa.concat_arrays([usual, others]).take(pa.array(place))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text; none for a null text."""
+        texts = texts.fill_null("")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        start = 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + AT_ONCE, "right")))
+            yield from self._encode(texts.slice(start, end - start))
+            start = end
+
+    def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        tokens = self._words(different).take(words.indices)
+        ends = tokens.offsets.to_numpy()[split.offsets.to_numpy()]
+        ids = tokens.flatten().to_numpy()
+        del split, words, different, tokens
+        whole = np.any([pc.match_substring(texts, t).to_numpy(zero_copy_only=False)
+                        for t in self.special], axis=0) if self.special else np.zeros(len(texts), bool)
+        for i in range(len(texts)):
+            yield np.frombuffer(self._whole(texts[i].as_py()), np.uint32) if whole[i] \
+                else ids[ends[i]:ends[i + 1]]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -140,12 +170,13 @@ def _tokenize(definition: str):
         encode, rows = encoder(definition).encode, []
         narrow = "<u2" if encoder(definition).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            for number, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py()), np.uint32(END_ID))
+            for number, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")),
+                                     strict=True):
+                ids = np.append(found, np.uint32(END_ID))
                 for start in range(0, len(ids), WINDOW):
                     piece = ids[start:start + WINDOW]
                     tail = piece.astype(narrow).tobytes() if len(piece) < WINDOW else None
-                    rows.append((number.as_py(), start, len(piece), checksum(piece), len(ids), tail))
+                    rows.append((number, start, len(piece), checksum(piece), len(ids), tail))
                 if len(rows) >= 1000:
                     yield _table(rows, TAILS)
                     rows = []
@@ -158,15 +189,36 @@ def _ids(row: dict) -> np.ndarray:
     return np.frombuffer(row["ids"], f"<u{width}").astype(np.uint32)
 
 
+def _terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, token and count of each different token of every row, in order.
+
+    ``ids`` holds the rows' tokens one row after another.
+    """
+    width = int(ids.max(initial=0)) + 1
+    kind = np.uint32 if width * len(lengths) < 1 << 32 else np.uint64
+    keys = np.repeat(np.arange(len(lengths), dtype=kind) * kind(width), lengths) + ids.astype(kind)
+    keys, often = np.unique(keys, return_counts=True)
+    row, term = np.divmod(keys, kind(width))
+    return row.astype(np.int64), term.astype(np.int64), often
+
+
+def _tail_terms(batches: Iterator[pa.RecordBatch]):
+    """The batches in small slices, each with the terms of its tails."""
+    for batch in batches:
+        for start in range(0, len(batch), SHARD):
+            tails = batch.slice(start, SHARD)
+            lengths = tails.column("length").to_numpy()
+            ids = b"".join(tails.column("ids").to_pylist())
+            yield tails, *_terms(np.frombuffer(ids, f"<u{len(ids) // lengths.sum()}"), lengths)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many tails each token occurs, summed over the task."""
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            found = np.unique(_ids(row))
-            if len(counts) <= found[-1]:
-                counts = np.pad(counts, (0, int(found[-1]) + 1 - len(counts)))
-            counts[found] += 1
+    for _, _, terms, _ in _tail_terms(batches):
+        found = np.bincount(terms, minlength=len(counts))
+        found[:len(counts)] += counts
+        counts = found
     used = np.flatnonzero(counts)
     yield _table(list(zip(used.tolist(), counts[used].tolist(), strict=True)), "token int, n long")
 
@@ -175,28 +227,33 @@ class Shard:
     """A BM25 inverted index over the tails of one shard."""
 
     def __init__(self, rows: list[dict], idf: np.ndarray, mean_length: float):
-        self.terms, parts = [], []
-        for i, row in enumerate(rows):
-            terms, often = np.unique(row["tokens"], return_counts=True)
-            known = idf[terms] > 0
-            terms, often = terms[known], often[known]
-            norm = K1 * (1 - B + B * len(row["tokens"]) / mean_length)
-            parts.append((terms, np.full(len(terms), i), idf[terms] * often * (K1 + 1) / (often + norm)))
-            self.terms.append(terms)
-        term, owner, weight = (np.concatenate(p) for p in zip(*parts, strict=True))
+        lengths = np.array([len(row["tokens"]) for row in rows])
+        owner, term, often = _terms(np.concatenate([row["tokens"] for row in rows]), lengths)
+        known = idf[term] > 0
+        owner, term, often = owner[known], term[known], often[known]
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        weight = idf[term] * often * (K1 + 1) / (often + norm[owner])
+        self.terms = np.split(term, np.searchsorted(owner, np.arange(1, len(rows))))
         order = np.argsort(term, kind="stable")
         self.owner, self.weight, self.size = owner[order], weight[order], len(rows)
         self.ends = np.searchsorted(term[order], np.arange(len(idf) + 1))
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All tails of the shard, the best match of ``seed`` first."""
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget the tails that are not ``wanted``."""
+        kept = wanted[self.owner]
+        self.ends = np.append(0, np.cumsum(kept))[self.ends]
+        self.owner, self.weight = self.owner[kept], self.weight[kept]
+
+    def neighbours(self, seed: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` tails of the shard, the best match of ``seed`` first."""
         starts = self.ends[self.terms[seed]]
         sizes = self.ends[self.terms[seed] + 1] - starts
         shift = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) \
             if len(sizes) else np.zeros(0, np.int64)
         postings = shift + np.arange(len(shift))
         scores = np.bincount(self.owner[postings], self.weight[postings], self.size)
-        return np.argsort(-scores, kind="stable")
+        found = np.flatnonzero(wanted)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def _fill(rows: list[dict], idf: np.ndarray, mean_length: float, final: bool):
@@ -204,11 +261,15 @@ def _fill(rows: list[dict], idf: np.ndarray, mean_length: float, final: bool):
     index, windows = Shard(rows, idf, mean_length), []
     used = np.zeros(len(rows), np.int64)
     sizes = np.array([len(r["tokens"]) for r in rows])
+    indexed = len(rows)
     for seed in range(len(rows)):
         while used[seed] < sizes[seed]:
             before, window, room = used.copy(), [], WINDOW
-            ranked = index.neighbours(seed)
-            for i in [seed, *ranked[used[ranked] < sizes[ranked]]]:
+            left = used < sizes
+            if np.count_nonzero(left) < 0.8 * indexed:
+                index.keep(left)
+                indexed = np.count_nonzero(left)
+            for i in [seed, *index.neighbours(seed, left)]:
                 take = min(room, sizes[i] - used[i])
                 if take:
                     window.append((rows[i], int(used[i]), rows[i]["tokens"][used[i]:used[i] + take]))
@@ -262,14 +323,17 @@ def _topics(idf: np.ndarray, counts: np.ndarray, total: int):
     level = np.sum([counts < np.maximum(2, share * total) for share in LEVELS], axis=0)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            topics = []
-            for row in batch.to_pylist():
-                terms, often = np.unique(_ids(row), return_counts=True)
-                weight, own = idf[terms] * often, level[terms]
-                weights = [weight * (own == i) for i in range(len(LEVELS))]
-                topics.append([int(terms[k]) if w[k := w.argmax()] > 0 else -1 for w in weights])
-            yield batch.append_column("topics", pa.array(topics, pa.list_(pa.int32())))
+        for tails, row, term, often in _tail_terms(batches):
+            # A last column takes the tokens that are no topic.
+            weight, place = idf[term] * often, row * (len(LEVELS) + 1) + level[term]
+            most = np.zeros(len(tails) * (len(LEVELS) + 1))
+            np.maximum.at(most, place, weight)
+            heaviest = np.flatnonzero((weight == most[place]) & (weight > 0))[::-1]
+            topics = np.full(len(most), -1, np.int32)
+            topics[place[heaviest]] = term[heaviest]
+            topics = topics.reshape(len(tails), -1)[:, :-1]
+            ends = np.arange(0, topics.size + 1, len(LEVELS), dtype=np.int32)
+            yield tails.append_column("topics", pa.ListArray.from_arrays(ends, topics.ravel()))
     return add
 
 
@@ -286,7 +350,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     cut = staged(docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                             F.col(text_col).alias("text"))
+                             F.col(text_col).cast("string").alias("text"))
                  .mapInArrow(_tokenize(definition), TAILS), "tokens")
     tails = cut.where("ids is not null")
     total = tails.agg(F.count(F.lit(1)), F.avg("length")).first()
