@@ -150,6 +150,30 @@ def test_compacting_a_compact_store_touches_no_file(spark, scratch):
     assert snapshot(store) == before
 
 
+def test_compaction_reads_many_small_files_in_few_tasks(spark, scratch):
+    store = f"{scratch}/s"
+    # Candles made up for the test, each in a file of its own.
+    (_store_frame(spark.range(200).selectExpr(
+        "'A-USD' symbol", "60 granularity", "1704067200 + 60 * id time", "1D low", "2D high", "1D open",
+        "2D close", "3D volume")).repartitionByRange(200, "time")
+     .write.partitionBy("granularity", "symbol", "year", "month").parquet(store))
+    assert len(next(iter(partition_files(store).values()))) > 150
+    cost, most = (spark.conf.get(f"spark.sql.files.{c}") for c in ("openCostInBytes", "maxPartitionBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    spark.sparkContext.setJobGroup("compaction", "compaction")
+    try:
+        compact_store(spark, store, f"{scratch}/w")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("compaction")
+              for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 16
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    assert [len(fs) for fs in partition_files(store).values()] == [1]
+    assert read_candles(spark, store).count() == 200
+
+
 def test_reader_skips_log_and_hidden_folders(spark, scratch):
     store = f"{scratch}/s"
     c = common.candle_set(spark, SF)
